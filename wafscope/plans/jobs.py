@@ -9,8 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wafscope.operators import metrics, samples
-from wafscope.sources.tables import read_table
+from wafscope.operators import comparison, metrics, samples, targets
+from wafscope.operators.common import LEGITIMATE, MALICIOUS
+from wafscope.sources import config_docs
+from wafscope.sources.tables import config_document, read_table
 
 
 def _stored(spark: SparkSession, root: str) -> DataFrame:
@@ -80,3 +82,104 @@ def sample_details(spark: SparkSession, root: str) -> DataFrame:
 
 def sample_candidates(spark: SparkSession, root: str) -> DataFrame:
     return samples.sample_candidates(_stored(spark, root))
+
+
+# --- configuration documents -----------------------------------------------------
+
+def _doc(spark: SparkSession, root: str, name: str) -> DataFrame:
+    return config_document(spark, root, name)
+
+
+def category_map_parse(spark: SparkSession, root: str) -> DataFrame:
+    return config_docs.category_map(_doc(spark, root, config_docs.CATEGORY_MAP_DOC))
+
+
+def published_scores_parse(spark: SparkSession, root: str) -> DataFrame:
+    return config_docs.published_scores(_doc(spark, root, config_docs.PUBLISHED_SCORES_DOC))
+
+
+def manifest_parse(spark: SparkSession, root: str) -> DataFrame:
+    return config_docs.manifest(_doc(spark, root, config_docs.MANIFEST_DOC))
+
+
+# --- comparison with published results ---------------------------------------------
+
+def _scorecard_and_comparison(spark: SparkSession, root: str, include_published: bool = True):
+    sc = metrics.scorecard(_stored(spark, root))
+    published = published_scores_parse(spark, root)
+    return sc, comparison.comparison_table(sc, published, include_published)
+
+
+def comparison_table(spark: SparkSession, root: str) -> DataFrame:
+    return _scorecard_and_comparison(spark, root)[1]
+
+
+def metric_leaderboard(spark: SparkSession, root: str) -> DataFrame:
+    return comparison.metric_leaderboard(metrics.scorecard(_stored(spark, root)))
+
+
+def comparison_order(spark: SparkSession, root: str) -> DataFrame:
+    return comparison.comparison_order(comparison_table(spark, root))
+
+
+def top_targets(spark: SparkSession, root: str) -> DataFrame:
+    return comparison.top_targets(comparison_table(spark, root))
+
+
+def comparison_roles(spark: SparkSession, root: str) -> DataFrame:
+    return comparison.comparison_roles(*_scorecard_and_comparison(spark, root))
+
+
+def display_names(spark: SparkSession, root: str) -> DataFrame:
+    return comparison.display_names(*_scorecard_and_comparison(spark, root))
+
+
+def score_grades(spark: SparkSession, root: str) -> DataFrame:
+    return comparison.score_grades(metrics.scorecard(_stored(spark, root)))
+
+
+def score_labels(spark: SparkSession, root: str) -> DataFrame:
+    return comparison.score_labels(comparison_table(spark, root))
+
+
+def coverage_bands(spark: SparkSession, root: str) -> DataFrame:
+    counts = metrics.outcome_counts(_stored(spark, root))
+    return comparison.coverage_bands(metrics.coverage_from_counts(counts, MALICIOUS),
+                                     metrics.coverage_from_counts(counts, LEGITIMATE))
+
+
+def quality_zones(spark: SparkSession, root: str) -> DataFrame:
+    return comparison.quality_zones(comparison_table(spark, root))
+
+
+def assessments(spark: SparkSession, root: str) -> DataFrame:
+    return comparison.assessments(score_grades(spark, root))
+
+
+def product_profiles(spark: SparkSession, root: str) -> DataFrame:
+    return comparison.product_profiles(published_scores_parse(spark, root))
+
+
+# --- targets -------------------------------------------------------------------------
+
+def _targets(spark: SparkSession, root: str) -> DataFrame:
+    return targets.configured_targets(read_table(spark, root, "target_lists"))
+
+
+def validate_targets(spark: SparkSession, root: str) -> DataFrame:
+    return targets.validate_targets(read_table(spark, root, "target_lists"))
+
+
+def health_summary(spark: SparkSession, root: str) -> DataFrame:
+    """The pre-run gate; raises when any configured target fails a probe."""
+    summary = targets.health_summary(_targets(spark, root), read_table(spark, root, "probe_log"))
+    targets.require_healthy(summary)
+    return summary
+
+
+def target_lookup(spark: SparkSession, root: str) -> DataFrame:
+    return targets.target_lookup(_stored(spark, root), _targets(spark, root))
+
+
+def scored_targets(spark: SparkSession, root: str) -> DataFrame:
+    return targets.scored_targets(_targets(spark, root), metrics.scorecard(_stored(spark, root)))
