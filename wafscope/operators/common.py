@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from wafscope.functions.fingerprint import row_fingerprint
 
@@ -50,3 +50,29 @@ def materialize(df: DataFrame) -> DataFrame:
     the scan behind them runs once and survives executor loss.
     """
     return df.checkpoint(eager=True)
+
+
+def numbered_in_buckets(df: DataFrame, group: list[str], bucket: Column, order: list[Column],
+                        keep_below: Column | None = None) -> DataFrame:
+    """``df`` plus ``row_no`` (1-based) within ``group``, ordered by ``bucket`` then ``order``.
+
+    A window partitioned by ``group`` alone would sort a whole group in one
+    task, and one group (a corpus file, a payload family) can hold a large
+    share of all rows.  Rows are instead split into buckets that follow the
+    order; rows per bucket are counted (combined map-side), each bucket's
+    offset is a running sum over the small table of bucket counts, and only
+    the rows of one bucket are sorted together.
+
+    ``keep_below`` (a column of ``df``, constant per group) drops buckets
+    whose offset is already at or past it before anything is sorted.
+    """
+    with_b = df.withColumn("_bucket", bucket)
+    counts = with_b.groupBy(*group, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*group, "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    joined = with_b.join(offsets, [*group, "_bucket"], "inner")
+    if keep_below is not None:
+        joined = joined.where(F.col("_offset") < keep_below)
+    within = Window.partitionBy(*group, "_bucket").orderBy(*order)
+    return (joined.withColumn("row_no", F.col("_offset") + F.row_number().over(within))
+            .drop("_bucket", "_offset"))

@@ -7,11 +7,15 @@ the session's shared working folder (see :func:`wafscope.session.work_dir`).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from wafscope.operators import comparison, metrics, samples, targets
+from wafscope.functions.text import encode_payload, headers_json, strip_host
+from wafscope.operators import comparison, corpus_labels, metrics, samples, sampling, targets, verdicts
 from wafscope.operators.common import LEGITIMATE, MALICIOUS
-from wafscope.sources import config_docs
+from wafscope.plans import entry, report, runs
+from wafscope.schemas import REQUESTS
+from wafscope.session import work_dir
+from wafscope.sources import config_docs, corpus, payloads
 from wafscope.sources.tables import config_document, read_table
 
 
@@ -183,3 +187,147 @@ def target_lookup(spark: SparkSession, root: str) -> DataFrame:
 
 def scored_targets(spark: SparkSession, root: str) -> DataFrame:
     return targets.scored_targets(_targets(spark, root), metrics.scorecard(_stored(spark, root)))
+
+
+# --- corpus --------------------------------------------------------------------------
+
+def _requests(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "corpus_requests")
+
+
+def _category_map(spark: SparkSession, root: str) -> DataFrame:
+    return category_map_parse(spark, root)
+
+
+def test_labels(spark: SparkSession, root: str) -> DataFrame:
+    return corpus_labels.test_labels(_requests(spark, root), _category_map(spark, root))
+
+
+def unmapped_tests(spark: SparkSession, root: str) -> DataFrame:
+    return corpus_labels.unmapped_tests(_requests(spark, root), _category_map(spark, root))
+
+
+def manifest_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    return corpus_labels.manifest_reconciliation(manifest_parse(spark, root), _requests(spark, root),
+                                                 _category_map(spark, root))
+
+
+def encoded_payloads(spark: SparkSession, root: str) -> DataFrame:
+    payloads = read_table(spark, root, "payload_lists")
+    return payloads.select("family", "line_no", "payload", encode_payload(F.col("payload")).alias("encoded"))
+
+
+def request_headers_json(spark: SparkSession, root: str) -> DataFrame:
+    reqs = verdicts.distinct_requests(_requests(spark, root))
+    text = headers_json(strip_host(F.col("headers")))
+    return reqs.select("source_file", "source_pos", text.alias("headers"),
+                       F.length(text).cast("bigint").alias("headers_len"))
+
+
+def fast_sample(spark: SparkSession, root: str) -> DataFrame:
+    return sampling.fast_sample(_requests(spark, root))
+
+
+def fast_sample_exact(spark: SparkSession, root: str) -> DataFrame:
+    return sampling.fast_sample_exact(_requests(spark, root))
+
+
+def corpus_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Parse the raw corpus files; bad files go to a quarantine table beside the requests."""
+    out = work_dir(spark, "corpus_ingest")
+    classified = corpus.classify_files(read_table(spark, root, "corpus_files")).checkpoint(eager=True)
+    corpus.quarantine_from_files(classified).write.mode("overwrite").parquet(out + "/quarantine")
+    corpus.requests_from_files(classified).write.mode("overwrite").parquet(out + "/requests")
+    return spark.read.schema(REQUESTS).parquet(out + "/requests")
+
+
+def corpus_export(spark: SparkSession, root: str) -> DataFrame:
+    """Write every corpus file back as one JSON array, named by its source file."""
+    files = corpus.export_files(_requests(spark, root)).checkpoint(eager=True)
+    corpus.write_files(files, work_dir(spark, "corpus_export"))
+    return files
+
+
+def payload_corpus(spark: SparkSession, root: str) -> DataFrame:
+    """Malicious test requests from the payload lists, also written as one file per family."""
+    rows = payloads.payload_requests(read_table(spark, root, "payload_lists")).checkpoint(eager=True)
+    corpus.write_files(corpus.export_files(rows), work_dir(spark, "payload_corpus"))
+    return rows
+
+
+# --- verdicts --------------------------------------------------------------------------
+
+def _attempts(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "response_attempts")
+
+
+def request_plan(spark: SparkSession, root: str) -> DataFrame:
+    return verdicts.request_plan(_requests(spark, root), _targets(spark, root))
+
+
+def resolve_attempts(spark: SparkSession, root: str) -> DataFrame:
+    return verdicts.resolve_attempts(_attempts(spark, root))
+
+
+def classify_responses(spark: SparkSession, root: str) -> DataFrame:
+    return verdicts.classify_responses(_attempts(spark, root))
+
+
+def request_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    return verdicts.request_verdicts(_attempts(spark, root), _requests(spark, root), _targets(spark, root))
+
+
+# --- runs and reports ------------------------------------------------------------------
+
+def run_inputs(spark: SparkSession, root: str) -> runs.RunInputs:
+    return runs.RunInputs(requests=_requests(spark, root),
+                          target_lists=read_table(spark, root, "target_lists"),
+                          probes=read_table(spark, root, "probe_log"),
+                          attempts=_attempts(spark, root),
+                          category_map=_category_map(spark, root))
+
+
+def fresh_run(spark: SparkSession, root: str) -> DataFrame:
+    """Full run over the recorded traffic; replaces the results table in the working folder."""
+    return runs.fresh_run(spark, run_inputs(spark, root), work_dir(spark, "fresh_run"))
+
+
+def fast_run(spark: SparkSession, root: str) -> DataFrame:
+    """Run over a reproducible 15% of every corpus file."""
+    return runs.fresh_run(spark, run_inputs(spark, root), work_dir(spark, "fast_run"), fast=True)
+
+
+def fresh_run_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    results = runs.fresh_run(spark, run_inputs(spark, root), work_dir(spark, "fresh_run_scorecard"))
+    return metrics.scorecard(results, assume_distinct=True)
+
+
+def fast_run_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    results = runs.fresh_run(spark, run_inputs(spark, root), work_dir(spark, "fast_run_scorecard"), fast=True)
+    return metrics.scorecard(results, assume_distinct=True)
+
+
+def reuse_report(spark: SparkSession, root: str) -> DataFrame:
+    """Report records from the stored results and published scores, without new traffic."""
+    return report.report_records(_stored(spark, root), published_scores_parse(spark, root),
+                                 _targets(spark, root))
+
+
+def fresh_run_report(spark: SparkSession, root: str) -> DataFrame:
+    results = runs.fresh_run(spark, run_inputs(spark, root), work_dir(spark, "fresh_run_report"))
+    return report.report_records(results, published_scores_parse(spark, root), _targets(spark, root),
+                                 assume_distinct=True, tie_break=("source_file", "source_pos"))
+
+
+def report_header(spark: SparkSession, root: str) -> DataFrame:
+    counts = metrics.outcome_counts(_stored(spark, root))
+    sc = metrics.scorecard_from_counts(counts)
+    return report.report_header(sc, counts, _targets(spark, root))
+
+
+def benchmark_entry(spark: SparkSession, root: str, fresh: bool = False, fast: bool = False) -> DataFrame:
+    """Report on the stored results, or run afresh when asked or when nothing is stored."""
+    return entry.benchmark(spark, run_inputs(spark, root), published_scores_parse(spark, root),
+                           stored_results=lambda: _stored(spark, root),
+                           saved_targets=lambda: read_table(spark, root, "target_lists"),
+                           store=work_dir(spark, "benchmark"), fresh=fresh, fast=fast)
