@@ -121,9 +121,6 @@ def _escape_regex(text: str) -> str:
 
 # --- export ------------------------------------------------------------------------
 
-EXPORT_ELEMENT = F.struct("method", "url", "headers", "data")
-
-
 def export_files(requests: DataFrame) -> DataFrame:
     """``(source_file, n_requests, content)``: each file's distinct requests as a JSON array
     in source_pos order, NULL headers and data written as JSON null.
@@ -133,7 +130,7 @@ def export_files(requests: DataFrame) -> DataFrame:
     read.  Repeated request keys are dropped first.
     """
     distinct = requests.dropDuplicates(["source_file", "source_pos"])
-    element = F.to_json(EXPORT_ELEMENT, {"ignoreNullFields": "false"})
+    element = F.to_json(F.struct("method", "url", "headers", "data"), {"ignoreNullFields": "false"})
     per_file = distinct.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("n_requests"),
         F.array_sort(F.collect_list(F.struct(F.col("source_pos"), element.alias("json")))).alias("items"))
