@@ -18,6 +18,7 @@ Order of work, chosen for scale:
 
 from __future__ import annotations
 
+import datetime
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
@@ -57,7 +58,7 @@ class RunOptions:
     max_attempts: int = V.DEFAULT_MAX_ATTEMPTS
     fraction: float = sampling.DEFAULT_FRACTION
     seed: int = sampling.DEFAULT_SEED
-    run_time: Column | None = None
+    run_time: Column | datetime.datetime | None = None
 
 
 def results_path(store: str) -> str:
@@ -113,6 +114,8 @@ def result_rows(inputs: RunInputs, opts: RunOptions, sample: DataFrame | None =
     paired = joined.select("*", F.explode(V.target_array(targets)).alias("t"))
     verdict = F.col("verdicts")[F.col("t.waf_name")]
     run_time = opts.run_time if opts.run_time is not None else F.localtimestamp()
+    if isinstance(run_time, datetime.datetime):
+        run_time = F.lit(run_time)
     return paired.select(
         "method", "url", "headers", "data", F.lit(opts.machine).alias("machine_name"),
         F.col("t.destination_url").alias("destination_url"), F.col("t.waf_name").alias("waf_name"),
