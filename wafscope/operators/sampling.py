@@ -17,6 +17,10 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from wafscope.operators.common import numbered_in_buckets
 
+from wafscope.session import ship_with_tasks
+
+ship_with_tasks(__name__)
+
 DEFAULT_FRACTION = 0.15
 DEFAULT_SEED = 42
 # Rows per sort bucket when numbering the kept requests of a file.

@@ -13,9 +13,10 @@ from wafscope.functions.text import encode_payload, headers_json, strip_host
 from wafscope.operators import comparison, corpus_labels, metrics, samples, sampling, targets, verdicts
 from wafscope.operators.common import LEGITIMATE, MALICIOUS
 from wafscope.plans import entry, report, runs
-from wafscope.schemas import REQUESTS
+from wafscope.schemas import REQUESTS, TABLE_SCHEMAS
 from wafscope.session import work_dir
 from wafscope.sources import config_docs, corpus, payloads
+from wafscope.streaming import live
 from wafscope.sources.tables import config_document, read_table
 
 
@@ -331,3 +332,28 @@ def benchmark_entry(spark: SparkSession, root: str, fresh: bool = False, fast: b
                            stored_results=lambda: _stored(spark, root),
                            saved_targets=lambda: read_table(spark, root, "target_lists"),
                            store=work_dir(spark, "benchmark"), fresh=fresh, fast=fast)
+
+
+# --- streaming -------------------------------------------------------------------------
+
+def _attempt_stream(spark: SparkSession, root: str) -> DataFrame:
+    """The attempt log of ``root`` read as a file stream."""
+    return (spark.readStream.schema(TABLE_SCHEMAS["response_attempts"])
+            .option("pathGlobFilter", "response_attempts.parquet").parquet(root))
+
+
+def _run_live(spark: SparkSession, root: str, name: str) -> str:
+    store = work_dir(spark, name, "store")
+    query = live.start(spark, _attempt_stream(spark, root), run_inputs(spark, root), store,
+                       work_dir(spark, name, "checkpoint"))
+    query.awaitTermination()
+    return store
+
+
+def live_results(spark: SparkSession, root: str) -> DataFrame:
+    """Results table kept by the streaming job, after it has read the attempt log."""
+    return live.current_results(spark, _run_live(spark, root, "live_results"))
+
+
+def live_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    return live.live_scorecard(spark, _run_live(spark, root, "live_scorecard"))

@@ -61,6 +61,15 @@ class RunOptions:
     run_time: Column | datetime.datetime | None = None
 
 
+def run_time_column(opts: RunOptions) -> Column:
+    """The run's ``recorded_at``: the given time, else the session's local time."""
+    if opts.run_time is None:
+        return F.localtimestamp()
+    if isinstance(opts.run_time, datetime.datetime):
+        return F.lit(opts.run_time)
+    return opts.run_time
+
+
 def results_path(store: str) -> str:
     return store.rstrip("/") + "/results"
 
@@ -113,9 +122,7 @@ def result_rows(inputs: RunInputs, opts: RunOptions, sample: DataFrame | None =
     joined = reqs.join(vm, V.REQUEST_KEY, "left")
     paired = joined.select("*", F.explode(V.target_array(targets)).alias("t"))
     verdict = F.col("verdicts")[F.col("t.waf_name")]
-    run_time = opts.run_time if opts.run_time is not None else F.localtimestamp()
-    if isinstance(run_time, datetime.datetime):
-        run_time = F.lit(run_time)
+    run_time = run_time_column(opts)
     return paired.select(
         "method", "url", "headers", "data", F.lit(opts.machine).alias("machine_name"),
         F.col("t.destination_url").alias("destination_url"), F.col("t.waf_name").alias("waf_name"),

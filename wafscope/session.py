@@ -53,3 +53,18 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
                 f"(or {WORK_DIR_CONF}) to a folder every executor can reach")
         base = ckpt.rstrip("/") + "/wafscope"
     return "/".join([base.rstrip("/"), *parts])
+
+
+def ship_with_tasks(module_name: str) -> None:
+    """Send a module's functions to Python workers by value.
+
+    Modules whose functions run inside tasks (pandas UDFs, ``mapInPandas``)
+    call this at import, so executors need not have this package installed;
+    a cluster that installs it (or gets it through ``--py-files``) works the
+    same way.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])

@@ -15,6 +15,10 @@ import json
 import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F, types as T
 
+from wafscope.session import ship_with_tasks
+
+ship_with_tasks(__name__)
+
 CATEGORY_MAP_DOC = "category_map.json"
 PUBLISHED_SCORES_DOC = "published_scores.json"
 MANIFEST_DOC = "manifest.csv"

@@ -24,6 +24,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types a
 from wafscope.functions.paths import dataset_type, test_name
 from wafscope.schemas import HEADERS
 
+from wafscope.session import ship_with_tasks
+
+ship_with_tasks(__name__)
+
 REQUEST_ARRAY = T.ArrayType(T.StructType([
     T.StructField("method", T.StringType()), T.StructField("url", T.StringType()),
     T.StructField("headers", HEADERS), T.StructField("data", T.StringType())]))
