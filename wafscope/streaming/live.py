@@ -17,9 +17,9 @@ into one slice when it grows long.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
-from wafscope.operators import metrics, targets as T, verdicts as V
+from wafscope.operators import metrics, targets as TG, verdicts as V
 from wafscope.plans import runs
 from wafscope.schemas import RESULT_COLUMNS, RESULTS
 
@@ -35,7 +35,7 @@ def verdict_updates(attempts: DataFrame, targets: DataFrame, opts: runs.RunOptio
     configured = attempts.join(targets.select("waf_name"), "waf_name", "left_semi")
     counted = ((F.col("attempt_no") >= 1) & (F.col("attempt_no") <= opts.max_attempts)
                & F.col("status_code").isNotNull())
-    blocked = (F.col("status_code") != 0) & T.is_blocked(F.col("status_code"), F.col("body"),
+    blocked = (F.col("status_code") != 0) & TG.is_blocked(F.col("status_code"), F.col("body"),
                                                          opts.statuses, opts.marker)
     per_attempt = configured.select(*KEY, F.when(counted, F.struct(
         "attempt_no", "status_code", blocked.alias("is_blocked"))).alias("a"))
@@ -81,7 +81,8 @@ def start(spark: SparkSession, attempts_stream: DataFrame, inputs: runs.RunInput
 
 def current_results(spark: SparkSession, store: str) -> DataFrame:
     """The results table as of the last written batch: the newest row per key."""
-    log = spark.read.schema(RESULTS.add("batch_id", "long")).parquet(log_path(store))
+    schema = T.StructType(RESULTS.fields + [T.StructField("batch_id", T.LongType())])
+    log = spark.read.schema(schema).parquet(log_path(store))
     newest = log.groupBy(*KEY).agg(F.max_by(F.struct(*RESULT_COLUMNS), "batch_id").alias("r"))
     return newest.select("r.*")
 
