@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from wafscope.functions.fingerprint import row_fingerprint
@@ -44,12 +45,12 @@ def require_rows(df: DataFrame, what: str) -> DataFrame:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the session's shared checkpoint folder and cut its lineage.
+    """Keep a small intermediate result that several later steps read.
 
-    Used for small intermediate results that several later steps read, so
-    the scan behind them runs once and survives executor loss.
+    The scan behind it then runs once.  Kept blocks that are lost with an
+    executor are recomputed from the plan.
     """
-    return df.checkpoint(eager=True)
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def numbered_in_buckets(df: DataFrame, group: list[str], bucket: Column, order: list[Column],

@@ -69,73 +69,82 @@ def choose_examples(candidates: DataFrame, k: int = DEFAULT_K, group: tuple[str,
     return ranked.where(F.col("position") <= F.lit(k)).select(*g, "position", "test_name", "url", "test_id")
 
 
-def attack_examples(results: DataFrame, blocked: bool, k: int = DEFAULT_K,
-                    tie_break: tuple[str, ...] = ("test_id",)) -> DataFrame:
-    """Blocked (TP) or allowed (FN) malicious GETs, any status."""
-    cands = results.where((F.col("dataset_type") == MALICIOUS) & (F.col("method") == "GET")
-                          & (F.col("is_blocked") == F.lit(blocked)))
-    return choose_examples(cands, k, tie_break=tie_break)
-
-
-def legitimate_examples(results: DataFrame, blocked: bool, k: int = DEFAULT_K,
-                        limit: int = DEFAULT_HEADER_LIMIT,
-                        tie_break: tuple[str, ...] = ("test_id",)) -> DataFrame:
-    """Blocked (FP) or allowed (TN) legitimate GETs with a URL over five characters
-    and a header text shorter than the limit.
-
-    When fewer than ``k`` examples result for a target, its examples are
-    recomputed with twice the limit, which replaces them even if it yields
-    fewer.  Both limits are computed in the same pass: each candidate is
-    tagged with every limit it passes.
+def _outcome(kinds: dict[str, tuple[str, bool]]) -> Column:
+    expr = None
+    for outcome, (cls, blocked) in kinds.items():
+        cond = (F.col("dataset_type") == F.lit(cls)) & (F.col("is_blocked") == F.lit(blocked))
+        expr = F.when(cond, F.lit(outcome)) if expr is None else expr.when(cond, F.lit(outcome))
+    return expr
+
+
+def examples(results: DataFrame, kinds: list[str] | None = None, k: int = DEFAULT_K,
+             limit: int = DEFAULT_HEADER_LIMIT, tie_break: tuple[str, ...] = ("test_id",)) -> DataFrame:
+    """Example lists of the requested outcomes (default all four) in one pass.
+
+    ``(waf_name, outcome, position, test_name, url, test_id, header_limit)``;
+    ``header_limit`` is NULL for attack outcomes.
+
+    Attack candidates are GETs of the class with the outcome's verdict, any
+    status.  Legitimate candidates also need a URL over five characters and
+    a header text shorter than the limit.  When fewer than ``k`` legitimate
+    examples result for a target and outcome, they are recomputed with twice
+    the limit, which replaces them even if it yields fewer.  Every candidate
+    is tagged with each limit it passes, so both limits and all outcomes are
+    decided by the same aggregates.
     """
+    wanted = {o: SAMPLE_KINDS[o] for o in (kinds or list(SAMPLE_KINDS))}
+    classes = sorted({cls for cls, _ in wanted.values()})
     hlen = header_length(results)
-    cands = results.where((F.col("dataset_type") == LEGITIMATE) & (F.col("method") == "GET")
-                          & (F.col("is_blocked") == F.lit(blocked))
-                          & (F.length("url") > F.lit(MIN_LEGITIMATE_URL_LENGTH))
-                          & (hlen < F.lit(2 * limit)))
+    base = results.where((F.col("method") == "GET") & F.col("dataset_type").isin(*classes))
+    tagged = base.withColumn("outcome", _outcome(wanted)).where(F.col("outcome").isNotNull())
+    legit = F.col("dataset_type") == LEGITIMATE
     limits = F.array(F.lit(limit), F.lit(2 * limit))
-    tagged = cands.withColumn("header_limit", F.explode(F.filter(limits, lambda lim: hlen < lim)))
-    chosen = choose_examples(tagged, k, group=("waf_name", "header_limit"), tie_break=tie_break)
-    # Per target: keep the first limit if it gave k examples, else the doubled one.
-    decision = (chosen.groupBy("waf_name")
-                .agg(F.count_if(F.col("header_limit") == F.lit(limit)).alias("_n_first"))
-                .select("waf_name", F.when(F.col("_n_first") >= F.lit(k), F.lit(limit))
+    passes = F.when(~legit, F.array(F.lit(0))).when(
+        F.length("url") > F.lit(MIN_LEGITIMATE_URL_LENGTH), F.filter(limits, lambda lim: hlen < lim)
+    ).otherwise(F.array().cast("array<int>"))
+    tagged = tagged.withColumn("header_limit", F.explode(passes))
+    chosen = choose_examples(tagged, k, group=("waf_name", "outcome", "header_limit"), tie_break=tie_break)
+    # Per target and outcome: the first limit if it gave k examples, else the doubled one.
+    decision = (chosen.groupBy("waf_name", "outcome")
+                .agg(F.count_if(F.col("header_limit") == F.lit(limit)).alias("_n_first"),
+                     F.max("header_limit").alias("_top"))
+                .select("waf_name", "outcome",
+                        F.when(F.col("_top") == F.lit(0), F.lit(0))
+                        .when(F.col("_n_first") >= F.lit(k), F.lit(limit))
                         .otherwise(F.lit(2 * limit)).alias("header_limit")))
-    return (chosen.join(decision, ["waf_name", "header_limit"], "left_semi")
-            .select("waf_name", "position", "test_name", "url", "test_id",
-                    F.col("header_limit").cast("int").alias("header_limit")))
+    kept = chosen.join(decision, ["waf_name", "outcome", "header_limit"], "left_semi")
+    return kept.select("waf_name", "outcome", "position", "test_name", "url", "test_id",
+                       F.when(F.col("header_limit") > 0, F.col("header_limit").cast("int")).alias("header_limit"))
+
+
+ATTACK_COLUMNS = ["waf_name", "position", "test_name", "url", "test_id"]
+LEGITIMATE_COLUMNS = ATTACK_COLUMNS + ["header_limit"]
 
 
 def true_positive_samples(results: DataFrame, k: int = DEFAULT_K) -> DataFrame:
-    return attack_examples(results, True, k)
+    """Blocked malicious GETs: one per test, short distinct URLs."""
+    return examples(results, ["TP"], k).select(*ATTACK_COLUMNS)
 
 
 def false_negative_samples(results: DataFrame, k: int = DEFAULT_K) -> DataFrame:
-    return attack_examples(results, False, k)
+    """Malicious GETs that got through, unanswered ones included."""
+    return examples(results, ["FN"], k).select(*ATTACK_COLUMNS)
 
 
 def false_positive_samples(results: DataFrame, k: int = DEFAULT_K, limit: int = DEFAULT_HEADER_LIMIT) -> DataFrame:
-    return legitimate_examples(results, True, k, limit)
+    """Legitimate GETs that were blocked, with the header-length fallback."""
+    return examples(results, ["FP"], k, limit).select(*LEGITIMATE_COLUMNS)
 
 
 def true_negative_samples(results: DataFrame, k: int = DEFAULT_K, limit: int = DEFAULT_HEADER_LIMIT) -> DataFrame:
-    return legitimate_examples(results, False, k, limit)
+    """Legitimate GETs that were allowed, unanswered ones included, with the fallback."""
+    return examples(results, ["TN"], k, limit).select(*LEGITIMATE_COLUMNS)
 
 
 def all_samples(results: DataFrame, k: int = DEFAULT_K, limit: int = DEFAULT_HEADER_LIMIT,
                 tie_break: tuple[str, ...] = ("test_id",)) -> DataFrame:
     """The four example lists in one table with an ``outcome`` column."""
-    parts = []
-    for outcome, (cls, blocked) in SAMPLE_KINDS.items():
-        if cls == MALICIOUS:
-            part = attack_examples(results, blocked, k, tie_break=tie_break)
-        else:
-            part = legitimate_examples(results, blocked, k, limit, tie_break=tie_break).drop("header_limit")
-        parts.append(part.withColumn("outcome", F.lit(outcome)))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    return examples(results, None, k, limit, tie_break).drop("header_limit")
 
 
 def sample_details(results: DataFrame, k: int = DEFAULT_K, limit: int = DEFAULT_HEADER_LIMIT) -> DataFrame:

@@ -1,23 +1,15 @@
 """Configuration documents: the category map, published scores and the corpus manifest.
 
 Each document is one small text value (a row of ``config_documents`` or a
-whole-text file read with ``spark.read.text(path, wholetext=True)``).  The
-JSON documents are checked and flattened by a short Python helper that runs
-inside a task, because JSON objects with repeated keys must keep the later
-value and Spark's JSON map reader rejects repeated keys.  The flattened
-entries come back as JSON text that Spark parses into rows.
+whole-text file read with ``spark.read.text(path, wholetext=True)``).  JSON
+objects are read as ``map<string, variant>``: Spark keeps every entry in file
+order, repeated keys included, and the VARIANT value tells its JSON type, so
+the documents are checked and flattened without leaving the JVM.
 """
 
 from __future__ import annotations
 
-import json
-
-import pandas as pd
-from pyspark.sql import Column, DataFrame, functions as F, types as T
-
-from wafscope.session import ship_with_tasks
-
-ship_with_tasks(__name__)
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 CATEGORY_MAP_DOC = "category_map.json"
 PUBLISHED_SCORES_DOC = "published_scores.json"
@@ -28,66 +20,21 @@ PUBLISHED_TPR = "Security Quality (TPR)"
 PUBLISHED_TNR = "Detection Quality (TNR)"
 PUBLISHED_BA = "Balanced Accuracy"
 
-
-def _object_pairs(text: str) -> list[tuple[str, object]]:
-    pairs = json.loads(text, object_pairs_hook=lambda p: ("__object__", p))
-    if not (isinstance(pairs, tuple) and pairs[0] == "__object__"):
-        raise ValueError("document is not a JSON object")
-    return pairs[1]
-
-
-def _category_entries(text: str) -> str:
-    latest: dict[str, object] = {}
-    for key, value in _object_pairs(text):
-        if value is not None and not isinstance(value, str):
-            raise ValueError(f"category of {key!r} is not a string or null")
-        latest[key] = value
-    return json.dumps([{"test_name": k, "category": v} for k, v in latest.items()])
-
-
-def _number(value) -> float | None:
-    if isinstance(value, bool) or not isinstance(value, (int, float)):
-        return None
-    return float(value)
+_NON_NUMBERS = ["STRING", "BOOLEAN", "VOID"]
 
 
-def _published_entries(text: str) -> str:
-    first_pos: dict[str, int] = {}
-    values: dict[str, tuple] = {}
-    complete = True
-    for key, entry in _object_pairs(text):
-        if key not in first_pos:
-            first_pos[key] = len(first_pos)
-        scores = None
-        if isinstance(entry, tuple) and entry[0] == "__object__":
-            fields = dict(entry[1])
-            scores = tuple(_number(fields.get(f)) for f in (PUBLISHED_TPR, PUBLISHED_TNR, PUBLISHED_BA))
-        if scores is None or any(s is None for s in scores):
-            complete = False
-        values[key] = scores
-    if not complete:
-        return "[]"
-    return json.dumps([{"waf_name": k, "tpr": values[k][0], "tnr": values[k][1], "ba": values[k][2],
-                        "file_pos": pos} for k, pos in first_pos.items()])
-
-
-@F.pandas_udf(T.StringType())
-def _category_map_json(content: pd.Series) -> pd.Series:
-    return content.map(_category_entries)
-
-
-@F.pandas_udf(T.StringType())
-def _published_scores_json(content: pd.Series) -> pd.Series:
-    return content.map(_published_entries)
+def _entries(document: DataFrame, content: str, what: str) -> DataFrame:
+    """``(pos, key, value)`` for every entry of a JSON object, in file order.
 
+    Anything but a JSON object fails the job.
+    """
+    parsed = F.from_json(F.col(content), "map<string,variant>")
+    checked = F.when(parsed.isNull(), F.raise_error(F.lit(f"{what} is not a JSON object"))).otherwise(parsed)
+    return document.select(F.posexplode(checked).alias("pos", "key", "value"))
 
-CATEGORY_ROWS = T.ArrayType(T.StructType([
-    T.StructField("test_name", T.StringType()), T.StructField("category", T.StringType())]))
 
-PUBLISHED_ROWS = T.ArrayType(T.StructType([
-    T.StructField("waf_name", T.StringType()), T.StructField("tpr", T.DoubleType()),
-    T.StructField("tnr", T.DoubleType()), T.StructField("ba", T.DoubleType()),
-    T.StructField("file_pos", T.IntegerType())]))
+def _json_type(value: Column) -> Column:
+    return F.schema_of_variant(value)
 
 
 def category_map(document: DataFrame, content: str = "content") -> DataFrame:
@@ -96,8 +43,23 @@ def category_map(document: DataFrame, content: str = "content") -> DataFrame:
     A repeated key keeps its later value; a JSON null gives a NULL category;
     text is kept exactly.  Anything but an object of strings or nulls fails.
     """
-    rows = F.from_json(_category_map_json(F.col(content)), CATEGORY_ROWS)
-    return document.select(F.inline(rows))
+    entries = _entries(document, content, CATEGORY_MAP_DOC)
+    kind = _json_type(F.col("value"))
+    checked = entries.select(
+        "pos", "key",
+        F.when(kind == "STRING", F.variant_get("value", "$", "string"))
+        .when(kind == "VOID", F.lit(None).cast("string"))
+        .otherwise(F.raise_error(F.concat(F.lit("category of "), F.col("key"),
+                                          F.lit(" is not a string or null")))).alias("category"))
+    return (checked.groupBy(F.col("key").alias("test_name"))
+            .agg(F.max_by("category", "pos").alias("category")))
+
+
+def _score(value: Column, field: str) -> Column:
+    path = f"$['{field}']"
+    kind = _json_type(F.try_variant_get(value, path, "variant"))
+    number = F.try_variant_get(value, path, "double")
+    return F.when(kind.isNotNull() & ~kind.isin(*_NON_NUMBERS), number)
 
 
 def published_scores(document: DataFrame, content: str = "content") -> DataFrame:
@@ -107,9 +69,22 @@ def published_scores(document: DataFrame, content: str = "content") -> DataFrame
     repeated name keeps its later scores.  If any entry lacks one of the
     three scores the result is empty, as such a document is unusable.
     """
-    rows = F.from_json(_published_scores_json(F.col(content)), PUBLISHED_ROWS)
-    return (document.select(F.inline(rows))
-            .withColumn("is_pre_tested", F.lit(True)))
+    entries = _entries(document, content, PUBLISHED_SCORES_DOC)
+    scores = entries.select(
+        "pos", "key", _score(F.col("value"), PUBLISHED_TPR).alias("tpr"),
+        _score(F.col("value"), PUBLISHED_TNR).alias("tnr"), _score(F.col("value"), PUBLISHED_BA).alias("ba"))
+    complete = F.col("tpr").isNotNull() & F.col("tnr").isNotNull() & F.col("ba").isNotNull()
+    # One document's entries: the window runs over the names of one file.
+    everything = Window.partitionBy()
+    usable = scores.withColumn("_all", F.bool_and(complete).over(everything)).where(F.col("_all"))
+    per_name = usable.groupBy("key").agg(
+        F.min("pos").alias("first_pos"),
+        F.max_by(F.struct("tpr", "tnr", "ba"), "pos").alias("s"))
+    ordered = Window.orderBy("first_pos")
+    return per_name.select(
+        F.col("key").alias("waf_name"), "s.tpr", "s.tnr", "s.ba",
+        (F.row_number().over(ordered) - 1).cast("int").alias("file_pos"),
+        F.lit(True).alias("is_pre_tested"))
 
 
 def manifest(document: DataFrame, content: str = "content") -> DataFrame:
