@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from wafscope.functions.fingerprint import row_fingerprint
@@ -45,12 +44,13 @@ def require_rows(df: DataFrame, what: str) -> DataFrame:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Keep a small intermediate result that several later steps read.
+    """Write a small intermediate result to the shared checkpoint folder and cut its lineage.
 
-    The scan behind it then runs once.  Kept blocks that are lost with an
-    executor are recomputed from the plan.
+    Used for results that several later steps read (the count table behind
+    every metric), so the scan behind them runs once and a lost executor
+    does not send later steps back to the scan.
     """
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    return df.checkpoint(eager=True)
 
 
 def numbered_in_buckets(df: DataFrame, group: list[str], bucket: Column, order: list[Column],

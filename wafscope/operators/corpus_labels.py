@@ -20,9 +20,14 @@ def file_sizes(requests: DataFrame) -> DataFrame:
 
 
 def mapped_categories(category_map: DataFrame) -> DataFrame:
-    """Map entries with a category (a JSON null counts as absent)."""
-    return category_map.where(F.col("category").isNotNull()).select(
-        "test_name", F.col("category").alias("mapped"))
+    """Map entries with a category (a JSON null counts as absent), broadcast.
+
+    The map comes from one configuration document, so its size is bounded
+    by that single value; a shuffled join on the test name would instead put
+    a whole hot test in one task.
+    """
+    return F.broadcast(category_map.where(F.col("category").isNotNull()).select(
+        "test_name", F.col("category").alias("mapped")))
 
 
 def test_labels(requests: DataFrame, category_map: DataFrame) -> DataFrame:

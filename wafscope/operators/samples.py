@@ -59,10 +59,9 @@ def choose_examples(candidates: DataFrame, k: int = DEFAULT_K, group: tuple[str,
     per_test = per_test.select(*g, "test_name", F.col("best.key").alias("key"),
                                F.col("best.key.url").alias("url"),
                                F.col("best._test_id").alias("test_id"))
-    # Only URLs that won a test can hold a chosen row; check just those.
-    won_urls = per_test.select(*g, "url").distinct()
-    per_url = (keyed.join(won_urls, [*g, "url"], "left_semi")
-               .groupBy(*g, "url").agg(F.min("key").alias("key")))
+    # First row of every URL.  Aggregated before any join, so a URL shared by
+    # many tests (such as "/") is combined map-side instead of shuffled row by row.
+    per_url = keyed.groupBy(*g, "url").agg(F.min("key").alias("key"))
     chosen = per_test.join(per_url, [*g, "url", "key"], "inner")
     order = Window.partitionBy(*g).orderBy(F.col("test_name"))
     ranked = chosen.withColumn("position", F.row_number().over(order).cast("int"))
@@ -151,8 +150,8 @@ def sample_details(results: DataFrame, k: int = DEFAULT_K, limit: int = DEFAULT_
     """The full stored rows behind every example, so a reader can inspect them.
 
     The examples are a few rows per target; the results table is filtered by
-    a semi-join against them before anything is deduplicated, so only the
-    matching rows move.
+    a broadcast semi-join against them before anything is deduplicated, so
+    only the matching rows move.
     """
     samples = all_samples(results, k, limit)
     kinds = F.create_map(*[x for outcome, (cls, _) in SAMPLE_KINDS.items() for x in (F.lit(outcome), F.lit(cls))])
@@ -161,7 +160,9 @@ def sample_details(results: DataFrame, k: int = DEFAULT_K, limit: int = DEFAULT_
     join_keys = ["waf_name", "test_name", "test_id", "dataset_type"]
     cols = ["waf_name", "dataset_type", "test_name", "test_id", "method", "url", "headers", "data",
             "response_status_code", "is_blocked", "category", "recorded_at"]
-    matched = results.join(keys.select(*join_keys), join_keys, "left_semi")
+    # At most 4 * k example keys per target: broadcast them, so the results
+    # table is filtered where it is read and a hot test never meets in one task.
+    matched = results.join(F.broadcast(keys.select(*join_keys)), join_keys, "left_semi")
     rows = distinct_projection(matched, cols, exact=True)
     return keys.join(rows, join_keys, "inner").select("outcome", "position", *cols)
 

@@ -37,30 +37,47 @@ def resolve_attempts(attempts: DataFrame, max_attempts: int = DEFAULT_MAX_ATTEMP
                            F.col("w.body").alias("body"), F.col("w.attempt_no").alias("answered_at"))
 
 
-def classify_responses(attempts: DataFrame, max_attempts: int = DEFAULT_MAX_ATTEMPTS,
-                       statuses=DEFAULT_BLOCK_STATUSES, marker: str = DEFAULT_BLOCK_MARKER) -> DataFrame:
-    """Resolved responses with ``is_blocked``: a block status or the marker in the body.
-
-    The verdict of every attempt is taken before the shuffle, so only
-    ``(attempt_no, status, verdict)`` travels, never the body.  Status 0
-    (no answer) is never blocked.
-    """
-    per_attempt = attempts.select(
+def attempt_verdicts(attempts: DataFrame, max_attempts: int = DEFAULT_MAX_ATTEMPTS,
+                     statuses=DEFAULT_BLOCK_STATUSES, marker: str = DEFAULT_BLOCK_MARKER) -> DataFrame:
+    """Per attempt: the key and, for counted attempts with an answer, ``a = (attempt_no,
+    status_code, is_blocked)``.  The body is read here and dropped."""
+    return attempts.select(
         *KEY, F.when(_counted(attempts, max_attempts),
                      F.struct("attempt_no", "status_code",
                               ((F.col("status_code") != F.lit(0))
                                & is_blocked(F.col("status_code"), F.col("body"), statuses, marker))
                               .alias("is_blocked"))).alias("a"))
+
+
+def _winners(per_attempt: DataFrame) -> DataFrame:
     resolved = per_attempt.groupBy(*KEY).agg(F.min("a").alias("w"))
     return resolved.select(*KEY, F.coalesce(F.col("w.status_code"), F.lit(0)).alias("status_code"),
                            F.coalesce(F.col("w.is_blocked"), F.lit(False)).alias("is_blocked"))
 
 
+def classify_responses(attempts: DataFrame, max_attempts: int = DEFAULT_MAX_ATTEMPTS,
+                       statuses=DEFAULT_BLOCK_STATUSES, marker: str = DEFAULT_BLOCK_MARKER) -> DataFrame:
+    """Resolved responses with ``is_blocked``: a block status or the marker in the body.
+
+    The verdict of every attempt is taken before the shuffle, so only
+    ``(attempt_no, status, verdict)`` travels, never the body.  Status 0
+    (no answer) is never blocked.
+    """
+    return _winners(attempt_verdicts(attempts, max_attempts, statuses, marker))
+
+
 def distinct_requests(requests: DataFrame) -> DataFrame:
     """One row per request key; a repeated key is an exact repeat of the row."""
     return requests.dropDuplicates(REQUEST_KEY)
 
 
+def configured_names(targets: DataFrame) -> DataFrame:
+    """Names of the configured targets, broadcast: a target list is a short
+    configuration list, and joining on the target name without a broadcast
+    would put each target's traffic in one task."""
+    return F.broadcast(targets.select("waf_name"))
+
+
 def target_array(targets: DataFrame):
     """The configured targets as one array value, evaluated once as a scalar subquery.
 
@@ -91,8 +108,11 @@ def verdict_map(attempts: DataFrame, targets: DataFrame, max_attempts: int = DEF
     request key lets the wide request rows join the verdicts once, before
     they are multiplied by the number of targets.
     """
-    configured = attempts.join(targets.select("waf_name"), "waf_name", "left_semi")
-    verdicts = classify_responses(configured, max_attempts, statuses, marker)
+    configured = attempts.join(configured_names(targets), "waf_name", "left_semi")
+    # One shuffle of the narrow per-attempt rows by request key serves both
+    # the per-target winner and the per-request grouping.
+    per_attempt = attempt_verdicts(configured, max_attempts, statuses, marker).repartition(*REQUEST_KEY)
+    verdicts = _winners(per_attempt)
     return verdicts.groupBy(*REQUEST_KEY).agg(
         F.map_from_entries(F.collect_list(F.struct(
             "waf_name", F.struct("status_code", "is_blocked")))).alias("verdicts"))

@@ -32,7 +32,7 @@ def log_path(store: str) -> str:
 
 def verdict_updates(attempts: DataFrame, targets: DataFrame, opts: runs.RunOptions) -> DataFrame:
     """Streaming running verdict per configured (target, request) pair."""
-    configured = attempts.join(targets.select("waf_name"), "waf_name", "left_semi")
+    configured = attempts.join(V.configured_names(targets), "waf_name", "left_semi")
     counted = ((F.col("attempt_no") >= 1) & (F.col("attempt_no") <= opts.max_attempts)
                & F.col("status_code").isNotNull())
     blocked = (F.col("status_code") != 0) & TG.is_blocked(F.col("status_code"), F.col("body"),
@@ -45,7 +45,7 @@ def verdict_updates(attempts: DataFrame, targets: DataFrame, opts: runs.RunOptio
 def _rows_for(updates: DataFrame, rendered: DataFrame, targets: DataFrame, opts: runs.RunOptions) -> DataFrame:
     run_time = runs.run_time_column(opts)
     joined = (updates.join(rendered, V.REQUEST_KEY, "inner")
-              .join(targets.select("waf_name", "destination_url"), "waf_name", "inner"))
+              .join(F.broadcast(targets.select("waf_name", "destination_url")), "waf_name", "inner"))
     return joined.select(
         "method", "url", "headers", "data", F.lit(opts.machine).alias("machine_name"), "destination_url",
         "waf_name", run_time.cast("timestamp_ntz").alias("recorded_at"), "test_name", "dataset_type",
