@@ -12,6 +12,7 @@ CASES = [
     (jobs.false_positive_samples, samples.FALSE_POSITIVE_SAMPLES_SQL),
     (jobs.true_negative_samples, samples.TRUE_NEGATIVE_SAMPLES_SQL),
     (jobs.sample_candidates, samples.SAMPLE_CANDIDATES_SQL),
+    (jobs.sample_details, samples.SAMPLE_DETAILS_SQL),
 ]
 
 

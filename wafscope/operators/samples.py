@@ -222,3 +222,17 @@ FROM (SELECT DISTINCT * FROM stored_results)
 WHERE method = 'GET' AND (dataset_type = 'Malicious'
   OR (dataset_type = 'Legitimate' AND length(url) > 5 AND length(headers) < 800))
 """
+
+SAMPLE_DETAILS_SQL = f"""
+WITH s AS (
+  SELECT 'TP' AS outcome, waf_name, position, test_name, test_id, 'Malicious' AS cls
+    FROM ({TRUE_POSITIVE_SAMPLES_SQL})
+  UNION ALL SELECT 'FN', waf_name, position, test_name, test_id, 'Malicious' FROM ({FALSE_NEGATIVE_SAMPLES_SQL})
+  UNION ALL SELECT 'FP', waf_name, position, test_name, test_id, 'Legitimate' FROM ({FALSE_POSITIVE_SAMPLES_SQL})
+  UNION ALL SELECT 'TN', waf_name, position, test_name, test_id, 'Legitimate' FROM ({TRUE_NEGATIVE_SAMPLES_SQL})),
+d AS (SELECT DISTINCT * FROM stored_results)
+SELECT s.outcome, s.position, d.waf_name, d.dataset_type, d.test_name, d.test_id, d.method, d.url, d.headers,
+  d.data, d.response_status_code, d.is_blocked, d.category, d.recorded_at
+FROM s JOIN d ON d.waf_name = s.waf_name AND d.test_name = s.test_name AND d.test_id = s.test_id
+  AND d.dataset_type = s.cls
+"""

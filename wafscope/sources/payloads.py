@@ -23,7 +23,9 @@ BUCKET_LINES = 100_000
 
 def payload_requests(payloads: DataFrame, agent: str = DEFAULT_AGENT) -> DataFrame:
     """``(source_file, source_pos, method, url, headers, data)`` for every payload line."""
-    sizes = payloads.groupBy("family").agg(F.count(F.lit(1)).alias("_lines"))
+    # One row per family (one payload file each): broadcast, since a shuffled
+    # join on a handful of family names would put each family in one task.
+    sizes = F.broadcast(payloads.groupBy("family").agg(F.count(F.lit(1)).alias("_lines")))
     bucket = F.floor(F.col("line_no").cast("double") / F.lit(BUCKET_LINES)).cast("bigint")
     ranked = numbered_in_buckets(payloads.join(sizes, "family"), ["family"], bucket, [F.col("line_no")])
     enc = encode_payload(F.col("payload"))

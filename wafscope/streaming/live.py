@@ -30,6 +30,10 @@ def log_path(store: str) -> str:
     return store.rstrip("/") + "/results_log"
 
 
+def requests_path(store: str) -> str:
+    return store.rstrip("/") + "/rendered_requests"
+
+
 def verdict_updates(attempts: DataFrame, targets: DataFrame, opts: runs.RunOptions) -> DataFrame:
     """Streaming running verdict per configured (target, request) pair."""
     configured = attempts.join(V.configured_names(targets), "waf_name", "left_semi")
@@ -64,7 +68,11 @@ def start(spark: SparkSession, attempts_stream: DataFrame, inputs: runs.RunInput
     """
     opts = opts or runs.RunOptions()
     targets = inputs.targets()
-    rendered = runs.rendered_requests(inputs.requests, inputs.category_map)
+    # Render the corpus once per start; every micro-batch joins its changed
+    # pairs against this table instead of re-rendering the corpus.
+    runs.rendered_requests(inputs.requests, inputs.category_map).write.mode("overwrite").parquet(
+        requests_path(store))
+    rendered = spark.read.parquet(requests_path(store))
     updates = verdict_updates(attempts_stream, targets, opts)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
