@@ -7,6 +7,8 @@ the session's shared working folder (see :func:`wafscope.session.work_dir`).
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from wafscope.functions.text import encode_payload, headers_json, strip_host
@@ -20,6 +22,13 @@ from wafscope.streaming import live
 from wafscope.sources.tables import config_document, read_table
 
 
+def work_folder(spark: SparkSession, root: str, *parts: str) -> str:
+    """The job's working folder, one per input folder, so that runs (and
+    streaming checkpoints) over different inputs never share state."""
+    tag = hashlib.sha1(root.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    return work_dir(spark, parts[0], tag, *parts[1:])
+
+
 def _stored(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "stored_results")
 
@@ -235,7 +244,7 @@ def fast_sample_exact(spark: SparkSession, root: str) -> DataFrame:
 
 def corpus_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Parse the raw corpus files; bad files go to a quarantine table beside the requests."""
-    out = work_dir(spark, "corpus_ingest")
+    out = work_folder(spark, root, "corpus_ingest")
     classified = corpus.classify_files(read_table(spark, root, "corpus_files")).checkpoint(eager=True)
     corpus.quarantine_from_files(classified).write.mode("overwrite").parquet(out + "/quarantine")
     corpus.requests_from_files(classified).write.mode("overwrite").parquet(out + "/requests")
@@ -245,14 +254,14 @@ def corpus_ingest(spark: SparkSession, root: str) -> DataFrame:
 def corpus_export(spark: SparkSession, root: str) -> DataFrame:
     """Write every corpus file back as one JSON array, named by its source file."""
     files = corpus.export_files(_requests(spark, root)).checkpoint(eager=True)
-    corpus.write_files(files, work_dir(spark, "corpus_export"))
+    corpus.write_files(files, work_folder(spark, root, "corpus_export"))
     return files
 
 
 def payload_corpus(spark: SparkSession, root: str) -> DataFrame:
     """Malicious test requests from the payload lists, also written as one file per family."""
     rows = payloads.payload_requests(read_table(spark, root, "payload_lists")).checkpoint(eager=True)
-    corpus.write_files(corpus.export_files(rows), work_dir(spark, "payload_corpus"))
+    corpus.write_files(corpus.export_files(rows), work_folder(spark, root, "payload_corpus"))
     return rows
 
 
@@ -290,21 +299,21 @@ def run_inputs(spark: SparkSession, root: str) -> runs.RunInputs:
 
 def fresh_run(spark: SparkSession, root: str) -> DataFrame:
     """Full run over the recorded traffic; replaces the results table in the working folder."""
-    return runs.fresh_run(spark, run_inputs(spark, root), work_dir(spark, "fresh_run"))
+    return runs.fresh_run(spark, run_inputs(spark, root), work_folder(spark, root, "fresh_run"))
 
 
 def fast_run(spark: SparkSession, root: str) -> DataFrame:
     """Run over a reproducible 15% of every corpus file."""
-    return runs.fresh_run(spark, run_inputs(spark, root), work_dir(spark, "fast_run"), fast=True)
+    return runs.fresh_run(spark, run_inputs(spark, root), work_folder(spark, root, "fast_run"), fast=True)
 
 
 def fresh_run_scorecard(spark: SparkSession, root: str) -> DataFrame:
-    results = runs.fresh_run(spark, run_inputs(spark, root), work_dir(spark, "fresh_run_scorecard"))
+    results = runs.fresh_run(spark, run_inputs(spark, root), work_folder(spark, root, "fresh_run_scorecard"))
     return metrics.scorecard(results, assume_distinct=True)
 
 
 def fast_run_scorecard(spark: SparkSession, root: str) -> DataFrame:
-    results = runs.fresh_run(spark, run_inputs(spark, root), work_dir(spark, "fast_run_scorecard"), fast=True)
+    results = runs.fresh_run(spark, run_inputs(spark, root), work_folder(spark, root, "fast_run_scorecard"), fast=True)
     return metrics.scorecard(results, assume_distinct=True)
 
 
@@ -315,7 +324,7 @@ def reuse_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fresh_run_report(spark: SparkSession, root: str) -> DataFrame:
-    results = runs.fresh_run(spark, run_inputs(spark, root), work_dir(spark, "fresh_run_report"))
+    results = runs.fresh_run(spark, run_inputs(spark, root), work_folder(spark, root, "fresh_run_report"))
     return report.report_records(results, published_scores_parse(spark, root), _targets(spark, root),
                                  assume_distinct=True, tie_break=("source_file", "source_pos"))
 
@@ -331,7 +340,7 @@ def benchmark_entry(spark: SparkSession, root: str, fresh: bool = False, fast: b
     return entry.benchmark(spark, run_inputs(spark, root), published_scores_parse(spark, root),
                            stored_results=lambda: _stored(spark, root),
                            saved_targets=lambda: read_table(spark, root, "target_lists"),
-                           store=work_dir(spark, "benchmark"), fresh=fresh, fast=fast)
+                           store=work_folder(spark, root, "benchmark"), fresh=fresh, fast=fast)
 
 
 # --- streaming -------------------------------------------------------------------------
@@ -343,9 +352,9 @@ def _attempt_stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _run_live(spark: SparkSession, root: str, name: str) -> str:
-    store = work_dir(spark, name, "store")
+    store = work_folder(spark, root, name, "store")
     query = live.start(spark, _attempt_stream(spark, root), run_inputs(spark, root), store,
-                       work_dir(spark, name, "checkpoint"))
+                       work_folder(spark, root, name, "checkpoint"))
     query.awaitTermination()
     return store
 
