@@ -156,3 +156,18 @@ def test_fast_sample_exact_matches_python_shuffle(spark):
         for i, sp in enumerate(data[:max(1, round(len(data) * 0.15))]):
             want[(sf, sp)] = i + 1
     assert got == want
+
+
+def test_read_corpus_folder_matches_the_files_table(spark, scratch):
+    import os
+    files = spark.read.parquet(f"{data_dir('sf0.01')}/corpus_files.parquet").collect()
+    for r in files:
+        target = os.path.join(scratch, "corpus", r.path)
+        os.makedirs(os.path.dirname(target), exist_ok=True)
+        with open(target, "w", encoding="utf-8", newline="") as fh:
+            fh.write(r.content)
+    from_storage = corpus.read_corpus_folder(spark, os.path.join(scratch, "corpus"))
+    got = {(r.path, r.content) for r in from_storage.collect()}
+    want = {(r.path, r.content) for r in files
+            if r.path.endswith(".json") and not any(p.startswith("_") for p in r.path.split("/"))}
+    assert got == want

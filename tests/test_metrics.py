@@ -15,6 +15,7 @@ CASES = [
     (jobs.legitimate_coverage, metrics.LEGITIMATE_COVERAGE_SQL),
     (jobs.confusion_matrix, metrics.CONFUSION_MATRIX_SQL),
     (jobs.outcome_labels, metrics.OUTCOME_LABELS_SQL),
+    (jobs.status_breakdown, metrics.STATUS_BREAKDOWN_SQL),
 ]
 
 

@@ -45,3 +45,25 @@ def test_live_results_survive_restart_late_and_repeated_rows(spark, scratch):
     sc = {tuple(r) for r in live.live_scorecard(spark, store).collect()}
     from wafscope.operators import metrics
     assert sc == {tuple(r) for r in metrics.scorecard(want, assume_distinct=True).collect()}
+
+
+def test_compact_keeps_the_current_rows(spark, scratch):
+    root = data_dir("sf0.001")
+    src = os.path.join(scratch, "attempts")
+    attempts = spark.read.parquet(f"{root}/response_attempts.parquet")
+    attempts.where(F.col("attempt_no") >= 2).write.parquet(os.path.join(src, "a"))
+    attempts.where(F.col("attempt_no") < 2).write.parquet(os.path.join(src, "b"))
+    inputs = jobs.run_inputs(spark, root)
+    opts = runs.RunOptions(machine="m", run_time=WHEN)
+    store, ckpt = os.path.join(scratch, "store"), os.path.join(scratch, "ckpt")
+    stream = (spark.readStream.schema(RESPONSE_ATTEMPTS).option("maxFilesPerTrigger", 1)
+              .option("recursiveFileLookup", True).parquet(src))
+    query = live.start(spark, stream, inputs, store, ckpt, opts)
+    query.awaitTermination()
+    before = sorted(tuple(r) for r in live.current_results(spark, store).collect())
+    last = query.lastProgress["batchId"]
+    live.compact(spark, store, last)
+    after = sorted(tuple(r) for r in live.current_results(spark, store).collect())
+    assert before == after
+    log = spark.read.parquet(live.log_path(store))
+    assert [r.batch_id for r in log.select("batch_id").distinct().collect()] == [last]

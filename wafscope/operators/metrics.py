@@ -154,6 +154,19 @@ def outcome_labels(results: DataFrame) -> DataFrame:
     return distinct_projection(scored, [*cols, outcome_label().alias("outcome")])
 
 
+def status_breakdown(results: DataFrame) -> DataFrame:
+    """Rows per (target, class, response status, verdict) over distinct scored rows.
+
+    Shows which statuses a firewall answers with and which of them count as
+    blocked: a 406 or 429 without the rejection marker counts as allowed,
+    a 200 carrying the marker as blocked, and status 0 is an unanswered request.
+    """
+    scored = results.where(F.col("dataset_type").isin(*CLASSES))
+    cols = ["waf_name", "dataset_type", "response_status_code", "is_blocked"]
+    return (distinct_projection(scored, cols).groupBy(*cols)
+            .agg(F.count(F.lit(1)).cast("bigint").alias("rows")))
+
+
 # Reference SQL (DuckDB) over a view named stored_results, used by the tests.
 SCORECARD_SQL = """
 WITH d AS (SELECT DISTINCT * FROM stored_results WHERE response_status_code <> 0),
@@ -224,3 +237,9 @@ SELECT waf_name, dataset_type, test_name, test_id, url, response_status_code,
        WHEN is_blocked THEN 'FP' ELSE 'TN' END AS outcome
 FROM (SELECT DISTINCT * FROM stored_results) WHERE dataset_type IN ('Malicious', 'Legitimate')
 """
+
+STATUS_BREAKDOWN_SQL = """
+SELECT waf_name, dataset_type, response_status_code, is_blocked, CAST(count(*) AS BIGINT) AS rows
+FROM (SELECT DISTINCT * FROM stored_results) WHERE dataset_type IN ('Malicious', 'Legitimate')
+GROUP BY ALL
+"""

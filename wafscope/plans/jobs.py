@@ -68,6 +68,10 @@ def confusion_matrix(spark: SparkSession, root: str) -> DataFrame:
     return metrics.confusion_matrix(_stored(spark, root))
 
 
+def status_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    return metrics.status_breakdown(_stored(spark, root))
+
+
 def outcome_labels(spark: SparkSession, root: str) -> DataFrame:
     return metrics.outcome_labels(_stored(spark, root))
 

@@ -108,8 +108,8 @@ def read_corpus_folder(spark: SparkSession, root: str) -> DataFrame:
     ``(path, content)`` table.
     """
     base = root.rstrip("/")
-    df = (spark.read.option("wholetext", True).option("recursiveFileLookup", True)
-          .option("pathGlobFilter", "*.json").text(base))
+    df = (spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", "*.json")
+          .text(base, wholetext=True))
     full = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     rel = F.regexp_extract(full, r"^.*?" + _escape_regex(_strip_scheme(base)) + r"/(.*)$", 1)
     return df.select(rel.alias("path"), F.col("value").alias("content"))
@@ -155,7 +155,7 @@ def write_files(files: DataFrame, out: str) -> None:
 
 def read_written_files(spark: SparkSession, out: str) -> DataFrame:
     """``(path, content)`` of files written by :func:`write_files`."""
-    return (spark.read.option("wholetext", True).text(out)
+    return (spark.read.text(out, wholetext=True)
             .select(F.col("source_file").alias("path"), F.col("value").alias("content")))
 
 
