@@ -121,3 +121,27 @@ def test_run_plan_broadcasts_lookups_and_has_no_cartesian_product(spark):
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     assert plan.count("BroadcastHashJoin") >= 2
     assert not any(node in plan for node in PYTHON_NODES)
+
+
+def test_small_helpers(spark, scratch):
+    from wafscope.schemas import RESULT_COLUMNS
+    from wafscope.sources import config_docs, corpus
+    doc = spark.createDataFrame([('{"b": "http://b", "a": "http://a", "b": "http://b2"}',)], "content string")
+    assert [tuple(r) for r in config_docs.target_config(doc).orderBy("target_pos").collect()] == \
+        [(0, "b", "http://b2"), (1, "a", "http://a")]
+    df = _results(spark, [("a", "Malicious", "x", 403, True, 2), ("a", "Malicious", "x", 0, False, 1)])
+    assert metrics.answered_only(df).count() == 2
+    sc = metrics.report_columns(metrics.scorecard(_results(spark, [("a", "Malicious", "x", 403, True, 1),
+                                                                     ("a", "Legitimate", "s", 200, False, 1)])))
+    assert sc.columns == ["WAF Name", "False Positive Rate", "False Negative Rate", "True Positive Rate",
+                          "True Negative Rate", "Balanced Accuracy", "position"]
+    both = corpus.corpus_union(df, df)
+    assert both.count() == 6
+    inputs = jobs.run_inputs(spark, data_dir("sf0.001"))
+    rows = runs.result_rows(inputs, runs.RunOptions())
+    first = rows.where(F.col("source_pos") == 0)
+    rest = rows.where(F.col("source_pos") != 0)
+    runs.append_results(first, scratch)
+    runs.append_results(rest, scratch)
+    assert runs.read_results(spark, scratch).count() == rows.count()
+    assert runs.read_results(spark, scratch).columns == RESULT_COLUMNS

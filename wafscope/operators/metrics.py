@@ -35,6 +35,32 @@ def outcome_counts(results: DataFrame, assume_distinct: bool = False, exact: boo
     return base.groupBy(*COUNT_KEYS).agg(F.count(F.lit(1)).alias("rows"))
 
 
+def answered_only(results: DataFrame) -> DataFrame:
+    """Rows that got an HTTP answer (status 0 records no answer)."""
+    return results.where(answered(F.col("response_status_code")))
+
+
+# Display names of result columns in printed reports.
+DISPLAY_NAMES = {
+    "waf_name": "WAF Name",
+    "fpr": "False Positive Rate",
+    "fnr": "False Negative Rate",
+    "tpr": "True Positive Rate",
+    "tnr": "True Negative Rate",
+    "ba": "Balanced Accuracy",
+    "legitimate_count": "Legitimate Count",
+    "malicious_count": "Malicious Count",
+}
+ATTACK_COVERAGE_NAMES = {"category": "Attack Category", "rate": "Blocked Malicious Coverage"}
+LEGITIMATE_COVERAGE_NAMES = {"category": "Legitimate Category", "rate": "Allowed Legitimate Coverage"}
+
+
+def report_columns(df: DataFrame, names: dict[str, str] | None = None) -> DataFrame:
+    """Rename the columns that have a display name; other columns keep theirs."""
+    mapping = names or DISPLAY_NAMES
+    return df.withColumnsRenamed({k: v for k, v in mapping.items() if k in df.columns})
+
+
 def _class_rates(counts: DataFrame) -> DataFrame:
     """Unrounded TPR and TNR per target over answered rows (NULL without rows)."""
     mal = F.col("dataset_type") == MALICIOUS

@@ -147,6 +147,11 @@ def write_results(rows: DataFrame, store: str, replace_batches_only: bool = Fals
     writer.mode("overwrite").parquet(results_path(store))
 
 
+def append_results(rows: DataFrame, store: str) -> None:
+    """Add a batch of result rows, creating the table if it does not exist."""
+    rows.select(*RESULT_COLUMNS).write.partitionBy(*PARTITION_COLUMNS).mode("append").parquet(results_path(store))
+
+
 def save_targets(target_lists: DataFrame, list_id: int, store: str) -> None:
     target_lists.where(F.col("list_id") == F.lit(list_id)).write.mode("overwrite").parquet(targets_path(store))
 

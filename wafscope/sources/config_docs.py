@@ -87,6 +87,24 @@ def published_scores(document: DataFrame, content: str = "content") -> DataFrame
         F.lit(True).alias("is_pre_tested"))
 
 
+def target_config(document: DataFrame, content: str = "content") -> DataFrame:
+    """A run's saved target configuration: a JSON object from target name to base URL.
+
+    ``(target_pos, waf_name, destination_url)`` in file order; a repeated name
+    keeps its first position and its later URL.  Values must be strings.
+    """
+    entries = _entries(document, content, "target configuration")
+    kind = _json_type(F.col("value"))
+    urls = entries.select(
+        "pos", "key",
+        F.when(kind == "STRING", F.variant_get("value", "$", "string"))
+        .otherwise(F.raise_error(F.concat(F.lit("URL of "), F.col("key"), F.lit(" is not a string"))))
+        .alias("url"))
+    per_name = urls.groupBy("key").agg(F.min("pos").alias("first_pos"), F.max_by("url", "pos").alias("url"))
+    return per_name.select((F.row_number().over(Window.orderBy("first_pos")) - 1).cast("int").alias("target_pos"),
+                           F.col("key").alias("waf_name"), F.col("url").alias("destination_url"))
+
+
 def manifest(document: DataFrame, content: str = "content") -> DataFrame:
     """Corpus manifest lines: ``(line_no, test_name, category, request_count)``.
 

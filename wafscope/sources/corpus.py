@@ -123,6 +123,14 @@ def _escape_regex(text: str) -> str:
     return "".join("\\" + ch if ch in r".^$*+?()[]{}|\\" else ch for ch in text)
 
 
+def corpus_union(*corpora: DataFrame) -> DataFrame:
+    """Concatenate request tables (malicious and legitimate corpora), keeping repeats."""
+    out = corpora[0]
+    for more in corpora[1:]:
+        out = out.unionByName(more)
+    return out
+
+
 # --- export ------------------------------------------------------------------------
 
 def export_files(requests: DataFrame) -> DataFrame:
