@@ -67,3 +67,23 @@ def test_compact_keeps_the_current_rows(spark, scratch):
     assert before == after
     log = spark.read.parquet(live.log_path(store))
     assert [r.batch_id for r in log.select("batch_id").distinct().collect()] == [last]
+
+
+def test_replayed_batch_writes_the_same_snapshot(spark, scratch):
+    root = data_dir("sf0.001")
+    src = os.path.join(scratch, "attempts")
+    attempts = spark.read.parquet(f"{root}/response_attempts.parquet")
+    attempts.where(F.col("attempt_no") >= 2).write.parquet(os.path.join(src, "a"))
+    attempts.where(F.col("attempt_no") < 2).write.parquet(os.path.join(src, "b"))
+    inputs = jobs.run_inputs(spark, root)
+    store, ckpt = os.path.join(scratch, "store"), os.path.join(scratch, "ckpt")
+    stream = (spark.readStream.schema(RESPONSE_ATTEMPTS).option("maxFilesPerTrigger", 1)
+              .option("recursiveFileLookup", True).parquet(src))
+    query = live.start(spark, stream, inputs, store, ckpt, runs.RunOptions(run_time=WHEN))
+    query.awaitTermination()
+    last = query.lastProgress["batchId"]
+    before = sorted(tuple(r) for r in live.current_counts(spark, store).collect())
+    log = spark.read.parquet(live.log_path(store))
+    again = log.where(F.col("batch_id") == last).drop("batch_id").select(*runs.RESULT_COLUMNS)
+    live._write_counts(spark, store, again.checkpoint(eager=True), last)
+    assert sorted(tuple(r) for r in live.current_counts(spark, store).collect()) == before

@@ -13,13 +13,20 @@ log, replacing the slice if the batch is replayed after a restart.  The
 current table is the newest row per key across the log, so restarting from
 the checkpoint neither loses nor doubles rows.  :func:`compact` folds the log
 into one slice when it grows long.
+
+The scorecard is kept current the same way: each batch writes a snapshot of
+the metric count table, equal to the previous snapshot plus the counts of the
+changed pairs' new rows minus those of their previous rows.  Both are read
+as of the batches before it, so a replayed batch writes the same snapshot.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from wafscope.operators import metrics, targets as TG, verdicts as V
+from wafscope.operators.common import materialize, require_rows
 from wafscope.plans import runs
 from wafscope.schemas import RESULT_COLUMNS, RESULTS
 
@@ -34,6 +41,50 @@ def requests_path(store: str) -> str:
     return store.rstrip("/") + "/rendered_requests"
 
 
+def counts_path(store: str) -> str:
+    return store.rstrip("/") + "/count_snapshots"
+
+
+def _log_schema() -> T.StructType:
+    return T.StructType(RESULTS.fields + [T.StructField("batch_id", T.LongType())])
+
+
+def _count_rows(rows: DataFrame, sign: int) -> DataFrame:
+    counts = metrics.outcome_counts(rows, assume_distinct=True)
+    return counts.withColumn("rows", F.col("rows") * F.lit(sign))
+
+
+def _write_counts(spark: SparkSession, store: str, rows: DataFrame, batch_id: int) -> None:
+    """Snapshot ``batch_id`` of the count table: the previous snapshot plus this batch's change."""
+    log = spark.read.schema(_log_schema()).parquet(log_path(store))
+    earlier = log.where(F.col("batch_id") < F.lit(batch_id))
+    touched = rows.select(*KEY).distinct()
+    previous_rows = (earlier.join(touched, KEY, "left_semi")
+                     .groupBy(*KEY).agg(F.max_by(F.struct(*RESULT_COLUMNS), "batch_id").alias("r"))
+                     .select("r.*"))
+    change = _count_rows(rows, 1).unionByName(_count_rows(previous_rows, -1))
+    parts = [change]
+    snapshots = _snapshots(spark, store)
+    if snapshots is not None:
+        last = snapshots.where(F.col("batch_id") < F.lit(batch_id)).agg(F.max("batch_id")).first()[0]
+        if last is not None:
+            parts.append(snapshots.where(F.col("batch_id") == F.lit(last)).drop("batch_id"))
+    total = parts[0]
+    for part in parts[1:]:
+        total = total.unionByName(part)
+    snapshot = (total.groupBy(*metrics.COUNT_KEYS).agg(F.sum("rows").alias("rows"))
+                .where(F.col("rows") != 0).withColumn("batch_id", F.lit(batch_id).cast("long")))
+    (snapshot.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("batch_id").parquet(counts_path(store)))
+
+
+def _snapshots(spark: SparkSession, store: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(counts_path(store))
+    except AnalysisException:
+        return None
+
+
 def verdict_updates(attempts: DataFrame, targets: DataFrame, opts: runs.RunOptions) -> DataFrame:
     """Streaming running verdict per configured (target, request) pair."""
     configured = attempts.join(V.configured_names(targets), "waf_name", "left_semi")
@@ -79,6 +130,9 @@ def start(spark: SparkSession, attempts_stream: DataFrame, inputs: runs.RunInput
         rows = _rows_for(batch, rendered, targets, opts).withColumn("batch_id", F.lit(batch_id).cast("long"))
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(log_path(store)))
+        written = spark.read.schema(_log_schema()).parquet(log_path(store)).where(
+            F.col("batch_id") == F.lit(batch_id)).drop("batch_id")
+        _write_counts(spark, store, written, batch_id)
 
     writer = (updates.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
               .foreachBatch(write_batch))
@@ -89,8 +143,7 @@ def start(spark: SparkSession, attempts_stream: DataFrame, inputs: runs.RunInput
 
 def current_results(spark: SparkSession, store: str) -> DataFrame:
     """The results table as of the last written batch: the newest row per key."""
-    schema = T.StructType(RESULTS.fields + [T.StructField("batch_id", T.LongType())])
-    log = spark.read.schema(schema).parquet(log_path(store))
+    log = spark.read.schema(_log_schema()).parquet(log_path(store))
     newest = log.groupBy(*KEY).agg(F.max_by(F.struct(*RESULT_COLUMNS), "batch_id").alias("r"))
     return newest.select("r.*")
 
@@ -104,6 +157,14 @@ def compact(spark: SparkSession, store: str, into_batch: int) -> None:
      .partitionBy("batch_id").parquet(log_path(store)))
 
 
+def current_counts(spark: SparkSession, store: str) -> DataFrame:
+    """The count table as of the newest snapshot."""
+    snapshots = spark.read.parquet(counts_path(store))
+    newest = snapshots.agg(F.max("batch_id").alias("batch_id"))
+    return snapshots.join(newest, "batch_id", "left_semi").drop("batch_id")
+
+
 def live_scorecard(spark: SparkSession, store: str) -> DataFrame:
-    """Scorecard of the current live results (each key appears once)."""
-    return metrics.scorecard(current_results(spark, store), assume_distinct=True)
+    """Scorecard from the newest count snapshot; fails when no target has a score."""
+    return require_rows(metrics.scorecard_from_counts(materialize(current_counts(spark, store))),
+                        "live scorecard")
