@@ -82,8 +82,9 @@ def test_replayed_batch_writes_the_same_snapshot(spark, scratch):
     query = live.start(spark, stream, inputs, store, ckpt, runs.RunOptions(run_time=WHEN))
     query.awaitTermination()
     last = query.lastProgress["batchId"]
-    before = sorted(tuple(r) for r in live.current_counts(spark, store).collect())
+    from collections import Counter
+    before = Counter(tuple(r) for r in live.current_counts(spark, store).collect())
     log = spark.read.parquet(live.log_path(store))
     again = log.where(F.col("batch_id") == last).drop("batch_id").select(*runs.RESULT_COLUMNS)
     live._write_counts(spark, store, again.checkpoint(eager=True), last)
-    assert sorted(tuple(r) for r in live.current_counts(spark, store).collect()) == before
+    assert Counter(tuple(r) for r in live.current_counts(spark, store).collect()) == before
