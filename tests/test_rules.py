@@ -145,3 +145,16 @@ def test_small_helpers(spark, scratch):
     runs.append_results(rest, scratch)
     assert runs.read_results(spark, scratch).count() == rows.count()
     assert runs.read_results(spark, scratch).columns == RESULT_COLUMNS
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salted_join_equals_plain_join(spark, how):
+    from collections import Counter
+    from wafscope.operators.common import join_per_group
+    # One hot group with most rows, a few small ones, one without a match, a NULL key.
+    rows = spark.createDataFrame([("hot", i) for i in range(500)] + [("a", 1), ("b", 2), ("b", 2), ("zz", 3), (None, 4)],
+                                 "g string, v long")
+    groups = spark.createDataFrame([("hot", 10), ("a", 20), ("b", 30), ("c", 40)], "g string, n long")
+    want = Counter(tuple(r) for r in rows.join(groups, ["g"], how).collect())
+    got = Counter(tuple(r) for r in join_per_group(rows, groups, ["g"], how, salts=7).collect())
+    assert got == want

@@ -77,3 +77,26 @@ def numbered_in_buckets(df: DataFrame, group: list[str], bucket: Column, order:
     within = Window.partitionBy(*group, "_bucket").orderBy(*order)
     return (joined.withColumn("row_no", F.col("_offset") + F.row_number().over(within))
             .drop("_bucket", "_offset"))
+
+
+# Spread of a salted join: a hot group is split over this many tasks.
+JOIN_SALTS = 32
+
+
+def join_per_group(rows: DataFrame, per_group: DataFrame, keys: list[str], how: str = "inner",
+                   salts: int = JOIN_SALTS) -> DataFrame:
+    """Join a table with one row per group onto a table with many rows per group.
+
+    The join key is salted: each row gets a salt from a hash of its other
+    columns (so a retried task computes the same salt) and the per-group
+    table is repeated once per salt.  A group that holds a large share of the
+    rows is then split over ``salts`` tasks instead of landing in one, while
+    the per-group side grows only by ``salts`` times the number of groups.
+    Works for inner, left, left_semi and left_anti joins.
+    """
+    others = [F.col(c) for c in rows.columns if c not in keys]
+    salt = F.pmod(F.xxhash64(F.lit("salt"), *others), F.lit(salts)) if others else F.lit(0)
+    salted_rows = rows.withColumn("_salt", salt)
+    salted_groups = per_group.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"),
+                                                                      F.lit(salts - 1).cast("long"))))
+    return salted_rows.join(salted_groups, [*keys, "_salt"], how).drop("_salt")

@@ -15,7 +15,7 @@ import random
 import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F
 
-from wafscope.operators.common import numbered_in_buckets
+from wafscope.operators.common import join_per_group, numbered_in_buckets
 
 from wafscope.session import ship_with_tasks
 
@@ -40,7 +40,7 @@ def fast_sample(requests: DataFrame, fraction: float = DEFAULT_FRACTION, seed: i
         "source_file", sample_size(F.col("_n"), fraction).alias("_k"),
         F.ceil(F.col("_n") / F.lit(BUCKET_ROWS)).alias("_buckets"))
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("source_file"), F.col("source_pos")), 1)
-    keyed = keys.join(sizes, "source_file").withColumn("_draw", draw)
+    keyed = join_per_group(keys, sizes, ["source_file"]).withColumn("_draw", draw)
     bucket = F.floor(F.col("_draw").cast("double") / F.lit(_HASH_SPAN) * F.col("_buckets")).cast("bigint")
     numbered = numbered_in_buckets(keyed, ["source_file"], bucket, [F.col("_draw"), F.col("source_pos")],
                                    keep_below=F.col("_k"))
@@ -70,7 +70,7 @@ def fast_sample_exact(requests: DataFrame, fraction: float = DEFAULT_FRACTION, s
     """
     keys = requests.select("source_file", "source_pos").distinct()
     sizes = keys.groupBy("source_file").agg(F.count(F.lit(1)).cast("bigint").alias("n"))
-    with_n = keys.join(sizes, "source_file")
+    with_n = join_per_group(keys, sizes, ["source_file"])
     bucket = F.floor(F.col("source_pos").cast("double") / F.lit(BUCKET_ROWS)).cast("bigint")
     ranked = numbered_in_buckets(with_n, ["source_file"], bucket, [F.col("source_pos")])
     ranked = ranked.withColumn("list_pos", F.col("row_no") - 1)
