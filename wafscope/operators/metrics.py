@@ -96,13 +96,13 @@ def scorecard_from_counts(counts: DataFrame) -> DataFrame:
 def scorecard(results: DataFrame, assume_distinct: bool = False, check: bool = True) -> DataFrame:
     """Flagship scorecard of every target, best balanced accuracy first.
 
-    With ``check`` the count table is materialised once and an empty
-    scorecard raises :class:`EmptyResultError`.
+    With ``check`` the scorecard (one row per target) is materialised and an
+    empty one raises :class:`EmptyResultError`, so the results are scanned once.
     """
-    counts = outcome_counts(results, assume_distinct=assume_distinct)
+    sc = scorecard_from_counts(outcome_counts(results, assume_distinct=assume_distinct))
     if not check:
-        return scorecard_from_counts(counts)
-    return require_rows(scorecard_from_counts(materialize(counts)), "scorecard")
+        return sc
+    return require_rows(materialize(sc), "scorecard")
 
 
 def true_positive_rate(results: DataFrame) -> DataFrame:

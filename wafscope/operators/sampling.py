@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F
 
@@ -52,9 +53,11 @@ def _shuffled_prefix(fraction: float, seed: int):
     def kept_positions(group: pd.DataFrame) -> pd.DataFrame:
         n = int(group["n"].iloc[0])
         k = max(1, round(n * fraction))
-        order = list(range(n))
+        # The stdlib shuffle of a NumPy array draws the same numbers as for a
+        # list and holds 8 bytes per position.
+        order = np.arange(n, dtype=np.int64)
         random.Random(seed).shuffle(order)
-        return pd.DataFrame({"n": n, "list_pos": order[:k], "test_id": range(1, k + 1)})
+        return pd.DataFrame({"n": n, "list_pos": order[:k], "test_id": np.arange(1, k + 1, dtype=np.int64)})
     return kept_positions
 
 

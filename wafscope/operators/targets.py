@@ -71,12 +71,13 @@ def validate_targets(target_lists: DataFrame) -> DataFrame:
 def require_valid_list(target_lists: DataFrame, list_id: int = CONFIGURED_LIST) -> None:
     """Raise :class:`TargetCheckError` if the list is empty or breaks any rule."""
     one = target_lists.where(F.col("list_id") == F.lit(list_id))
-    if one.isEmpty():
-        raise TargetCheckError(f"target list {list_id} is empty")
-    broken = validate_targets(one).select("target_pos", "rule").limit(20).collect()
-    if broken:
+    problems = (validate_targets(one).select("target_pos", "rule")
+                .unionByName(one.agg(F.count(F.lit(1)).alias("n")).where(F.col("n") == 0)
+                             .select(F.lit(None).cast("int").alias("target_pos"), F.lit("empty").alias("rule"))))
+    found = problems.limit(20).collect()
+    if found:
         raise TargetCheckError(f"target list {list_id} is invalid: "
-                               + ", ".join(f"{r.target_pos}:{r.rule}" for r in broken))
+                               + ", ".join(f"{r.target_pos}:{r.rule}" for r in found))
 
 
 def health_summary(targets: DataFrame, probes: DataFrame, statuses=DEFAULT_BLOCK_STATUSES,

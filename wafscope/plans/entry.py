@@ -14,9 +14,7 @@ from wafscope.plans import report, runs
 def _load(read: Callable[[], DataFrame]) -> DataFrame | None:
     """The table ``read`` returns, or None when it does not exist."""
     try:
-        df = read()
-        df.schema  # resolves the path
-        return df
+        return read()
     except AnalysisException:
         return None
 
