@@ -152,3 +152,63 @@ def test_validate_targets_rules(spark):
     assert got == [(2, 0, "blank_name"), (2, 1, "duplicate_url"), (2, 1, "unpaired"), (2, 3, "bad_scheme"),
                    (2, 3, "duplicate_name"), (2, 4, "blank_url"), (2, 4, "duplicate_name"),
                    (2, 5, "duplicate_url")]
+
+
+def _published_by_python(spark, root):
+    """Published rows computed with Python's json module, the independent way."""
+    import json
+    text = spark.read.parquet(f"{root}/config_documents.parquet").where("doc_name = 'published_scores.json'") \
+        .first().content
+    pairs = json.loads(text, object_pairs_hook=list)
+    names, values = [], {}
+    for name, entry in pairs:
+        if name not in values:
+            names.append(name)
+        values[name] = dict(entry) if isinstance(entry, list) else None
+    fields = ["Security Quality (TPR)", "Detection Quality (TNR)", "Balanced Accuracy"]
+    if any(v is None or any(not isinstance(v.get(f), (int, float)) or isinstance(v.get(f), bool) for f in fields)
+           for v in values.values()):
+        return []
+    return [(n, *[float(values[n][f]) for f in fields], i) for i, n in enumerate(names)]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_comparison_family_by_brute_force(spark, folder):
+    import math
+    root = data_dir(folder)
+    sc = sorted(jobs.scorecard(spark, root).collect(), key=lambda r: r.position)
+    pub = _published_by_python(spark, root)
+    want = [(r.waf_name, False, r.fpr, r.fnr, r.tpr, r.tnr, r.ba, i) for i, r in enumerate(sc)]
+    want += [(n, True, None, None, t, s, b, len(sc) + i) for n, t, s, b, i in pub]
+    got = sorted(tuple(r) for r in jobs.comparison_table(spark, root).collect())
+    assert got == sorted(want, key=lambda r: (r[0], r[1]))
+    # Order: ba ascending, later row first on ties.
+    order = sorted(want, key=lambda r: (r[6], -r[7]))
+    got_order = {(r.waf_name, r.is_pre_tested): r.position for r in jobs.comparison_order(spark, root).collect()}
+    assert got_order == {(r[0], r[1]): i + 1 for i, r in enumerate(order)}
+    # Labels: floor(10 v) / 10, whole numbers without decimals.
+    labels = {(r.waf_name, r.is_pre_tested, r.metric): (r.value, r.label) for r in jobs.score_labels(spark, root).collect()}
+    for name, pre, _, _, tpr, tnr, ba, _ in want:
+        for metric, v in (("tpr", tpr), ("tnr", tnr), ("ba", ba)):
+            value = math.floor(v * 10) / 10
+            text = str(int(value)) if value == int(value) else f"{value:.1f}"
+            assert labels[(name, pre, metric)] == (value, text)
+    zones = {(r.waf_name, r.is_pre_tested): (r.x, r.y, r.zone) for r in jobs.quality_zones(spark, root).collect()}
+    for name, pre, _, _, tpr, tnr, _, _ in want:
+        zone = next((b for b in (95, 90, 80) if tpr >= b and tnr >= b), 0)
+        assert zones[(name, pre)] == (max(tnr, 40.0), max(tpr, 10.0), zone)
+    profiles = {r.waf_name: (r.product, r.profile) for r in jobs.product_profiles(spark, root).collect()}
+    for name, *_ in pub:
+        head, sep, tail = name.partition(" - ")
+        assert profiles[name] == (head, tail if sep else None)
+    names = {(r.report_for, r.waf_name, r.is_pre_tested): r.display_name
+             for r in jobs.display_names(spark, root).collect()}
+    for m in sc:
+        for name, pre, *_ in want:
+            current = (not pre) and name == m.waf_name
+            if current:
+                cut = name if len(name) <= 38 else name[:35] + "..."
+                expected = f"<b>{cut} - Your result</b>"
+            else:
+                expected = name if len(name) <= 56 else name[:53] + "..."
+            assert names[(m.waf_name, name, pre)] == expected
