@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tests.conftest import data_dir
 from tests.oracle import duckdb_rows
 from wafscope.operators import metrics, targets as T, verdicts
+from wafscope.operators import verdicts as V
 from wafscope.plans import jobs, report, runs
 
 FIXED_TIME = datetime.datetime(2026, 11, 20, 12, 0, 0)
@@ -140,3 +141,34 @@ def test_report_records_agree_with_queries(spark):
         assert [tuple(c) for c in r.attack_coverage] == want_cov
         roles = [c.role for c in r.comparison]
         assert roles.count("current") == 1
+
+
+def test_run_rows_over_odd_tables_by_brute_force(spark):
+    import json
+    from tests.oracle import duckdb_rows
+    root = data_dir("odd")
+    inputs = jobs.run_inputs(spark, root)
+    rows = runs.result_rows(inputs, runs.RunOptions(run_time=FIXED_TIME))
+    got = {(r.waf_name, r.source_file, r.source_pos): r for r in rows.collect()}
+    text = spark.read.parquet(f"{root}/config_documents.parquet").where("doc_name = 'category_map.json'").first().content
+    cmap = dict(json.loads(text, object_pairs_hook=list))
+    reqs = {}
+    for r in spark.read.parquet(f"{root}/corpus_requests.parquet").select(
+            "source_file", "source_pos", "url", "data", F.map_entries("headers").alias("h")).collect():
+        reqs[(r.source_file, r.source_pos)] = r
+    _, verdicts = duckdb_rows(root, V.REQUEST_VERDICTS_SQL)
+    verdict = {(w, f, p): (s, b) for w, f, p, s, b in verdicts}
+    assert set(got) == set(verdict)
+    for key, r in got.items():
+        req = reqs[key[1:]]
+        h = None if req.h is None else {e.key: e.value for e in req.h if e.key.lower() != "host"}
+        assert r.headers == json.dumps(h) and r.headers_len == len(r.headers)
+        assert r.url == req.url.replace("\x00", "\ufffd")
+        assert r.data == (None if req.data is None else req.data.replace("\x00", "\ufffd"))
+        stem = key[1].rsplit("/", 1)[-1][: -len(".json")]
+        folder = key[1].rsplit("/", 2)[-2] if "/" in key[1] else ""
+        mapped = cmap.get(stem)
+        assert r.test_name == stem and r.dataset_type == folder
+        assert r.category == (mapped if mapped is not None else (stem if folder == "Malicious" else None))
+        assert (r.response_status_code, r.is_blocked) == verdict[key]
+        assert r.test_id == key[2] + 1
