@@ -44,7 +44,7 @@ def test_shared_url_drops_the_test(spark):
 
 
 def test_header_limit_fallback_replaces_and_may_shrink(spark):
-    # t1..t3 pass at 800; t4 only passes at 1600 but its URL is taken by t1 there.
+    # t1..t3 pass at 800 (three examples, fewer than k); t0 only passes at 1600, where it takes /page1 from t1.
     rows = [dict(test_name=f"t{i}", url=f"/page{i}", test_id=1, headers="x" * 799) for i in (1, 2, 3)]
     rows.append(dict(test_name="t0", url="/page1", test_id=1, headers="y" * 1000))
     df = _rows(spark, [{**r, "dataset_type": "Legitimate"} for r in rows])

@@ -206,4 +206,4 @@ def resume_run(spark: SparkSession, inputs: RunInputs, store: str, opts: RunOpti
     write_results(kept.unionByName(todo), store, replace_batches_only=True)
     save_targets(inputs.target_lists, inputs.list_id, store)
     configured = inputs.targets().select("waf_name")
-    return read_results(spark, store).join(configured, "waf_name", "left_semi")
+    return read_results(spark, store).join(configured, "waf_name", "left_semi").select(*RESULT_COLUMNS)

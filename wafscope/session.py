@@ -22,6 +22,7 @@ def build_session(app_name: str = "wafscope", master: str | None = None,
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
+               .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", "256m")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.ui.enabled", "false"))
     if shuffle_partitions:
