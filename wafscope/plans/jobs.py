@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from wafscope.functions.text import encode_payload, headers_json, strip_host
 from wafscope.operators import comparison, corpus_labels, metrics, samples, sampling, targets, verdicts
-from wafscope.operators.common import LEGITIMATE, MALICIOUS
+from wafscope.operators.common import LEGITIMATE, MALICIOUS, materialize
 from wafscope.plans import entry, report, runs
 from wafscope.schemas import REQUESTS, TABLE_SCHEMAS
 from wafscope.session import work_dir
@@ -334,7 +334,7 @@ def fresh_run_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def report_header(spark: SparkSession, root: str) -> DataFrame:
-    counts = metrics.outcome_counts(_stored(spark, root))
+    counts = materialize(metrics.outcome_counts(_stored(spark, root)))
     sc = metrics.scorecard_from_counts(counts)
     return report.report_header(sc, counts, _targets(spark, root))
 
