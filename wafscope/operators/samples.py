@@ -54,14 +54,16 @@ def choose_examples(candidates: DataFrame, k: int = DEFAULT_K, group: tuple[str,
     keyed = candidates.select(*g, "url", "test_name", "test_id",
                               _order_key(tie_break).alias("key"),
                               F.col("test_id").alias("_test_id"))
-    # First row of every test.
-    per_test = keyed.groupBy(*g, "test_name").agg(F.min(F.struct("key", "_test_id")).alias("best"))
-    per_test = per_test.select(*g, "test_name", F.col("best.key").alias("key"),
-                               F.col("best.key.url").alias("url"),
-                               F.col("best._test_id").alias("test_id"))
-    # First row of every URL.  Aggregated before any join, so a URL shared by
-    # many tests (such as "/") is combined map-side instead of shuffled row by row.
-    per_url = keyed.groupBy(*g, "url").agg(F.min("key").alias("key"))
+    # First row of every test and of every URL, from one scan: a grouping-sets
+    # aggregate whose minima are combined map-side, so neither a hot test nor
+    # a URL shared by many tests (such as "/") meets row by row in one task.
+    # grouping_id() is 1 for the (group, test) level and 2 for (group, url).
+    best = (keyed.groupingSets([[*g, "test_name"], [*g, "url"]], *g, "test_name", "url")
+            .agg(F.min(F.struct("key", "_test_id")).alias("best"), F.grouping_id().alias("_level")))
+    per_test = best.where(F.col("_level") == F.lit(1)).select(
+        *g, "test_name", F.col("best.key").alias("key"), F.col("best.key.url").alias("url"),
+        F.col("best._test_id").alias("test_id"))
+    per_url = best.where(F.col("_level") == F.lit(2)).select(*g, "url", F.col("best.key").alias("key"))
     chosen = per_test.join(per_url, [*g, "url", "key"], "inner")
     order = Window.partitionBy(*g).orderBy(F.col("test_name"))
     ranked = chosen.withColumn("position", F.row_number().over(order).cast("int"))
@@ -103,15 +105,15 @@ def examples(results: DataFrame, kinds: list[str] | None = None, k: int = DEFAUL
     ).otherwise(F.array().cast("array<int>"))
     tagged = tagged.withColumn("header_limit", F.explode(passes))
     chosen = choose_examples(tagged, k, group=("waf_name", "outcome", "header_limit"), tie_break=tie_break)
-    # Per target and outcome: the first limit if it gave k examples, else the doubled one.
-    decision = (chosen.groupBy("waf_name", "outcome")
-                .agg(F.count_if(F.col("header_limit") == F.lit(limit)).alias("_n_first"),
-                     F.max("header_limit").alias("_top"))
-                .select("waf_name", "outcome",
-                        F.when(F.col("_top") == F.lit(0), F.lit(0))
-                        .when(F.col("_n_first") >= F.lit(k), F.lit(limit))
-                        .otherwise(F.lit(2 * limit)).alias("header_limit")))
-    kept = chosen.join(decision, ["waf_name", "outcome", "header_limit"], "left_semi")
+    # Per target and outcome: the first limit if it gave k examples, else the
+    # doubled one.  A window over the chosen rows (at most 2k per target and
+    # outcome) decides without joining them to themselves.
+    per_kind = Window.partitionBy("waf_name", "outcome")
+    first_count = F.count_if(F.col("header_limit") == F.lit(limit)).over(per_kind)
+    top = F.max("header_limit").over(per_kind)
+    use = (F.when(top == F.lit(0), F.lit(0)).when(first_count >= F.lit(k), F.lit(limit))
+           .otherwise(F.lit(2 * limit)))
+    kept = chosen.withColumn("_use", use).where(F.col("header_limit") == F.col("_use"))
     return kept.select("waf_name", "outcome", "position", "test_name", "url", "test_id",
                        F.when(F.col("header_limit") > 0, F.col("header_limit").cast("int")).alias("header_limit"))
 
