@@ -58,12 +58,14 @@ def test_headers_json_edge_values(spark):
     # Made-up header values exercising escapes, non-ASCII and astral characters.
     # Maps are built from key/value arrays so their entry order is the written order.
     df = spark.createDataFrame([(["Z", "A"], ["1", "é"]), ([], []), (None, None),
-                                (["HOST", "q"], ["x", 'a"b\\c\n\t\x01\x7f😀'])],
+                                (["HOST", "q"], ["x", 'a"b\\c\n\t\x01\x7f😀']),
+                                (["end", "n\n"], ["line\n", "\n"])],
                                "k array<string>, v array<string>").select(F.map_from_arrays("k", "v").alias("h"))
     got = [r.t for r in df.select(headers_json(strip_host(F.col("h"))).alias("t")).collect()]
     assert got[0] == '{"Z": "1", "A": "\\u00e9"}' and len(got[0]) == 25
     assert got[1] == "{}" and got[2] == "null"
     assert got[3] == json.dumps({"q": 'a"b\\c\n\t\x01\x7f😀'})
+    assert got[4] == json.dumps({"end": "line\n", "n\n": "\n"})
 
 
 @pytest.mark.parametrize("raw,enc", [("a b+c", "a%20b%2Bc"), ("*~/", "%2A~/"), ("100%", "100%"),

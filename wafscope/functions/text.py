@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 # Printable ASCII other than the quote and the backslash: copied as is into JSON text.
-_JSON_PLAIN = r"^[ !#-\[\]-~]*$"
+_JSON_PLAIN = r"^[ !#-\[\]-~]*\z"
+# A run of such characters, or any single other code point.
+_JSON_TOKENS = r"[ !#-\[\]-~]+|(?s)."
 # Characters with a two-character JSON escape, as Python's json module writes them.
 _JSON_SHORT_ESCAPES = [('"', '\\"'), ("\\", "\\\\"), ("\n", "\\n"), ("\r", "\\r"),
                        ("\t", "\\t"), ("\b", "\\b"), ("\f", "\\f")]
@@ -43,7 +45,7 @@ def _escape_char(ch: Column) -> Column:
     for raw, esc in _JSON_SHORT_ESCAPES:
         expr = F.when(ch == F.lit(raw), F.lit(esc)) if expr is None else expr.when(ch == F.lit(raw), F.lit(esc))
     utf16_hex = F.lower(F.hex(F.encode(ch, "UTF-16BE")))
-    return (expr.when(ch.rlike(r"^[ -~]$"), ch)
+    return (expr.when(ch.rlike(r"^[ -~]\z"), ch)
             .otherwise(F.regexp_replace(utf16_hex, "(.{4})", "\\\\u$1")))
 
 
@@ -51,23 +53,57 @@ def json_string(text: Column) -> Column:
     """A JSON string literal with non-ASCII escaped, as Python's ``json.dumps`` writes it.
 
     Printable ASCII text (the usual case) is only quoted.  Other text is split
-    into code points; each non-ASCII one becomes ``\\uXXXX`` in lower-case hex,
-    astral ones as a surrogate pair.  NULL becomes ``null``.
+    into runs of plain characters, kept as they are, and single other code
+    points, escaped one by one: a non-ASCII one becomes ``\\uXXXX`` in
+    lower-case hex, an astral one a surrogate pair.  NULL becomes ``null``.
     """
-    slow = F.array_join(F.transform(F.regexp_extract_all(text, F.lit("(?s)."), 0), _escape_char), "")
+    tokens = F.regexp_extract_all(text, F.lit(_JSON_TOKENS), 0)
+    slow = F.array_join(F.transform(tokens, lambda t: F.when(t.rlike(_JSON_PLAIN), t).otherwise(_escape_char(t))), "")
     body = F.when(text.rlike(_JSON_PLAIN), text).otherwise(slow)
     return F.when(text.isNull(), F.lit("null")).otherwise(F.concat(F.lit('"'), body, F.lit('"')))
 
 
+def _render_headers(headers: Column, compact: Column) -> Column:
+    plain = ((F.length(compact) == F.octet_length(compact))
+             & ~F.contains(compact, F.lit("\\")) & ~F.contains(compact, F.lit("\x7f")))
+    fast = F.replace(F.replace(compact, F.lit('":'), F.lit('": ')), F.lit(',"'), F.lit(', "'))
+    entries = F.transform(F.map_entries(headers),
+                          lambda e: F.concat(json_string(e["key"]), F.lit(": "), json_string(e["value"])))
+    slow = F.concat(F.lit("{"), F.array_join(entries, ", "), F.lit("}"))
+    return F.when(headers.isNull(), F.lit("null")).when(plain, fast).otherwise(slow)
+
+
 def headers_json(headers: Column) -> Column:
     """Header map as JSON text with ``': '`` and ``', '`` separators, in entry order.
 
     An empty map gives ``{}`` and a NULL map ``null``.
+
+    Spark's own ``to_json`` writes the same text without the spaces.  It
+    escapes quotes, backslashes and control characters with a backslash and
+    leaves DEL and non-ASCII characters as they are.  So when its output is
+    pure ASCII (as many characters as bytes) without a backslash or DEL,
+    every key and value was plain text, a quote is always a delimiter and
+    adding the two spaces is exact.  Other maps are written entry by entry
+    with :func:`json_string`.
+
+    Over a whole table prefer :func:`with_headers_json`, which evaluates the
+    map and its compact JSON once per row.
     """
-    entries = F.transform(F.map_entries(headers),
-                          lambda e: F.concat(json_string(e["key"]), F.lit(": "), json_string(e["value"])))
-    return F.when(headers.isNull(), F.lit("null")).otherwise(
-        F.concat(F.lit("{"), F.array_join(entries, ", "), F.lit("}")))
+    return _render_headers(headers, F.to_json(headers))
+
+
+def with_headers_json(df: DataFrame, source: str = "headers", target: str = "headers",
+                      drop_host: bool = True) -> DataFrame:
+    """``df`` with ``target`` set to the JSON text of the map column ``source``.
+
+    Expressions with lambda functions (such as dropping ``Host``) are not
+    shared between their uses within one projection, so the filtered map and
+    its compact JSON are computed in projections of their own.
+    """
+    staged = df.withColumn("_hdr_map", strip_host(F.col(source)) if drop_host else F.col(source))
+    staged = staged.withColumn("_hdr_compact", F.to_json(F.col("_hdr_map")))
+    return (staged.withColumn(target, _render_headers(F.col("_hdr_map"), F.col("_hdr_compact")))
+            .drop("_hdr_map", "_hdr_compact"))
 
 
 def display_name(name: Column, is_current: Column,

@@ -11,7 +11,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from wafscope.functions.text import encode_payload, headers_json, strip_host
+from wafscope.functions.text import encode_payload, with_headers_json
 from wafscope.operators import comparison, corpus_labels, metrics, samples, sampling, targets, verdicts
 from wafscope.operators.common import LEGITIMATE, MALICIOUS, materialize
 from wafscope.plans import entry, report, runs
@@ -232,10 +232,10 @@ def encoded_payloads(spark: SparkSession, root: str) -> DataFrame:
 
 
 def request_headers_json(spark: SparkSession, root: str) -> DataFrame:
-    reqs = verdicts.distinct_requests(_requests(spark, root))
-    text = headers_json(strip_host(F.col("headers")))
-    return reqs.select("source_file", "source_pos", text.alias("headers"),
-                       F.length(text).cast("bigint").alias("headers_len"))
+    reqs = verdicts.distinct_requests(_requests(spark, root)).select("source_file", "source_pos", "headers")
+    rendered = with_headers_json(reqs)
+    return rendered.select("source_file", "source_pos", "headers",
+                           F.length("headers").cast("bigint").alias("headers_len"))
 
 
 def fast_sample(spark: SparkSession, root: str) -> DataFrame:

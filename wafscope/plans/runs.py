@@ -23,7 +23,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from wafscope.functions.text import headers_json, replace_nul, strip_host
+from wafscope.functions.text import replace_nul, with_headers_json
 from wafscope.operators import sampling, targets as T, verdicts as V
 from wafscope.operators.common import join_per_group
 from wafscope.operators.corpus_labels import file_sizes, mapped_categories
@@ -102,10 +102,9 @@ def rendered_requests(requests: DataFrame, category_map: DataFrame, sample: Data
         reqs = reqs.join(sample, V.REQUEST_KEY, "inner")
     else:
         reqs = reqs.withColumn("test_id", F.col("source_pos") + F.lit(1))
-    hdr = headers_json(strip_host(F.col("headers")))
-    rendered = reqs.select(
+    rendered = with_headers_json(reqs).select(
         "source_file", "source_pos", "method", replace_nul(F.col("url")).alias("url"),
-        hdr.alias("headers"), replace_nul(F.col("data")).alias("data"),
+        "headers", replace_nul(F.col("data")).alias("data"),
         test_name(F.col("source_file")).alias("test_name"),
         dataset_type(F.col("source_file")).alias("dataset_type"),
         F.col("test_id").cast("bigint").alias("test_id"))
