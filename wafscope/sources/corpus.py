@@ -66,23 +66,27 @@ def classify_files(files: DataFrame, path: str = "path", content: str = "content
     """``files`` plus ``parsed`` (typed request array) and ``reason`` (NULL when good).
 
     Only paths ending in ``.json`` are kept, at any depth, including names
-    that start with ``_``.
+    that start with ``_``.  Each file is parsed once as VARIANT and once as
+    typed rows, each in a projection of its own so that no parse is repeated
+    for the several checks that read it.
     """
     json_files = files.where(F.col(path).endswith(".json"))
-    variant = F.try_parse_json(F.col(content))
-    raw = F.from_json(F.col(content), T.ArrayType(T.StringType()))
+    parsed = json_files.select(F.col(path).alias("path"), F.col(content).alias("content"),
+                               F.try_parse_json(F.col(content)).alias("_variant"),
+                               F.from_json(F.col(content), REQUEST_ARRAY).alias("parsed"))
+    variant = F.col("_variant")
+    typed = F.col("parsed")
+    # JSON with repeated keys has no VARIANT form; the typed reader and the
+    # opening bracket then decide.
+    is_array = F.when(variant.isNotNull(), F.startswith(F.schema_of_variant(variant), F.lit("ARRAY"))).otherwise(
+        typed.isNotNull() & F.col("content").rlike(r"^\s*\["))
     elements = F.try_variant_get(variant, "$", "array<variant>")
-    parsed = F.from_json(F.col(content), REQUEST_ARRAY)
-    reason = (F.when(raw.isNull() & variant.isNull(), F.lit(REASON_INVALID_JSON))
-              .when(raw.isNull(), F.lit(REASON_NOT_ARRAY))
-              # JSON with repeated keys has no VARIANT form; fall back to the typed reader.
-              .when(variant.isNull() & ~F.coalesce(_typed_ok(F.col("parsed")), F.lit(False)),
-                    F.lit(REASON_BAD_ELEMENT))
+    reason = (F.when(variant.isNull() & typed.isNull(), F.lit(REASON_INVALID_JSON))
+              .when(~is_array, F.lit(REASON_NOT_ARRAY))
+              .when(variant.isNull() & ~F.coalesce(_typed_ok(typed), F.lit(False)), F.lit(REASON_BAD_ELEMENT))
               .when(variant.isNotNull() & ~F.coalesce(F.forall(elements, _is_request), F.lit(False)),
                     F.lit(REASON_BAD_ELEMENT)))
-    return (json_files.select(F.col(path).alias("path"), F.col(content).alias("content"))
-            .withColumn("parsed", parsed)
-            .withColumn("reason", reason))
+    return parsed.withColumn("reason", reason).drop("_variant")
 
 
 def requests_from_files(classified: DataFrame) -> DataFrame:
