@@ -172,3 +172,27 @@ def test_run_rows_over_odd_tables_by_brute_force(spark):
         assert r.category == (mapped if mapped is not None else (stem if folder == "Malicious" else None))
         assert (r.response_status_code, r.is_blocked) == verdict[key]
         assert r.test_id == key[2] + 1
+
+
+def test_entry_point_reuses_or_runs_fresh_and_fails_cleanly(spark, tmp_path):
+    from wafscope.plans import entry
+    root = data_dir("sf0.001")
+    inputs = jobs.run_inputs(spark, root)
+    published = jobs.published_scores_parse(spark, root)
+    store = str(tmp_path / "store")
+    stored = lambda: runs.read_results(spark, store)
+    saved = lambda: runs.read_saved_targets(spark, store)
+    # Nothing stored yet: a fresh run happens and its report comes back.
+    first = entry.benchmark(spark, inputs, published, stored, saved, store, report_time=FIXED_TIME)
+    names = {r.waf_name for r in first.collect()}
+    assert names == {r.waf_name for r in metrics.scorecard(runs.read_results(spark, store)).collect()}
+    before = runs.read_results(spark, store).count()
+    # Stored state exists: reused, with a broken target list having no effect.
+    broken = jobs.run_inputs(spark, root)
+    broken.list_id = 4
+    again = entry.benchmark(spark, broken, published, stored, saved, store, report_time=FIXED_TIME)
+    assert {r.waf_name for r in again.collect()} == names
+    # A fresh run with a broken list fails before touching the stored results.
+    with pytest.raises(T.TargetCheckError):
+        entry.benchmark(spark, broken, published, stored, saved, store, fresh=True)
+    assert runs.read_results(spark, store).count() == before
