@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from wafscope.functions.fingerprint import row_fingerprint
+from wafscope.session import use_configured_checkpoint_dir
 
 MALICIOUS = "Malicious"
 LEGITIMATE = "Legitimate"
@@ -44,12 +45,14 @@ def require_rows(df: DataFrame, what: str) -> DataFrame:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write a small intermediate result to the shared checkpoint folder and cut its lineage.
+    """Write an intermediate result to the shared checkpoint folder and cut its lineage.
 
     Used for results that several later steps read (the count table behind
-    every metric), so the scan behind them runs once and a lost executor
-    does not send later steps back to the scan.
+    every metric, parsed corpus files written twice, batches kept by a
+    resume), so the work behind them runs once and a lost executor does not
+    send later steps back to the start.
     """
+    use_configured_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
 

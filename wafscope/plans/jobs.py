@@ -249,7 +249,7 @@ def fast_sample_exact(spark: SparkSession, root: str) -> DataFrame:
 def corpus_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Parse the raw corpus files; bad files go to a quarantine table beside the requests."""
     out = work_folder(spark, root, "corpus_ingest")
-    classified = corpus.classify_files(read_table(spark, root, "corpus_files")).checkpoint(eager=True)
+    classified = materialize(corpus.classify_files(read_table(spark, root, "corpus_files")))
     corpus.quarantine_from_files(classified).write.mode("overwrite").parquet(out + "/quarantine")
     corpus.requests_from_files(classified).write.mode("overwrite").parquet(out + "/requests")
     return spark.read.schema(REQUESTS).parquet(out + "/requests")
@@ -257,14 +257,14 @@ def corpus_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 def corpus_export(spark: SparkSession, root: str) -> DataFrame:
     """Write every corpus file back as one JSON array, named by its source file."""
-    files = corpus.export_files(_requests(spark, root)).checkpoint(eager=True)
+    files = materialize(corpus.export_files(_requests(spark, root)))
     corpus.write_files(files, work_folder(spark, root, "corpus_export"))
     return files
 
 
 def payload_corpus(spark: SparkSession, root: str) -> DataFrame:
     """Malicious test requests from the payload lists, also written as one file per family."""
-    rows = payloads.payload_requests(read_table(spark, root, "payload_lists")).checkpoint(eager=True)
+    rows = materialize(payloads.payload_requests(read_table(spark, root, "payload_lists")))
     corpus.write_files(corpus.export_files(rows), work_folder(spark, root, "payload_corpus"))
     return rows
 

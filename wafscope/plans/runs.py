@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from wafscope.functions.text import replace_nul, with_headers_json
 from wafscope.operators import sampling, targets as T, verdicts as V
-from wafscope.operators.common import join_per_group
+from wafscope.operators.common import join_per_group, materialize
 from wafscope.operators.corpus_labels import file_sizes, mapped_categories
 from wafscope.schemas import RESULT_COLUMNS, RESULTS, TARGET_LISTS
 from wafscope.functions.paths import dataset_type, test_name
@@ -196,12 +196,12 @@ def resume_run(spark: SparkSession, inputs: RunInputs, store: str, opts: RunOpti
     opts = opts or RunOptions()
     check_targets(inputs, opts)
     existing = read_results(spark, store)
-    done = finished_batches(existing, inputs.requests).checkpoint(eager=True)
+    done = materialize(finished_batches(existing, inputs.requests))
     todo = join_per_group(result_rows(inputs, opts), done, BATCH, "left_anti")
     touched = todo.select(*PARTITION_COLUMNS).distinct()
     # Copy the kept rows out before their partitions are overwritten.
-    kept = join_per_group(join_per_group(existing, done, BATCH, "left_semi"), touched, PARTITION_COLUMNS,
-                          "left_semi").checkpoint(eager=True)
+    kept = materialize(join_per_group(join_per_group(existing, done, BATCH, "left_semi"), touched,
+                                      PARTITION_COLUMNS, "left_semi"))
     write_results(kept.unionByName(todo), store, replace_batches_only=True)
     save_targets(inputs.target_lists, inputs.list_id, store)
     configured = inputs.targets().select("waf_name")

@@ -38,6 +38,22 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return spark.conf.get("spark.checkpoint.dir", None) or None
 
 
+def use_configured_checkpoint_dir(spark: SparkSession) -> str:
+    """Make ``DataFrame.checkpoint`` write to the folder the session names.
+
+    A ``spark.checkpoint.dir`` set on the session is handed to the Spark
+    context when the context has none yet.  Raises when no folder is named.
+    """
+    found = spark.sparkContext.getCheckpointDir()
+    if found:
+        return found
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not configured:
+        raise RuntimeError("no checkpoint folder: set spark.checkpoint.dir to shared storage")
+    spark.sparkContext.setCheckpointDir(configured)
+    return spark.sparkContext.getCheckpointDir() or configured
+
+
 def work_dir(spark: SparkSession, *parts: str) -> str:
     """A folder for tables this library writes between steps.
 

@@ -151,7 +151,7 @@ def current_results(spark: SparkSession, store: str) -> DataFrame:
 def compact(spark: SparkSession, store: str, into_batch: int) -> None:
     """Replace the log by one slice holding the current rows (numbered ``into_batch``,
     which must be the newest batch id); run between triggers."""
-    current = current_results(spark, store).checkpoint(eager=True)
+    current = materialize(current_results(spark, store))
     (current.withColumn("batch_id", F.lit(into_batch).cast("long"))
      .write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy("batch_id").parquet(log_path(store)))
