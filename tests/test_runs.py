@@ -196,3 +196,12 @@ def test_entry_point_reuses_or_runs_fresh_and_fails_cleanly(spark, tmp_path):
     with pytest.raises(T.TargetCheckError):
         entry.benchmark(spark, broken, published, stored, saved, store, fresh=True)
     assert runs.read_results(spark, store).count() == before
+
+
+def test_balanced_write_keeps_the_rows(spark, fresh, tmp_path):
+    root, _, inputs, full = fresh
+    balanced = runs.fresh_run(spark, inputs, str(tmp_path), runs.RunOptions(machine="m1", run_time=FIXED_TIME),
+                              balance_files=True)
+    cols = [c for c in full.columns]
+    assert balanced.count() == full.count()
+    assert balanced.select(*cols).exceptAll(full.select(*cols)).count() == 0

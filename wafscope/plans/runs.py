@@ -89,10 +89,28 @@ def read_saved_targets(spark: SparkSession, store: str) -> DataFrame:
 
 
 def check_targets(inputs: RunInputs, opts: RunOptions) -> None:
-    """Fail before anything is written: the list must be valid and every target healthy."""
-    T.require_valid_list(inputs.target_lists, inputs.list_id)
+    """Fail before anything is written: the list must be valid and every target healthy.
+
+    Both checks run as one small job; a broken list is reported before
+    failed probes.
+    """
+    one = inputs.target_lists.where(F.col("list_id") == F.lit(inputs.list_id))
+    broken = (T.validate_targets(one).select(F.lit(0).alias("kind"), F.col("target_pos").cast("string").alias("who"),
+                                             "rule")
+              .unionByName(one.agg(F.count(F.lit(1)).alias("n")).where(F.col("n") == 0)
+                           .select(F.lit(0).alias("kind"), F.lit(None).cast("string").alias("who"),
+                                   F.lit("empty").alias("rule"))))
     summary = T.health_summary(inputs.targets(), inputs.probes, opts.statuses, opts.marker)
-    T.require_healthy(summary)
+    unhealthy = summary.where(~(F.col("health_ok") & F.col("functional_ok"))).select(
+        F.lit(1).alias("kind"), F.col("waf_name").alias("who"), F.lit("probe").alias("rule"))
+    problems = broken.unionByName(unhealthy).limit(50).collect()
+    invalid = [p for p in problems if p.kind == 0]
+    if invalid:
+        raise T.TargetCheckError(f"target list {inputs.list_id} is invalid: "
+                                 + ", ".join(f"{p.who}:{p.rule}" for p in invalid))
+    if problems:
+        raise T.TargetCheckError("targets failed the health or functional probe: "
+                                 + ", ".join(str(p.who) for p in problems))
 
 
 def rendered_requests(requests: DataFrame, category_map: DataFrame, sample: DataFrame | None = None) -> DataFrame:
@@ -132,13 +150,20 @@ def result_rows(inputs: RunInputs, opts: RunOptions, sample: DataFrame | None =
         "test_id", "category", "source_file", "source_pos", "headers_len")
 
 
-def write_results(rows: DataFrame, store: str, replace_batches_only: bool = False) -> None:
+def write_results(rows: DataFrame, store: str, replace_batches_only: bool = False,
+                  balance_files: bool = False) -> None:
     """Write result rows; either replace the whole table or only the partitions present in ``rows``.
 
-    Rows are written where they were computed, without another shuffle: each
-    task holds a slice of the requests for every target and writes one file
-    per (target, class) partition it touches.
+    By default rows are written where they were computed, without another
+    shuffle: each task holds a slice of the requests for every target and
+    writes one file per (target, class) partition it touches.  With
+    ``balance_files`` the rows are first rebalanced by partition (a
+    ``REBALANCE`` hint): adaptive execution then splits a large partition,
+    such as the legitimate class of one target, into evenly sized files and
+    merges small ones, at the cost of one shuffle of the result rows.
     """
+    if balance_files:
+        rows = rows.hint("rebalance", *PARTITION_COLUMNS)
     writer = rows.write.partitionBy(*PARTITION_COLUMNS)
     if replace_batches_only:
         writer = writer.option("partitionOverwriteMode", "dynamic")
@@ -157,16 +182,17 @@ def save_targets(target_lists: DataFrame, list_id: int, store: str) -> None:
 
 
 def fresh_run(spark: SparkSession, inputs: RunInputs, store: str, opts: RunOptions | None = None,
-              fast: bool = False) -> DataFrame:
+              fast: bool = False, balance_files: bool = False) -> DataFrame:
     """Run the benchmark over recorded traffic and replace the stored results.
 
     ``fast`` keeps a reproducible share of every corpus file (sampled before
-    the target fan-out).  Returns the stored results.
+    the target fan-out); ``balance_files`` evens out file sizes (see
+    :func:`write_results`).  Returns the stored results.
     """
     opts = opts or RunOptions()
     check_targets(inputs, opts)
     sample = sampling.fast_sample(inputs.requests, opts.fraction, opts.seed) if fast else None
-    write_results(result_rows(inputs, opts, sample), store)
+    write_results(result_rows(inputs, opts, sample), store, balance_files=balance_files)
     save_targets(inputs.target_lists, inputs.list_id, store)
     return read_results(spark, store)
 
