@@ -205,3 +205,19 @@ def test_balanced_write_keeps_the_rows(spark, fresh, tmp_path):
     cols = [c for c in full.columns]
     assert balanced.count() == full.count()
     assert balanced.select(*cols).exceptAll(full.select(*cols)).count() == 0
+
+
+def test_batch_status(spark, fresh):
+    root, _, inputs, full = fresh
+    status = runs.batch_status(full, inputs.requests, inputs.targets())
+    assert status.where(~F.col("finished")).count() == 0
+    assert status.count() == full.select("waf_name", "source_file").distinct().count()
+    gappy = full.where(~((F.col("source_pos") == 0) & (F.col("waf_name") == "Alder Edge - Default")))
+    doubled = gappy.unionByName(full.where((F.col("source_pos") == 1) & (F.col("waf_name") == "Cedar Shield")))
+    got = {(r.waf_name, r.source_file): r for r in runs.batch_status(doubled, inputs.requests, inputs.targets()).collect()}
+    unfinished = {k for k, r in got.items() if not r.finished}
+    alder = {k for k in got if k[0] == "Alder Edge - Default"}
+    cedar_two = {(r.waf_name, r.source_file) for r in full.where((F.col("source_pos") == 1)
+                                                                  & (F.col("waf_name") == "Cedar Shield")).collect()}
+    assert unfinished == alder | cedar_two
+    assert all(got[k].rows == got[k].n_requests + 1 for k in cedar_two)

@@ -197,6 +197,29 @@ def fresh_run(spark: SparkSession, inputs: RunInputs, store: str, opts: RunOptio
     return read_results(spark, store)
 
 
+def batch_status(existing: DataFrame, requests: DataFrame, targets: DataFrame) -> DataFrame:
+    """Every (configured target, corpus file) batch with what a results table holds for it.
+
+    ``(waf_name, source_file, n_requests, rows, distinct_keys, finished)``:
+    the file's distinct requests, the table's rows for the batch, how many
+    distinct request keys of the file they cover, and whether the batch is
+    finished (exactly one row per request), so a resume would keep it.
+    """
+    keys = V.distinct_requests(requests.select(*V.REQUEST_KEY))
+    sizes = file_sizes(requests)
+    rows = existing.groupBy(*BATCH).agg(F.count(F.lit(1)).alias("rows"))
+    covered = (existing.select("waf_name", "source_file", "source_pos").distinct()
+               .join(keys, V.REQUEST_KEY, "left_semi")
+               .groupBy(*BATCH).agg(F.count(F.lit(1)).alias("distinct_keys")))
+    batches = sizes.select("source_file", F.explode(V.target_array(targets)).alias("t"), "n_requests").select(
+        F.col("t.waf_name").alias("waf_name"), "source_file", "n_requests")
+    joined = batches.join(rows, BATCH, "left").join(covered, BATCH, "left")
+    n_rows = F.coalesce("rows", F.lit(0)).cast("bigint")
+    n_keys = F.coalesce("distinct_keys", F.lit(0)).cast("bigint")
+    return joined.select("waf_name", "source_file", "n_requests", n_rows.alias("rows"), n_keys.alias("distinct_keys"),
+                         ((n_rows == F.col("n_requests")) & (n_keys == F.col("n_requests"))).alias("finished"))
+
+
 def finished_batches(existing: DataFrame, requests: DataFrame) -> DataFrame:
     """``(waf_name, source_file)`` batches holding exactly one row per request of the file."""
     keys = V.distinct_requests(requests.select(*V.REQUEST_KEY))
