@@ -19,10 +19,17 @@ CASES = [
     (jobs.health_summary, targets.HEALTH_SUMMARY_SQL),
     (jobs.scored_targets, targets.SCORED_TARGETS_SQL),
     (jobs.manifest_parse, config_docs.MANIFEST_SQL),
+    (jobs.category_map_parse, config_docs.CATEGORY_MAP_SQL),
+    (jobs.published_scores_parse, config_docs.PUBLISHED_SCORES_SQL),
+    (jobs.product_profiles, comparison.PRODUCT_PROFILES_SQL),
+    (jobs.comparison_table, comparison.COMPARISON_TABLE_SQL),
+    (jobs.comparison_order, comparison.COMPARISON_ORDER_SQL),
+    (jobs.quality_zones, comparison.QUALITY_ZONES_SQL),
+    (jobs.score_labels, comparison.SCORE_LABELS_SQL),
 ]
 
 
-@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_reference_sql(spark, folder, job, sql):
     root = data_dir(folder)

@@ -80,25 +80,14 @@ def test_payload_requests_gets_before_posts(spark):
     assert len(rows) == 8
 
 
-def _category_map_view_sql(spark, root, sql):
-    """Run reference SQL with the category map (checked separately) as a view."""
-    cmap = jobs.category_map_parse(spark, root).toPandas()
-    import duckdb, glob, os
-    con = duckdb.connect()
-    for path in glob.glob(os.path.join(root, "*.parquet")):
-        con.execute(f"CREATE VIEW {os.path.basename(path)[:-8]} AS SELECT * FROM read_parquet('{path}')")
-    con.register("category_map", cmap)
-    return con.execute(sql).fetchall()
-
-
-@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_labels_match_reference_sql(spark, folder):
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
+@pytest.mark.parametrize("job,sql", [(jobs.test_labels, corpus_labels.TEST_LABELS_SQL),
+                                     (jobs.unmapped_tests, corpus_labels.UNMAPPED_TESTS_SQL),
+                                     (jobs.manifest_reconciliation, corpus_labels.MANIFEST_RECONCILIATION_SQL)],
+                         ids=["test_labels", "unmapped_tests", "manifest_reconciliation"])
+def test_labels_match_reference_sql(spark, folder, job, sql):
     root = data_dir(folder)
-    want = sorted(_category_map_view_sql(spark, root, corpus_labels.TEST_LABELS_SQL))
-    got = sorted(tuple(r) for r in jobs.test_labels(spark, root).collect())
-    assert got == want
-    want_u = sorted(_category_map_view_sql(spark, root, corpus_labels.UNMAPPED_TESTS_SQL))
-    assert sorted(tuple(r) for r in jobs.unmapped_tests(spark, root).collect()) == want_u
+    assert_same_rows(job(spark, root), root, sql)
 
 
 def test_manifest_reconciliation_covers_both_sides(spark):

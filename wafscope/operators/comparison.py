@@ -229,3 +229,58 @@ SELECT *, CAST(len(list_filter([0, 10, 20, 30, 40, 50, 60, 64, 68, 72, 76, 80, 8
                                lambda b: b <= truncated)) AS INTEGER) AS band
 FROM t
 """
+
+
+def _with_published(body: str) -> str:
+    from wafscope.operators.metrics import SCORECARD_SQL
+    from wafscope.sources.config_docs import PUBLISHED_SCORES_SQL
+    return f"""
+WITH sc AS ({SCORECARD_SQL}), pub AS ({PUBLISHED_SCORES_SQL}),
+ct AS (
+  SELECT waf_name, false AS is_pre_tested, fpr, fnr, tpr, tnr, ba, CAST(position - 1 AS INTEGER) AS row_index
+  FROM sc
+  UNION ALL
+  SELECT waf_name, true, CAST(NULL AS DOUBLE), CAST(NULL AS DOUBLE), tpr, tnr, ba,
+    CAST((SELECT count(*) FROM sc) + file_pos AS INTEGER)
+  FROM pub)
+{body}"""
+
+
+COMPARISON_TABLE_SQL = _with_published("SELECT * FROM ct")
+
+COMPARISON_ORDER_SQL = _with_published("""
+SELECT waf_name, is_pre_tested, ba,
+  CAST(row_number() OVER (ORDER BY ba, row_index DESC) AS INTEGER) AS position
+FROM ct""")
+
+QUALITY_ZONES_SQL = _with_published("""
+SELECT waf_name, is_pre_tested, CASE WHEN tnr IS NOT NULL THEN greatest(tnr, 40.0) END AS x,
+  CASE WHEN tpr IS NOT NULL THEN greatest(tpr, 10.0) END AS y,
+  CASE WHEN tpr IS NULL OR tnr IS NULL THEN NULL WHEN tpr >= 95 AND tnr >= 95 THEN 95
+       WHEN tpr >= 90 AND tnr >= 90 THEN 90 WHEN tpr >= 80 AND tnr >= 80 THEN 80 ELSE 0 END AS zone
+FROM ct""")
+
+SCORE_LABELS_SQL = _with_published("""
+, l AS (
+  SELECT waf_name, is_pre_tested, 'tpr' AS metric, floor(tpr * 10) / 10 AS value FROM ct
+  UNION ALL SELECT waf_name, is_pre_tested, 'tnr', floor(tnr * 10) / 10 FROM ct
+  UNION ALL SELECT waf_name, is_pre_tested, 'ba', floor(ba * 10) / 10 FROM ct)
+SELECT waf_name, is_pre_tested, metric, value,
+  CASE WHEN value IS NULL THEN NULL WHEN value = floor(value) THEN CAST(CAST(value AS BIGINT) AS VARCHAR)
+       ELSE printf('%.1f', value) END AS label
+FROM l""")
+
+
+def _product_profiles_sql() -> str:
+    from wafscope.sources.config_docs import PUBLISHED_SCORES_SQL
+    return f"""
+WITH pub AS ({PUBLISHED_SCORES_SQL})
+SELECT waf_name,
+  CASE WHEN strpos(waf_name, ' - ') > 0 THEN substr(waf_name, 1, strpos(waf_name, ' - ') - 1) ELSE waf_name END
+    AS product,
+  CASE WHEN strpos(waf_name, ' - ') > 0 THEN substr(waf_name, strpos(waf_name, ' - ') + 3) END AS profile
+FROM pub
+"""
+
+
+PRODUCT_PROFILES_SQL = _product_profiles_sql()

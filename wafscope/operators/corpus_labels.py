@@ -68,19 +68,46 @@ def manifest_reconciliation(manifest: DataFrame, requests: DataFrame, category_m
                     F.col("mapped").alias("map_category")))
 
 
-# Reference SQL (DuckDB); the category map is given as a view category_map(test_name, category).
-TEST_LABELS_SQL = """
-WITH f AS (
+# Reference SQL (DuckDB), with the category map read from its document.
+def _labels_sql() -> str:
+    from wafscope.sources.config_docs import CATEGORY_MAP_SQL
+    return f"""
+WITH category_map AS ({CATEGORY_MAP_SQL}),
+f AS (
   SELECT source_file, regexp_replace(regexp_extract(source_file, '([^/]*)$', 1), '\\.json$', '') AS test_name,
     regexp_extract(source_file, '([^/]*)/[^/]*$', 1) AS dataset_type,
     CAST(count(DISTINCT source_pos) AS BIGINT) AS n_requests
-  FROM corpus_requests GROUP BY source_file)
-SELECT f.source_file, f.test_name, f.dataset_type, f.n_requests,
-  coalesce(m.category, CASE WHEN f.dataset_type = 'Malicious' THEN f.test_name END) AS category
-FROM f LEFT JOIN (SELECT * FROM category_map WHERE category IS NOT NULL) m USING (test_name)
+  FROM corpus_requests GROUP BY source_file),
+labels AS (
+  SELECT f.source_file, f.test_name, f.dataset_type, f.n_requests,
+    coalesce(m.category, CASE WHEN f.dataset_type = 'Malicious' THEN f.test_name END) AS category
+  FROM f LEFT JOIN (SELECT * FROM category_map WHERE category IS NOT NULL) m USING (test_name))
 """
 
-UNMAPPED_TESTS_SQL = f"""
-SELECT source_file, test_name, n_requests FROM ({TEST_LABELS_SQL})
-WHERE dataset_type = 'Legitimate' AND category IS NULL
+
+TEST_LABELS_SQL = _labels_sql() + "SELECT * FROM labels"
+
+UNMAPPED_TESTS_SQL = _labels_sql() + """SELECT source_file, test_name, n_requests FROM labels
+WHERE dataset_type = 'Legitimate' AND category IS NULL"""
+
+
+def _reconciliation_sql() -> str:
+    from wafscope.sources.config_docs import CATEGORY_MAP_SQL, MANIFEST_SQL
+    return f"""
+WITH category_map AS ({CATEGORY_MAP_SQL}), manifest AS ({MANIFEST_SQL}),
+claims AS (
+  SELECT test_name, category AS manifest_category, request_count AS manifest_count FROM (
+    SELECT *, row_number() OVER (PARTITION BY test_name ORDER BY line_no DESC) AS rn FROM manifest) WHERE rn = 1),
+legit AS (
+  SELECT regexp_replace(regexp_extract(source_file, '([^/]*)$', 1), '\\.json$', '') AS test_name,
+    CAST(count(DISTINCT (source_file, source_pos)) AS BIGINT) AS corpus_count
+  FROM corpus_requests WHERE regexp_extract(source_file, '([^/]*)/[^/]*$', 1) = 'Legitimate' GROUP BY 1),
+names AS (SELECT test_name FROM claims UNION SELECT test_name FROM legit)
+SELECT n.test_name, c.manifest_category, c.manifest_count, coalesce(l.corpus_count, 0) AS corpus_count,
+  m.category AS map_category
+FROM names n LEFT JOIN claims c USING (test_name) LEFT JOIN legit l USING (test_name)
+  LEFT JOIN (SELECT * FROM category_map WHERE category IS NOT NULL) m USING (test_name)
 """
+
+
+MANIFEST_RECONCILIATION_SQL = _reconciliation_sql()

@@ -136,3 +136,37 @@ SELECT CAST(pos AS INTEGER) AS line_no,
   CAST(regexp_extract(line, '^([^,]*),(.*),([^,]*)$', 3) AS BIGINT) AS request_count
 FROM l WHERE pos > 0 AND line <> ''
 """
+
+
+# Reference SQL (DuckDB): json_each lists an object's entries in file order,
+# repeated keys included, with an increasing id.
+CATEGORY_MAP_SQL = """
+WITH e AS (
+  SELECT j.key, j.value, j.type, j.id FROM config_documents d, json_each(d.content) j
+  WHERE d.doc_name = 'category_map.json'),
+r AS (SELECT *, row_number() OVER (PARTITION BY key ORDER BY id DESC) AS rn FROM e)
+SELECT key AS test_name, CASE WHEN type = 'NULL' THEN NULL ELSE value ->> '$' END AS category
+FROM r WHERE rn = 1
+"""
+
+PUBLISHED_SCORES_SQL = """
+WITH e AS (
+  SELECT j.key, j.value, j.id FROM config_documents d, json_each(d.content) j
+  WHERE d.doc_name = 'published_scores.json'),
+s AS (
+  SELECT key, id,
+    CASE WHEN json_type(value, '$."Security Quality (TPR)"') IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+         THEN CAST(value ->> '$."Security Quality (TPR)"' AS DOUBLE) END AS tpr,
+    CASE WHEN json_type(value, '$."Detection Quality (TNR)"') IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+         THEN CAST(value ->> '$."Detection Quality (TNR)"' AS DOUBLE) END AS tnr,
+    CASE WHEN json_type(value, '$."Balanced Accuracy"') IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+         THEN CAST(value ->> '$."Balanced Accuracy"' AS DOUBLE) END AS ba
+  FROM e),
+ok AS (SELECT bool_and(tpr IS NOT NULL AND tnr IS NOT NULL AND ba IS NOT NULL) AS complete FROM s),
+n AS (
+  SELECT key, min(id) AS first_id, arg_max(tpr, id) AS tpr, arg_max(tnr, id) AS tnr, arg_max(ba, id) AS ba
+  FROM s GROUP BY key)
+SELECT key AS waf_name, tpr, tnr, ba,
+  CAST(row_number() OVER (ORDER BY first_id) - 1 AS INTEGER) AS file_pos, true AS is_pre_tested
+FROM n WHERE (SELECT complete FROM ok)
+"""
