@@ -26,6 +26,8 @@ CASES = [
     (jobs.comparison_order, comparison.COMPARISON_ORDER_SQL),
     (jobs.quality_zones, comparison.QUALITY_ZONES_SQL),
     (jobs.score_labels, comparison.SCORE_LABELS_SQL),
+    (jobs.comparison_roles, comparison.COMPARISON_ROLES_SQL),
+    (jobs.display_names, comparison.DISPLAY_NAMES_SQL),
 ]
 
 

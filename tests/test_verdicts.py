@@ -15,6 +15,7 @@ CASES = [
     (jobs.classify_responses, verdicts.CLASSIFY_RESPONSES_SQL),
     (jobs.request_verdicts, verdicts.REQUEST_VERDICTS_SQL),
     (jobs.encoded_payloads, payloads.ENCODED_PAYLOADS_SQL),
+    (jobs.request_plan, verdicts.REQUEST_PLAN_SQL),
 ]
 
 MARKER = "The requested URL was rejected. Please consult with your administrator."

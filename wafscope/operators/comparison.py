@@ -284,3 +284,17 @@ FROM pub
 
 
 PRODUCT_PROFILES_SQL = _product_profiles_sql()
+
+COMPARISON_ROLES_SQL = _with_published("""
+SELECT m.waf_name AS report_for, c.waf_name, c.is_pre_tested,
+  CASE WHEN c.is_pre_tested THEN 'baseline' WHEN c.waf_name = m.waf_name THEN 'current' ELSE 'measured' END AS role
+FROM sc m CROSS JOIN ct c""")
+
+DISPLAY_NAMES_SQL = _with_published("""
+SELECT m.waf_name AS report_for, c.waf_name, c.is_pre_tested,
+  CASE WHEN NOT c.is_pre_tested AND c.waf_name = m.waf_name
+       THEN '<b>' || CASE WHEN length(c.waf_name) > 38 THEN left(c.waf_name, 35) || '...' ELSE c.waf_name END
+            || ' - Your result</b>'
+       WHEN length(c.waf_name) > 56 THEN left(c.waf_name, 53) || '...'
+       ELSE c.waf_name END AS display_name
+FROM sc m CROSS JOIN ct c""")

@@ -161,3 +161,13 @@ SELECT t.waf_name, k.source_file, k.source_pos, coalesce(v.status_code, 0) AS st
 FROM t CROSS JOIN k LEFT JOIN v ON v.waf_name = t.waf_name AND v.source_file = k.source_file
   AND v.source_pos = k.source_pos
 """
+
+REQUEST_PLAN_SQL = """
+WITH t AS (SELECT target_pos, waf_name, destination_url FROM target_lists WHERE list_id = 1),
+r AS (SELECT * FROM corpus_requests QUALIFY row_number() OVER (PARTITION BY source_file, source_pos) = 1)
+SELECT t.waf_name, t.target_pos, r.source_file, r.source_pos, r.method, t.destination_url || r.url AS full_url,
+  CASE WHEN r.headers IS NOT NULL
+       THEN map_from_entries(list_filter(map_entries(r.headers), lambda e: lower(e.key) <> 'host')) END AS headers,
+  r.data
+FROM t CROSS JOIN r
+"""
