@@ -16,6 +16,7 @@ CASES = [
     (jobs.request_verdicts, verdicts.REQUEST_VERDICTS_SQL),
     (jobs.encoded_payloads, payloads.ENCODED_PAYLOADS_SQL),
     (jobs.request_plan, verdicts.REQUEST_PLAN_SQL),
+    (jobs.payload_corpus, payloads.PAYLOAD_CORPUS_SQL),
 ]
 
 MARKER = "The requested URL was rejected. Please consult with your administrator."

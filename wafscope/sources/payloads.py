@@ -51,3 +51,19 @@ SELECT family, line_no, payload,
   replace(replace(url_encode(payload), '%2F', '/'), '%25', '%') AS encoded
 FROM payload_lists
 """
+
+PAYLOAD_CORPUS_SQL = f"""
+WITH p AS (
+  SELECT family, replace(replace(url_encode(payload), '%2F', '/'), '%25', '%') AS enc,
+    row_number() OVER (PARTITION BY family ORDER BY line_no) - 1 AS r,
+    count(*) OVER (PARTITION BY family) AS lines
+  FROM payload_lists)
+SELECT 'Malicious/' || family || '.json' AS source_file, CAST(r AS BIGINT) AS source_pos, 'GET' AS method,
+  '/?p=' || enc AS url, MAP {{'User-Agent': '{DEFAULT_AGENT}', 'Connection': 'close'}} AS headers, '' AS data
+FROM p
+UNION ALL
+SELECT 'Malicious/' || family || '.json', CAST(lines + r AS BIGINT), 'POST', '/',
+  MAP {{'User-Agent': '{DEFAULT_AGENT}', 'Content-Type': '{FORM_CONTENT_TYPE}', 'Connection': 'close'}},
+  'p=' || enc
+FROM p
+"""
