@@ -160,3 +160,22 @@ def test_read_corpus_folder_matches_the_files_table(spark, scratch):
     want = {(r.path, r.content) for r in files
             if r.path.endswith(".json") and not any(p.startswith("_") for p in r.path.split("/"))}
     assert got == want
+
+
+def test_read_archives_yields_the_unpacked_rows(spark, scratch):
+    import os
+    import zipfile
+    files = spark.read.parquet(f"{data_dir('sf0.001')}/corpus_files.parquet").collect()
+    half = len(files) // 2
+    for i, part in enumerate((files[:half], files[half:])):
+        with zipfile.ZipFile(os.path.join(scratch, f"corpus-{i}.zip"), "w") as zf:
+            for r in part:
+                zf.writestr(r.path, r.content)
+    members = corpus.read_archives(spark, f"file://{scratch}/*.zip")
+    assert members.count() == len(files)
+    from_zip = corpus.requests_from_files(corpus.classify_files(members))
+    table = spark.read.parquet(f"{data_dir('sf0.001')}/corpus_files.parquet")
+    from_table = corpus.requests_from_files(corpus.classify_files(table))
+    norm = lambda df: sorted((r.source_file, r.source_pos, r.method, r.url, r.data,
+                              None if r.headers is None else tuple(sorted(r.headers.items()))) for r in df.collect())
+    assert norm(from_zip) == norm(from_table)
