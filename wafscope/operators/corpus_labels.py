@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from wafscope.functions.paths import dataset_type, test_name
-from wafscope.operators.common import LEGITIMATE, MALICIOUS
+from wafscope.operators.common import LEGITIMATE
 from wafscope.sources.config_docs import lookup_category
 
 
