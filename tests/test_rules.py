@@ -158,3 +158,17 @@ def test_salted_join_equals_plain_join(spark, how):
     want = Counter(tuple(r) for r in rows.join(groups, ["g"], how).collect())
     got = Counter(tuple(r) for r in join_per_group(rows, groups, ["g"], how, salts=7).collect())
     assert got == want
+
+
+def test_rounding_and_truncation_of_every_small_rate(spark):
+    import math
+    from decimal import ROUND_HALF_UP, Decimal
+    from wafscope.functions.scores import round_score, truncate_score
+    rates = [k / n * 100 for n in range(1, 301) for k in range(0, n + 1)]
+    df = spark.createDataFrame([(r,) for r in rates], "v double")
+    got = df.select(round_score(F.col("v")).alias("r"), truncate_score(F.col("v")).alias("t")).collect()
+    for v, row in zip(rates, got):
+        # Ten times the double, rounded to an integer with halves away from zero, divided by ten.
+        want = float(Decimal(v * 10).quantize(Decimal(1), rounding=ROUND_HALF_UP)) / 10
+        assert row.r == want, v
+        assert row.t == math.floor(v * 10) / 10, v
