@@ -17,6 +17,8 @@ CASES = [
     (jobs.encoded_payloads, payloads.ENCODED_PAYLOADS_SQL),
     (jobs.request_plan, verdicts.REQUEST_PLAN_SQL),
     (jobs.payload_corpus, payloads.PAYLOAD_CORPUS_SQL),
+    (jobs.fresh_run_scorecard, verdicts.FRESH_RUN_SCORECARD_SQL),
+    (jobs.live_scorecard, verdicts.LIVE_SCORECARD_SQL),
 ]
 
 MARKER = "The requested URL was rejected. Please consult with your administrator."

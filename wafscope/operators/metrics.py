@@ -194,8 +194,11 @@ def status_breakdown(results: DataFrame) -> DataFrame:
 
 
 # Reference SQL (DuckDB) over a view named stored_results, used by the tests.
-SCORECARD_SQL = """
-WITH d AS (SELECT DISTINCT * FROM stored_results WHERE response_status_code <> 0),
+def scorecard_sql(rows: str = "(SELECT DISTINCT * FROM stored_results)") -> str:
+    """The scorecard over a relation of distinct result rows (``waf_name``,
+    ``dataset_type``, ``response_status_code``, ``is_blocked``)."""
+    return f"""
+WITH d AS (SELECT * FROM {rows} AS src WHERE response_status_code <> 0),
 r AS (
   SELECT waf_name,
     count_if(dataset_type = 'Malicious' AND is_blocked)::DOUBLE
@@ -210,6 +213,9 @@ s AS (
 SELECT *, CAST(row_number() OVER (ORDER BY ba DESC, waf_name) AS INTEGER) AS position FROM s
 """
 
+
+SCORECARD_SQL = scorecard_sql()
+
 TRUE_POSITIVE_RATE_SQL = """
 SELECT waf_name, count_if(is_blocked)::DOUBLE / count(*) * 100 AS rate
 FROM (SELECT DISTINCT * FROM stored_results)

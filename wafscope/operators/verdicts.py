@@ -171,3 +171,22 @@ SELECT t.waf_name, t.target_pos, r.source_file, r.source_pos, r.method, t.destin
   r.data
 FROM t CROSS JOIN r
 """
+
+
+def _scorecard_over(pairs_sql: str) -> str:
+    from wafscope.operators.metrics import scorecard_sql
+    rows = f"""(
+  SELECT waf_name, regexp_extract(source_file, '([^/]*)/[^/]*$', 1) AS dataset_type,
+    status_code AS response_status_code, is_blocked
+  FROM ({pairs_sql}))"""
+    return scorecard_sql(rows)
+
+
+# Scorecard of a run over every configured target and distinct request.
+FRESH_RUN_SCORECARD_SQL = _scorecard_over(REQUEST_VERDICTS_SQL)
+
+# Scorecard of the pairs of configured targets and corpus requests that have attempts.
+LIVE_SCORECARD_SQL = _scorecard_over(f"""
+SELECT v.* FROM ({CLASSIFY_RESPONSES_SQL}) v
+WHERE v.waf_name IN (SELECT waf_name FROM target_lists WHERE list_id = 1)
+  AND (v.source_file, v.source_pos) IN (SELECT source_file, source_pos FROM corpus_requests)""")
