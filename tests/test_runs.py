@@ -221,3 +221,20 @@ def test_batch_status(spark, fresh):
                                                                   & (F.col("waf_name") == "Cedar Shield")).collect()}
     assert unfinished == alder | cedar_two
     assert all(got[k].rows == got[k].n_requests + 1 for k in cedar_two)
+
+
+def test_fast_run_law_on_odd_tables(spark, tmp_path):
+    root = data_dir("odd")
+    inputs = jobs.run_inputs(spark, root)
+    fast = runs.fresh_run(spark, inputs, str(tmp_path), runs.RunOptions(run_time=FIXED_TIME), fast=True)
+    sizes = {r.source_file: r["count"] for r in
+             inputs.requests.select("source_file", "source_pos").distinct().groupBy("source_file").count().collect()}
+    per = fast.groupBy("waf_name", "source_file").agg(F.count("*").alias("n"), F.countDistinct("test_id").alias("ids"),
+                                                      F.max("test_id").alias("top")).collect()
+    n_targets = inputs.targets().count()
+    assert len(per) == n_targets * len(sizes)
+    for r in per:
+        k = max(1, round(sizes[r.source_file] * 0.15))
+        assert (r.n, r.ids, r.top) == (k, k, k), r
+    same = fast.groupBy("source_file", "source_pos").agg(F.countDistinct("test_id").alias("t"), F.count("*").alias("c"))
+    assert same.where((F.col("t") != 1) | (F.col("c") != n_targets)).count() == 0
