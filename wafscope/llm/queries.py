@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from wafscope.llm import near_dedup, packing, resharding, token_counts, top_k
+from wafscope.llm import embedding_dedup, near_dedup, packing, resharding, token_counts, top_k
 from wafscope.sources.tables import table_path
 
 
@@ -29,6 +29,11 @@ def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return near_dedup.near_duplicates(_table(spark, sf_dir, "documents"), words=4)
 
 
+def near_duplicate_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of embeddings of one label with a cosine of 0.93 or more."""
+    return embedding_dedup.near_duplicate_vectors(_table(spark, sf_dir, "embeddings"))
+
+
 def exact_top_k(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The 5 best other vectors, by integer inner product, of every vector whose id is divisible by 50."""
     return top_k.top_k(_table(spark, sf_dir, "embeddings"), F.col("id") % 50 == 0)
