@@ -11,7 +11,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from wafscope.llm import embedding_dedup, near_dedup, packing, resharding, token_counts, top_k
+from wafscope.llm import (embedding_dedup, near_dedup, packing, repeated_text, resharding, token_counts, top_k,
+                          toxicity)
 from wafscope.sources.tables import table_path
 
 
@@ -39,6 +40,22 @@ def exact_top_k(spark: SparkSession, sf_dir: str) -> DataFrame:
     return top_k.top_k(_table(spark, sf_dir, "embeddings"), F.col("id") % 50 == 0)
 
 
+def toxic_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Toxicity of every document; a third of the ids, by checksum, is never learned from."""
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 3 == 1
+    docs = _table(spark, sf_dir, "documents").select("doc_id", "text")
+    model = toxicity.fit(docs.where(~held_out), _table(spark, sf_dir, "labels"))
+    return (toxicity.score(docs, model)
+            .select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")))
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of each document without the 50-byte strings that also start in one with a smaller id."""
+    docs = _table(spark, sf_dir, "documents").select("doc_id", "text")
+    return (repeated_text.remove_repeats(docs, 50)
+            .select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("text", 256).alias("kept_sha256")))
+
+
 def even_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Documents that arrive sharded by source, placed in 8 shards of nearly equal bytes.
 

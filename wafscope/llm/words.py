@@ -27,23 +27,47 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.cumprod(factors, dtype=np.uint64)
 
 
-def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """64-bit hashes of all words, and the position of each word's text.
+def _range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of byte ranges, with A-Z in lower case: polynomials in the bytes, taken from running sums."""
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTE_VALUES[data] * _powers(_BASE, len(data) - 1), dtype=np.uint64, out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * _powers(_INVERSE, len(data))[starts] + (ends - starts).astype(np.uint64))
 
-    Words are runs of bytes other than space and 0x09 to 0x0D, with A-Z in lower
-    case.  A word's hash is a polynomial in its bytes, taken from running sums.
-    """
-    data = np.frombuffer(b" ".join([*texts, b""]), np.uint8)
-    if not len(data):
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+
+def _word_ranges(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """All texts' bytes, the starts and ends of words in them, and the position of each word's text."""
+    data = np.frombuffer(b" ".join([*texts, b" "]), np.uint8)
     space = _IS_SPACE[data]
     edges = np.flatnonzero(np.diff(np.concatenate([[True], space, [True]])))
-    starts, ends = edges[::2], edges[1::2]
-    sums = np.concatenate([[np.uint64(0)], np.cumsum(_BYTE_VALUES[data] * _powers(_BASE, len(data) - 1),
-                                                     dtype=np.uint64)])
-    hashes = mix((sums[ends] - sums[starts]) * _powers(_INVERSE, len(data))[starts] + (ends - starts).astype(np.uint64))
     text_ends = np.cumsum([len(text) + 1 for text in texts])
-    return hashes, np.searchsorted(text_ends, starts, side="right")
+    return data, edges[::2], edges[1::2], np.searchsorted(text_ends, edges[::2], side="right")
+
+
+def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit hashes of all words, and the position of each word's text.
+
+    Words are runs of bytes other than space and 0x09 to 0x0D, with A-Z in lower case.
+    """
+    data, starts, ends, text = _word_ranges(texts)
+    return _range_hashes(data, starts, ends), text
+
+
+def word_parts(texts: list[bytes], size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Every word as a position in a list of distinct words, each word's text, and the distinct words' parts.
+
+    Parts are the hash of the whole word and of each run of ``size`` bytes in it.
+    They come as one array with the position of each distinct word's first part.
+    """
+    data, starts, ends, text = _word_ranges(texts)
+    hashes = _range_hashes(data, starts, ends)
+    distinct, first, words = np.unique(hashes, return_index=True, return_inverse=True)
+    runs = np.maximum(ends[first] - starts[first] - size + 1, 0)
+    begins = np.concatenate([[0], np.cumsum(runs + 1)]).astype(np.int64)
+    owner = np.repeat(np.arange(len(distinct)), runs + 1)
+    at = starts[first][owner] + np.arange(len(owner)) - begins[owner] - 1
+    whole = np.arange(len(owner)) == begins[owner]
+    parts = _range_hashes(data, np.where(whole, 0, at), np.where(whole, 0, at + size))
+    return words, text, np.where(whole, distinct[owner], parts), begins[:-1]
 
 
 def shingles(texts: list[bytes], words: int) -> tuple[np.ndarray, np.ndarray]:
