@@ -234,4 +234,4 @@ def score(docs: DataFrame, model: ToxicityModel, text_column: str = "text", scor
     from pyspark.sql.types import DoubleType, StructType
 
     docs = docs.drop(score_column)
-    return docs.mapInArrow(run, StructType(docs.schema.fields).add(score_column, DoubleType()))
+    return docs.mapInArrow(run, StructType([*docs.schema.fields]).add(score_column, DoubleType()))
