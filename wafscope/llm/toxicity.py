@@ -83,7 +83,7 @@ class ToxicityModel:
         start = (np.cumsum(counts) - counts)[owner] + turn * STEP
         places = start[:, None] + np.arange(WINDOW)
         inside = places < np.cumsum(counts)[owner][:, None]
-        padded = np.append(words, -1)
+        padded = np.append(words, -1).astype(np.int32)
         return (at, first), np.where(inside, padded[np.where(inside, places, -1)], -1), owner
 
     def _inputs(self, parts: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
@@ -158,10 +158,10 @@ def train(texts: list[bytes], labels: np.ndarray, rounds: int = 5, seed: int = 7
     words, text, parts, first = word_parts(texts, CHARACTERS)
     owner = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(parts))))
     # A part is known if enough texts hold it.
-    pairs = np.unique(np.stack([text, words]), axis=1) if len(words) else np.zeros((2, 0), int)
-    in_texts = np.bincount(pairs[1], minlength=len(first))
+    in_texts = np.bincount(np.unique(text * len(first) + words) % max(len(first), 1), minlength=len(first))
     values, at = np.unique(parts, return_inverse=True)
     model = ToxicityModel(values[np.bincount(at, in_texts[owner], len(values)) >= 3 + len(texts) // 500], seed)
+    del words, text, parts, first, owner, in_texts, values, at
     read, windows, owner = model.read(texts)
     held = draw.random(len(texts)) < 0.2
     moments = {n: [np.zeros_like(v), np.zeros_like(v)] for n, v in model.values.items()}
@@ -202,7 +202,7 @@ def _boundary(scores: np.ndarray, labels: np.ndarray) -> float:
     return float(scores[gaps.argmax():][:2].mean())
 
 
-def fit(docs: DataFrame, labels: DataFrame, sample: int = 2000, id_column: str = "doc_id", text_column: str = "text",
+def fit(docs: DataFrame, labels: DataFrame, sample: int = 1500, id_column: str = "doc_id", text_column: str = "text",
         label_column: str = "toxic") -> ToxicityModel:
     """Train on at most ``sample`` labelled documents of each class, chosen by a hash of the id.
 

@@ -24,14 +24,18 @@ _IS_SPACE = np.isin(np.arange(256), _SPACES)
 def _powers(base: int, n: int) -> np.ndarray:
     factors = np.full(n + 1, base, np.uint64)
     factors[0] = 1
-    return np.cumprod(factors, dtype=np.uint64)
+    return np.cumprod(factors, dtype=np.uint64, out=factors)
 
 
 def _range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Hashes of byte ranges, with A-Z in lower case: polynomials in the bytes, taken from running sums."""
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_VALUES[data] * _powers(_BASE, len(data) - 1), dtype=np.uint64, out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * _powers(_INVERSE, len(data))[starts] + (ends - starts).astype(np.uint64))
+    sums = _powers(_BASE, len(data))
+    sums[1:] = _BYTE_VALUES[data] * sums[:-1]
+    sums[0] = 0
+    np.cumsum(sums, dtype=np.uint64, out=sums)
+    found = sums[ends] - sums[starts]
+    del sums
+    return mix(found * _powers(_INVERSE, len(data))[starts] + (ends - starts).astype(np.uint64))
 
 
 def _word_ranges(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
