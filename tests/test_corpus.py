@@ -179,3 +179,15 @@ def test_read_archives_yields_the_unpacked_rows(spark, scratch):
     norm = lambda df: sorted((r.source_file, r.source_pos, r.method, r.url, r.data,
                               None if r.headers is None else tuple(sorted(r.headers.items()))) for r in df.collect())
     assert norm(from_zip) == norm(from_table)
+
+
+def test_archives_may_hold_members_that_are_not_text(spark, scratch):
+    # Made-up members: an image's first bytes, a file in another encoding, and a good one.
+    import zipfile
+    with zipfile.ZipFile(os.path.join(scratch, "mixed.zip"), "w") as zf:
+        zf.writestr("logo.png", b"\x89PNG\xff\xfe")
+        zf.writestr("Malicious/old.json", '[{"method": "é"}]'.encode("latin-1"))
+        zf.writestr("Malicious/good.json", '[{"method": "GET", "url": "/", "headers": null, "data": null}]')
+    files = corpus.classify_files(corpus.read_archives(spark, f"file://{scratch}/*.zip"))
+    assert {r.path: r.reason is None for r in files.collect()} == {"Malicious/old.json": False,
+                                                                   "Malicious/good.json": True}

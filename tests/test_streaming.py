@@ -61,12 +61,11 @@ def test_compact_keeps_the_current_rows(spark, scratch):
     query = live.start(spark, stream, inputs, store, ckpt, opts)
     query.awaitTermination()
     before = sorted(tuple(r) for r in live.current_results(spark, store).collect())
-    last = query.lastProgress["batchId"]
-    live.compact(spark, store, last)
+    live.compact(spark, store)
     after = sorted(tuple(r) for r in live.current_results(spark, store).collect())
     assert before == after
     log = spark.read.parquet(live.log_path(store))
-    assert [r.batch_id for r in log.select("batch_id").distinct().collect()] == [last]
+    assert [r.batch_id for r in log.select("batch_id").distinct().collect()] == [live.COMPACTED]
 
 
 def test_replayed_batch_writes_the_same_snapshot(spark, scratch):

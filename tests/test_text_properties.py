@@ -47,3 +47,16 @@ def test_header_maps_match_python_json(spark):
     got = with_headers_json(df, drop_host=False).collect()
     for r in got:
         assert r.headers == json.dumps(dict(zip(r.k, r.v)))
+
+
+def test_plain_header_maps_with_edge_colons_and_commas_match_python_json(spark):
+    rng = random.Random(5)
+    parts = [":authority", "text/html,", ":8080", "accept", "a,b", "x:", ",", ":", "", "gzip"]
+    rows = []
+    for _ in range(300):
+        keys = rng.sample(parts, rng.randint(0, 5))
+        rows.append((keys, [rng.choice(parts) for _ in keys]))
+    df = spark.createDataFrame(rows, "k array<string>, v array<string>").select(
+        "k", "v", F.map_from_arrays("k", "v").alias("headers"))
+    for r in with_headers_json(df, drop_host=False).collect():
+        assert r.headers == json.dumps(dict(zip(r.k, r.v)))

@@ -63,9 +63,16 @@ def json_string(text: Column) -> Column:
     return F.when(text.isNull(), F.lit("null")).otherwise(F.concat(F.lit('"'), body, F.lit('"')))
 
 
+def _pairs(text: Column, pair: str) -> Column:
+    """How often two characters follow each other in ``text``."""
+    return (F.length(text) - F.length(F.replace(text, F.lit(pair), F.lit("")))) / 2
+
+
 def _render_headers(headers: Column, compact: Column) -> Column:
     plain = ((F.length(compact) == F.octet_length(compact))
-             & ~F.contains(compact, F.lit("\\")) & ~F.contains(compact, F.lit("\x7f")))
+             & ~F.contains(compact, F.lit("\\")) & ~F.contains(compact, F.lit("\x7f"))
+             & (_pairs(compact, '":') == F.size(headers))
+             & (_pairs(compact, ',"') == F.greatest(F.size(headers) - 1, F.lit(0))))
     fast = F.replace(F.replace(compact, F.lit('":'), F.lit('": ')), F.lit(',"'), F.lit(', "'))
     entries = F.transform(F.map_entries(headers),
                           lambda e: F.concat(json_string(e["key"]), F.lit(": "), json_string(e["value"])))
@@ -82,9 +89,11 @@ def headers_json(headers: Column) -> Column:
     escapes quotes, backslashes and control characters with a backslash and
     leaves DEL and non-ASCII characters as they are.  So when its output is
     pure ASCII (as many characters as bytes) without a backslash or DEL,
-    every key and value was plain text, a quote is always a delimiter and
-    adding the two spaces is exact.  Other maps are written entry by entry
-    with :func:`json_string`.
+    every key and value was plain text and a quote is always a delimiter.  A
+    name or value may still begin with a colon or end with a comma beside its
+    quote; the spaces are added only when the text has no more such pairs than
+    the map has delimiters.  Other maps are written entry by entry with
+    :func:`json_string`.
 
     Over a whole table prefer :func:`with_headers_json`, which evaluates the
     map and its compact JSON once per row.

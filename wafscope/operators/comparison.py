@@ -114,6 +114,22 @@ def score_labels(comparison: DataFrame) -> DataFrame:
                        value.alias("value"), S.score_label(value).alias("label"))
 
 
+def coverage_chart_rows(attack: DataFrame, legitimate: DataFrame) -> DataFrame:
+    """Truncated coverage, its label and its colour band for every bar of the coverage charts.
+
+    A whole number is labelled without decimals.
+    """
+    columns = ["waf_name", "category", "position", "rate"]
+    rows = (attack.select(F.lit("attack").alias("kind"), *columns)
+            .unionByName(legitimate.select(F.lit("legitimate").alias("kind"), *columns)))
+    truncated = F.col("truncated")
+    whole = truncated == F.floor(truncated)
+    return (rows.withColumn("truncated", S.truncate_score(F.col("rate")))
+            .select("kind", "waf_name", "category", "position", "truncated",
+                    F.when(whole, F.format_string("%.0f", truncated)).otherwise(F.format_string("%.1f", truncated))
+                    .alias("label"), S.coverage_band(truncated).alias("band")))
+
+
 def coverage_bands(attack: DataFrame, legitimate: DataFrame) -> DataFrame:
     """Colour band (1..18) of every category coverage value."""
     rows = (attack.select(F.lit("attack").alias("kind"), "waf_name", "category", "rate")

@@ -51,8 +51,6 @@ DISPLAY_NAMES = {
     "legitimate_count": "Legitimate Count",
     "malicious_count": "Malicious Count",
 }
-ATTACK_COVERAGE_NAMES = {"category": "Attack Category", "rate": "Blocked Malicious Coverage"}
-LEGITIMATE_COVERAGE_NAMES = {"category": "Legitimate Category", "rate": "Allowed Legitimate Coverage"}
 
 
 def report_columns(df: DataFrame, names: dict[str, str] | None = None) -> DataFrame:
@@ -62,15 +60,15 @@ def report_columns(df: DataFrame, names: dict[str, str] | None = None) -> DataFr
 
 
 def _class_rates(counts: DataFrame) -> DataFrame:
-    """Unrounded TPR and TNR per target over answered rows (NULL without rows)."""
+    """Unrounded TPR and TNR per target over answered rows (NULL without rows, 0 without hits)."""
     mal = F.col("dataset_type") == MALICIOUS
     leg = F.col("dataset_type") == LEGITIMATE
     ans = F.col("answered")
     blocked = F.col("is_blocked")
     rows = F.col("rows")
     return counts.groupBy("waf_name").agg(
-        rate(F.sum(F.when(mal & ans & blocked, rows)), F.sum(F.when(mal & ans, rows))).alias("tpr_raw"),
-        rate(F.sum(F.when(leg & ans & ~blocked, rows)), F.sum(F.when(leg & ans, rows))).alias("tnr_raw"))
+        rate(F.sum(F.when(mal & ans & blocked, rows).otherwise(0)), F.sum(F.when(mal & ans, rows))).alias("tpr_raw"),
+        rate(F.sum(F.when(leg & ans & ~blocked, rows).otherwise(0)), F.sum(F.when(leg & ans, rows))).alias("tnr_raw"))
 
 
 def scorecard_from_counts(counts: DataFrame) -> DataFrame:

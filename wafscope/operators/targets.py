@@ -74,7 +74,7 @@ def require_valid_list(target_lists: DataFrame, list_id: int = CONFIGURED_LIST)
     problems = (validate_targets(one).select("target_pos", "rule")
                 .unionByName(one.agg(F.count(F.lit(1)).alias("n")).where(F.col("n") == 0)
                              .select(F.lit(None).cast("int").alias("target_pos"), F.lit("empty").alias("rule"))))
-    found = problems.limit(20).collect()
+    found = problems.collect()
     if found:
         raise TargetCheckError(f"target list {list_id} is invalid: "
                                + ", ".join(f"{r.target_pos}:{r.rule}" for r in found))

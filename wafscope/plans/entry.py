@@ -15,7 +15,9 @@ def _load(read: Callable[[], DataFrame]) -> DataFrame | None:
     """The table ``read`` returns, or None when it does not exist."""
     try:
         return read()
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "TABLE_OR_VIEW_NOT_FOUND"):
+            raise
         return None
 
 

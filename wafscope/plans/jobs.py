@@ -8,6 +8,7 @@ the session's shared working folder (see :func:`wafscope.session.work_dir`).
 from __future__ import annotations
 
 import hashlib
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -166,6 +167,14 @@ def coverage_bands(spark: SparkSession, root: str) -> DataFrame:
                                      metrics.coverage_from_counts(counts, LEGITIMATE))
 
 
+def coverage_chart_rows(spark: SparkSession, root: str, waf_name: str | None = None) -> DataFrame:
+    """The bars of every firewall's two coverage charts, in chart order; of one firewall if named."""
+    counts = metrics.outcome_counts(_stored(spark, root))
+    rows = comparison.coverage_chart_rows(metrics.coverage_from_counts(counts, MALICIOUS),
+                                          metrics.coverage_from_counts(counts, LEGITIMATE))
+    return rows if waf_name is None else rows.where(F.col("waf_name") == waf_name)
+
+
 def quality_zones(spark: SparkSession, root: str) -> DataFrame:
     return comparison.quality_zones(comparison_table(spark, root))
 
@@ -350,15 +359,18 @@ def benchmark_entry(spark: SparkSession, root: str, fresh: bool = False, fast: b
 # --- streaming -------------------------------------------------------------------------
 
 def _attempt_stream(spark: SparkSession, root: str) -> DataFrame:
-    """The attempt log of ``root`` read as a file stream."""
+    """The attempt log of ``root``, a file or a folder of part files, read as a file stream."""
+    # A stream takes a single file only where the path is a pattern.
     return (spark.readStream.schema(TABLE_SCHEMAS["response_attempts"])
-            .option("pathGlobFilter", "response_attempts.parquet").parquet(root))
+            .parquet(f"{root.rstrip('/')}/response_attempts.parque[t]"))
 
 
 def _run_live(spark: SparkSession, root: str, name: str) -> str:
-    store = work_folder(spark, root, name, "store")
+    # A new folder for each call, so that a replaced log is read from its start.
+    run = uuid4().hex
+    store = work_folder(spark, root, name, run, "store")
     query = live.start(spark, _attempt_stream(spark, root), run_inputs(spark, root), store,
-                       work_folder(spark, root, name, "checkpoint"))
+                       work_folder(spark, root, name, run, "checkpoint"))
     query.awaitTermination()
     return store
 

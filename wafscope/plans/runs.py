@@ -103,7 +103,7 @@ def check_targets(inputs: RunInputs, opts: RunOptions) -> None:
     summary = T.health_summary(inputs.targets(), inputs.probes, opts.statuses, opts.marker)
     unhealthy = summary.where(~(F.col("health_ok") & F.col("functional_ok"))).select(
         F.lit(1).alias("kind"), F.col("waf_name").alias("who"), F.lit("probe").alias("rule"))
-    problems = broken.unionByName(unhealthy).limit(50).collect()
+    problems = broken.unionByName(unhealthy).collect()
     invalid = [p for p in problems if p.kind == 0]
     if invalid:
         raise T.TargetCheckError(f"target list {inputs.list_id} is invalid: "
@@ -151,7 +151,7 @@ def result_rows(inputs: RunInputs, opts: RunOptions, sample: DataFrame | None =
 
 
 def write_results(rows: DataFrame, store: str, replace_batches_only: bool = False,
-                  balance_files: bool = False) -> None:
+                  balance_files: bool = True) -> None:
     """Write result rows; either replace the whole table or only the partitions present in ``rows``.
 
     By default rows are written where they were computed, without another
@@ -182,7 +182,7 @@ def save_targets(target_lists: DataFrame, list_id: int, store: str) -> None:
 
 
 def fresh_run(spark: SparkSession, inputs: RunInputs, store: str, opts: RunOptions | None = None,
-              fast: bool = False, balance_files: bool = False) -> DataFrame:
+              fast: bool = False, balance_files: bool = True) -> DataFrame:
     """Run the benchmark over recorded traffic and replace the stored results.
 
     ``fast`` keeps a reproducible share of every corpus file (sampled before

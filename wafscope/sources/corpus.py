@@ -173,6 +173,14 @@ def read_written_files(spark: SparkSession, out: str) -> DataFrame:
 
 # --- zipped corpora ----------------------------------------------------------------
 
+def _decoded(raw: bytes) -> str | None:
+    """The text of a member, or None (no valid JSON) when it is not UTF-8."""
+    try:
+        return raw.decode("utf-8")
+    except UnicodeDecodeError:
+        return None
+
+
 def _unzip(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for archive, blob in zip(batch["path"], batch["content"]):
@@ -181,7 +189,7 @@ def _unzip(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 for info in zf.infolist():
                     if info.is_dir():
                         continue
-                    rows.append((archive, info.filename, zf.read(info).decode("utf-8")))
+                    rows.append((archive, info.filename, _decoded(zf.read(info))))
                     if len(rows) >= 256:
                         yield pd.DataFrame(rows, columns=["archive", "path", "content"])
                         rows = []
@@ -192,6 +200,8 @@ def _unzip(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def read_archives(spark: SparkSession, pattern: str, min_partitions: int | None = None) -> DataFrame:
     """``(archive, path, content)`` of every member of the zip files matching ``pattern``.
 
+    ``content`` is NULL for a member that is not UTF-8 text.
+
     Archives are read as binary files and unpacked inside tasks, one archive
     per task; the members are then spread over the cluster before parsing.
     """

@@ -148,11 +148,15 @@ def current_results(spark: SparkSession, store: str) -> DataFrame:
     return newest.select("r.*")
 
 
-def compact(spark: SparkSession, store: str, into_batch: int) -> None:
-    """Replace the log by one slice holding the current rows (numbered ``into_batch``,
-    which must be the newest batch id); run between triggers."""
+#: The slice of compacted rows: older than any batch, so that a batch that is
+#: run again after a lost commit never overwrites it.
+COMPACTED = -1
+
+
+def compact(spark: SparkSession, store: str) -> None:
+    """Replace the log by one slice holding the current rows; run between triggers."""
     current = materialize(current_results(spark, store))
-    (current.withColumn("batch_id", F.lit(into_batch).cast("long"))
+    (current.withColumn("batch_id", F.lit(COMPACTED).cast("long"))
      .write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy("batch_id").parquet(log_path(store)))
 
