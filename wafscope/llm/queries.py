@@ -11,8 +11,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from wafscope.llm import (embedding_dedup, near_dedup, packing, repeated_text, resharding, token_counts, top_k,
-                          toxicity)
+from wafscope.llm import (embedding_dedup, language_model, near_dedup, packing, repeated_text, resharding, token_counts,
+                          top_k, toxicity)
 from wafscope.sources.tables import table_path
 
 
@@ -35,6 +35,14 @@ def near_duplicate_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     return embedding_dedup.near_duplicate_vectors(_table(spark, sf_dir, "embeddings"))
 
 
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """log10 probability of every document; a tenth of the ids, by checksum, is never learned from."""
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 10 == 0
+    scored = language_model.score(_table(spark, sf_dir, "documents"), ~held_out)
+    return scored.withColumn("held_out", ~F.col("learned")).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
 def exact_top_k(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The 5 best other vectors, by integer inner product, of every vector whose id is divisible by 50."""
     return top_k.top_k(_table(spark, sf_dir, "embeddings"), F.col("id") % 50 == 0)
