@@ -11,8 +11,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from wafscope.llm import (embedding_dedup, language_model, near_dedup, packing, repeated_text, resharding, token_counts,
-                          top_k, toxicity)
+from wafscope.llm import (embedding_dedup, language_model, near_dedup, packing,
+                          piece_lattice, repeated_text, resharding, token_counts, top_k, toxicity)
 from wafscope.sources.tables import table_path
 
 
@@ -43,6 +43,14 @@ def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
         "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
+def best_segmentations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The three best ways to write every document in pieces, and a checksum of the text that the best one gives back."""
+    model = tokenizer_file("piece_bpe_32k.model")
+    found = piece_lattice.decode(piece_lattice.encode(_table(spark, sf_dir, "documents"), model, best=3), model)
+    return found.select("doc_id", F.size("ids").cast("long").alias("n_pieces"), "score", "next",
+                        F.crc32(F.col("text").cast("binary")).alias("text_crc32"))
+
+
 def exact_top_k(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The 5 best other vectors, by integer inner product, of every vector whose id is divisible by 50."""
     return top_k.top_k(_table(spark, sf_dir, "embeddings"), F.col("id") % 50 == 0)
