@@ -41,28 +41,57 @@ class PieceLattice:
         self.byte_of = {i: bytes([value]) for value, i in self.bytes.items()}
         self.longest = max(map(len, self.pieces))
         self.lowest = min(score for score, _ in self.pieces.values() if score > -1e8) - 10
-        self.words: dict[str, list[tuple[float, tuple[int, ...]]]] = {}
+        self.words: dict[str, tuple[float, tuple[int, ...], float]] = {}
 
-    def ways(self, word: str) -> list[tuple[float, tuple[int, ...]]]:
-        """The best ways to write one word, best first.
-
-        A forward pass finds the best score of every prefix.  These are the exact
-        remaining costs for a search from the word's end to its start, so it
-        completes the ways in the order of their scores.
-        """
+    def _arcs(self, word: str) -> tuple[list[float], list[list[tuple[int, float, tuple[int, ...]]]]]:
+        """The best score of every prefix, and the pieces that end at each."""
         pieces, longest = self.pieces, self.longest
         ahead, arcs = [0.0], []
         for end in range(1, len(word) + 1):
-            into = []
-            for start in range(max(0, end - longest), end):
+            into, top = [], -np.inf
+            for start in range(end - longest if end > longest else 0, end):
                 found = pieces.get(word[start:end])
                 if found:
-                    into.append((start, *found))
+                    score, ids = found
+                    into.append((start, score, ids))
+                    if ahead[start] + score > top:
+                        top = ahead[start] + score
             if word[end - 1] not in pieces:
                 raw = word[end - 1].encode()
-                into.append((end - 1, self.lowest * len(raw), tuple(self.bytes[b] for b in raw)))
+                into.append((end - 1, self.lowest * len(raw), tuple([self.bytes[b] for b in raw])))
+                top = max(top, ahead[-1] + into[-1][1])
             arcs.append(into)
-            ahead.append(max([ahead[start] + score for start, score, _ in into]))
+            ahead.append(top)
+        return ahead, arcs
+
+    def first(self, word: str) -> tuple[float, tuple[int, ...], float]:
+        """The best score and ids, and what the second-best way loses.
+
+        The second-best way leaves the best one at one arc and has the best start
+        before it, so its score shows on the way back.
+        """
+        ahead, arcs = self._arcs(word)
+        at, behind, second, path = len(word), 0.0, -np.inf, []
+        while at:
+            top, chosen = -np.inf, None
+            for arc in arcs[at - 1]:
+                total = ahead[arc[0]] + arc[1] + behind
+                if total > top:
+                    second, top, chosen = max(second, top), total, arc
+                elif total > second:
+                    second = total
+            at, behind = chosen[0], behind + chosen[1]
+            path.append(chosen[2])
+        return ahead[-1], tuple([i for ids in reversed(path) for i in ids]), ahead[-1] - second
+
+    def ways(self, word: str) -> list[tuple[float, tuple[int, ...]]]:
+        """The best ways to write one word, best first.
+
+        A forward pass finds the best score of every prefix.  These are the exact
+        remaining costs for a search from the word's end to its start, so it
+        completes the ways in the order of their scores.
+        """
+        ahead, arcs = self._arcs(word)
         found, turn = [], 0
         queue = [(-ahead[-1], 0, len(word), 0.0, None)]
         while queue and len(found) < self.best:
@@ -97,16 +126,16 @@ class PieceLattice:
         words = WORD.findall(SPACE + text.replace(" ", SPACE))
         for word in words:
             if word not in self.words:
-                self.words[word] = self.ways(word)
-        ways = [self.words[word] for word in words]
-        ids = [i for way in ways for i in way[0][1]]
-        score = sum(way[0][0] for way in ways)
+                self.words[word] = self.first(word)
+        firsts = [self.words[word] for word in words]
+        ids = [i for _, own, _ in firsts for i in own]
+        score = sum([own for own, _, _ in firsts])
         # Only the words with the least loss can differ in one of the next ways.
-        losses = ((way[0][0] - way[1][0], at) for at, way in enumerate(ways) if len(way) > 1)
+        losses = [(lost, at) for at, (_, _, lost) in enumerate(firsts) if lost < np.inf]
         sums: list[tuple[float, list]] = [(0.0, [])]
         for _, at in heapq.nsmallest(self.best - 1, losses):
-            first = ways[at][0][0]
-            more = [(lost + first - other, [*edits, (at, new)]) for lost, edits in sums for other, new in ways[at][1:]]
+            first, *others = self.ways(words[at])
+            more = [(lost + first[0] - other, [*edits, (at, new)]) for lost, edits in sums for other, new in others]
             sums = heapq.nsmallest(self.best, sums + more, key=lambda way: way[0])
         return ids, score, [(score - lost, edits) for lost, edits in sums[1:]]
 
