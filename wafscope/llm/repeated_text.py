@@ -28,7 +28,7 @@ from wafscope.operators.common import materialize
 #: Bytes of the short strings whose fingerprints are the first digit.
 SHORT = 20
 #: Bytes of text in a block, and for each bucket.
-BLOCK_BYTES, BUCKET_BYTES = 4 << 20, 12 << 20
+BLOCK_BYTES, BUCKET_BYTES = 3 << 20, 4 << 20
 _VALUES = mix(np.arange(1, 257, dtype=np.uint64))
 _NO_ID = np.iinfo(np.int64).max
 
@@ -45,8 +45,10 @@ class _Hashes:
     """Hashes of any byte ranges of a text, from running sums."""
 
     def __init__(self, data: np.ndarray):
-        self.sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(_VALUES[data] * _powers(_BASE, len(data))[:len(data)], dtype=np.uint64, out=self.sums[1:])
+        self.sums = _powers(_BASE, len(data))
+        self.sums[1:] = _VALUES[data] * self.sums[:-1]
+        self.sums[0] = 0
+        np.cumsum(self.sums, dtype=np.uint64, out=self.sums)
         self.scale = _powers(_INVERSE, len(data))
 
     def every(self, size: int) -> np.ndarray:
