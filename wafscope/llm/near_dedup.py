@@ -17,13 +17,13 @@ from wafscope.operators.common import materialize
 
 #: Coordinates of a sketch, in bands of ROWS.  Two sets of similarity 0.8 share
 #: no band with a probability of 3e-6, and less the more similar they are.
-ROWS, BANDS = 5, 32
+ROWS, BANDS = 4, 24
 SIZE = ROWS * BANDS
 #: Four bits of each coordinate are kept to compare sketches.  Sets of similarity
-#: 0.8 differ in 30 of 160 coordinates on average, with a deviation of 5.
-PLANES, MOST_DIFFERENT = 4, 62
+#: 0.8 differ in 18 of 96 coordinates on average, with a deviation of 4.
+PLANES, MOST_DIFFERENT = 4, 43
 #: Pairs left per bucket entry at which the rest is compared in full.
-PAIRS_LEFT = 8
+PAIRS_LEFT = 100
 
 
 def sketches(values: np.ndarray, owner: np.ndarray, count: int) -> np.ndarray:
@@ -199,6 +199,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_colum
                         .where("low < high").select("bucket", "n", "leader.id", "leader.component")
                         .toDF("bucket", "n", "leader", "leader_component"))
         open_buckets = materialize(open_buckets)
+        # Buckets that hold one component are done.
+        entries = entries.join(open_buckets, "bucket", "left_semi")
         away = placed.join(open_buckets, "bucket").where("component <> leader_component")
         left = away.agg(F.sum("n")).first()[0]
         if not left:
