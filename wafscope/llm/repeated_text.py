@@ -90,7 +90,8 @@ class _Block:
             self.cuts = np.zeros(buckets + 1, np.int64)
             return
         self.hashes = _Hashes(self.data)
-        least = _least_ahead(self.hashes.every(SHORT), length - SHORT + 1)[places]
+        # Least values lie close to 0; spread again, they fill all buckets alike.
+        least = mix(_least_ahead(self.hashes.every(SHORT), length - SHORT + 1)[places])
         new = np.flatnonzero(np.concatenate([[True], (least[1:] != least[:-1]) | (np.diff(places) != 1)]))
         self.run, self.count = places[new], np.diff(np.append(new, len(places)))  # first suffix and number of each run
         self.doc = np.searchsorted(self.starts, self.run, side="right") - 1
