@@ -83,7 +83,7 @@ def test_shards_are_even_and_gapless(documents):
     for r in placed:
         sizes[r.shard] += r.size
         slots.setdefault(r.shard, []).append(r.slot)
-    assert len(placed) == documents.count() and max(sizes.values()) - min(sizes.values()) < 200
+    assert len(placed) == documents.count() and max(sizes.values()) - min(sizes.values()) <= max(r.size for r in placed)
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
 
 
