@@ -23,6 +23,14 @@ def _star(pairs: DataFrame, larger: bool) -> DataFrame:
     return out.where("high <> low").distinct()
 
 
+def _only_stars(pairs: DataFrame) -> bool:
+    """No id has two smaller neighbours, or both a smaller and a larger one."""
+    ends = pairs.select(F.col("high").alias("node"), F.lit(1).alias("up")).unionByName(
+        pairs.select(F.col("low").alias("node"), F.lit(0).alias("up")))
+    around = ends.groupBy("node").agg(F.sum("up").alias("up"), F.min("up").alias("least"))
+    return around.where("up > 1 OR up = 1 AND least = 0").isEmpty()
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``id`` and ``component`` (smallest id reachable) of every id in ``links``, whose two columns are ids.
 
@@ -33,12 +41,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     a, b = (F.col(c) for c in links.columns)
     pairs = materialize(links.where(a != b).select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low"))
                         .distinct())
-    seen = None
-    while True:
-        state = pairs.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first()
-        if state == seen or not state[0]:
-            break
-        seen = state
+    while not _only_stars(pairs):
         pairs = materialize(_star(_star(pairs, larger=True), larger=False))
     stars = pairs.select(F.col("high").alias("id"), F.col("low").alias("component"))
     return stars.unionByName(stars.select(F.col("component").alias("id"), "component").distinct())

@@ -8,12 +8,13 @@ from operator import add
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import Column, DataFrame, functions as F
 
 from wafscope.llm.batches import text_slices
 from wafscope.llm.components import connected_components
 from wafscope.llm.words import mix, shingles
-from wafscope.operators.common import materialize
+from wafscope.operators.common import join_per_group, materialize
 
 #: Coordinates of a sketch, in bands of ROWS.  Two sets of similarity 0.8 share
 #: no band with a probability of 3e-6, and less the more similar they are.
@@ -21,9 +22,12 @@ ROWS, BANDS = 4, 24
 SIZE = ROWS * BANDS
 #: Four bits of each coordinate are kept to compare sketches.  Sets of similarity
 #: 0.8 differ in 18 of 96 coordinates on average, with a deviation of 4.
-PLANES, MOST_DIFFERENT = 4, 43
-#: Pairs left per bucket entry at which the rest is compared in full.
-PAIRS_LEFT = 100
+PLANES, MOST_DIFFERENT = 4, 38
+#: Shingles of the documents on each side of a tile, and documents on its first side.
+TILE_SHINGLES, TILE_DOCUMENTS = 1 << 20, 256
+#: Comparisons left per bucket entry at which the rest is compared in tiles: each
+#: entry then goes to four tiles on average.
+PAIRS_LEFT = 4 * TILE_DOCUMENTS
 
 
 def sketches(values: np.ndarray, owner: np.ndarray, count: int) -> np.ndarray:
@@ -105,20 +109,56 @@ def _closest(pairs: DataFrame, sketched: DataFrame, percent: int) -> DataFrame:
     return near.groupBy("a").agg(F.min("nearest").alias("nearest")).select("a", "nearest.b")
 
 
-def _remaining(placed: DataFrame, away: DataFrame, sketched: DataFrame, percent: int) -> DataFrame:
-    """Every pair of different components in a bucket that may link.
+def _tiles(placed: DataFrame, open_buckets: DataFrame) -> DataFrame:
+    """Tiles that bring together every two documents of different components in a bucket.
 
-    One of the two is always away from its leader's component, so these few are
-    compared with their whole bucket.
+    One of the two is always outside the bucket's largest component.  These
+    documents form the first side of tiles, by the largest of their buckets, and
+    meet all members of all their buckets on the second side.
     """
-    left = (away.select("bucket", F.col("id").alias("a"), F.col("component").alias("component_a"), "leader_component")
-            .join(_sketch_of(sketched, "a"), "a"))
-    right = (placed.join(away.select("bucket").distinct(), "bucket", "left_semi")
-             .select("bucket", F.col("id").alias("b"), F.col("component").alias("component_b"))
-             .join(_sketch_of(sketched, "b"), "b"))
-    once = (F.col("a") < F.col("b")) | (F.col("component_b") == F.col("leader_component"))
-    apart = F.col("component_a") != F.col("component_b")
-    return left.join(right, "bucket").where(apart & once & _may_link(percent)).select("a", "b").distinct()
+    away = placed.join(open_buckets, "bucket").where("component <> largest")
+    first = away.groupBy("id").agg(F.max(F.struct("n", "bucket")).alias("home"), F.max("n_shingles").alias("n_shingles"))
+    first = materialize(first.select("id", F.col("home.bucket").alias("home"), "n_shingles"))
+    parts = F.ceil(F.greatest(F.count("*") / TILE_DOCUMENTS, F.sum("n_shingles") / TILE_SHINGLES))
+    crowded = materialize(first.groupBy("home").agg(parts.alias("parts")).where("parts > 1"))
+    part = F.pmod(F.xxhash64("id"), F.coalesce("parts", F.lit(1).cast("long")))
+    first = materialize(join_per_group(first, crowded, ["home"], "left").select("id", F.xxhash64("home", part).alias("tile")))
+    reached = away.select("id", "bucket").join(first, "id").select("tile", "bucket").distinct()
+    second = materialize(reached.join(placed.select("bucket", "id", "n_shingles"), "bucket")
+                         .groupBy("tile", "id").agg(F.max("n_shingles").alias("n_shingles")))
+    # Second sides that are too large for one task are cut into chunks.
+    large = (second.groupBy("tile").agg(F.ceil(F.sum("n_shingles") / TILE_SHINGLES).alias("chunks")).where("chunks > 1"))
+    large = materialize(large)
+    chunks = F.coalesce("chunks", F.lit(1).cast("long"))
+    second = join_per_group(second, large, ["tile"], "left").select(
+        "tile", F.pmod(F.xxhash64("id", F.lit("chunk")), chunks).alias("chunk"), "id", F.lit(False).alias("first"))
+    first = join_per_group(first, large, ["tile"], "left").select(
+        "tile", F.explode(F.sequence(F.lit(0).cast("long"), chunks - 1)).alias("chunk"), "id", F.lit(True).alias("first"))
+    return first.unionByName(second)
+
+
+class _Side:
+    """The documents on one side of a tile."""
+
+    def __init__(self, table: pa.Table, first: bool):
+        table = table.filter(pa.compute.equal(table["first"], first)).combine_chunks()
+        self.ids, self.sizes, self.components = (table[c].to_numpy() for c in ("id", "n_shingles", "component"))
+        self.planes = self._flat(table, "planes").view(np.uint64).reshape(len(self.ids), PLANES, -1)
+        if "shingles" in table.column_names:
+            self.sets = np.split(self._flat(table, "shingles"), np.cumsum(self.sizes)[:-1])
+
+    @staticmethod
+    def _flat(table: pa.Table, column: str) -> np.ndarray:
+        chunks = [chunk.flatten().to_numpy() for chunk in table[column].chunks]
+        return np.concatenate([np.zeros(0, np.int64), *chunks])
+
+    def may_link(self, other: _Side, at: int, percent: int) -> np.ndarray:
+        """Documents here of other components whose sizes and sketches leave room for a link with ``other``'s."""
+        size = other.sizes[at]
+        fits = np.minimum(self.sizes, size) * 100 >= np.maximum(self.sizes, size) * percent
+        found = np.flatnonzero(fits & (self.components != other.components[at]))
+        changed = np.bitwise_or.reduce(self.planes[found] ^ other.planes[at], axis=1)
+        return found[np.bitwise_count(changed).sum(1) <= MOST_DIFFERENT]
 
 
 class _Linker:
@@ -129,7 +169,9 @@ class _Linker:
             for batch in text_slices(batches, "text"):
                 values, owner = shingles([t or b"" for t in batch["text"].cast(pa.binary()).to_pylist()], words)
                 offsets = np.searchsorted(owner, np.arange(batch.num_rows + 1)).astype(np.int32)
-                lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(values.view(np.int64)))
+                values = values.view(np.int64)
+                values = values[np.lexsort((values, owner))]
+                lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))
                 yield pa.RecordBatch.from_arrays([batch["id"], lists], ["id", "shingles"])
 
         self.percent = percent
@@ -143,6 +185,46 @@ class _Linker:
         return (pairs.select("a", "b").join(side[0], "a").join(side[1], "b")
                 .where(common * 100 >= union * self.percent).select("a", "b"))
 
+    def confirm_tiles(self, tiles: DataFrame, labels: DataFrame, sketched: DataFrame) -> DataFrame:
+        """Links between the two sides of each tile, without those that others in the tile make needless.
+
+        Sketches are compared first, and sets only of documents that may link.
+        """
+        percent = self.percent
+
+        def narrow(table: pa.Table) -> pa.Table:
+            first, second = _Side(table, True), _Side(table, False)
+            near = [second.may_link(first, at, percent) for at in range(len(first.ids))]
+            kept = [first.ids[[len(x) > 0 for x in near]], second.ids[np.unique(np.concatenate(near))]]
+            n = sum(map(len, kept))
+            return pa.table({"tile": pa.array([table["tile"][0].as_py()] * n, pa.int64()),
+                             "chunk": pa.array([table["chunk"][0].as_py()] * n, pa.int64()),
+                             "id": np.concatenate(kept), "first": np.arange(n) < len(kept[0])})
+
+        def link(table: pa.Table) -> pa.Table:
+            first, second = _Side(table, True), _Side(table, False)
+            links = [np.zeros((0, 2), np.int64)]
+            for at, own in enumerate(first.sets):
+                near = second.may_link(first, at, percent)
+                if len(near):
+                    sizes = second.sizes[near]
+                    values = np.concatenate([second.sets[i] for i in near])
+                    shared = own[np.minimum(np.searchsorted(own, values), len(own) - 1)] == values
+                    common = np.add.reduceat(shared.astype(np.int64), np.cumsum(sizes) - sizes)
+                    near = near[common * 100 >= (sizes + len(own) - common) * percent]
+                    near = near[np.unique(second.components[near], return_index=True)[1]]
+                    links.append(np.stack([np.full(len(near), first.ids[at]), second.ids[near]], 1))
+                    merged = np.append(second.components[near], first.components[at])
+                    for side in (first, second):
+                        side.components = np.where(np.isin(side.components, merged), merged[-1], side.components)
+            a, b = np.concatenate(links).T
+            return pa.table({"a": np.ascontiguousarray(a), "b": np.ascontiguousarray(b)})
+
+        about = sketched.join(labels, "id")
+        near = materialize(tiles.join(about, "id").groupBy("tile", "chunk").applyInArrow(
+            narrow, "tile long, chunk long, id long, first boolean"))
+        return near.join(about, "id").join(self.sets, "id").groupBy("tile", "chunk").applyInArrow(link, "a long, b long")
+
 
 def _relabel(labels: DataFrame, links: DataFrame) -> DataFrame:
     """Merge the components that confirmed links connect."""
@@ -163,9 +245,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_colum
     Documents with equal sets count as one.  The rest fall in buckets by bands of
     their sketches.  In each bucket one random leader is compared with the others,
     every document with its closest leader, and components merge; members of one
-    component need no further comparison.  When little is left, all remaining
-    pairs of different components in a bucket are compared, so no link in a
-    bucket is lost and large groups of near copies never become pairs.
+    component need no further comparison.  When this no longer halves the
+    comparisons left, or few are left, all documents of different components in a
+    bucket are compared in tiles, so no link in a bucket is lost and large groups
+    of near copies never become pairs.
     Sketches only rule out pairs; links are confirmed on whole sets.
 
     Null or empty texts link with nothing.  Rows with a null id are returned with
@@ -181,34 +264,38 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_colum
     first = known.groupBy("set_a", "set_b").agg(F.min("id").alias("first"))
     same = known.select("id", "set_a", "set_b").join(first, ["set_a", "set_b"]).where("id <> first").select("id", "first")
     distinct = known.join(first.select(F.col("first").alias("id"), "set_a", "set_b"), ["id", "set_a", "set_b"], "left_semi")
-    entries = distinct.select("id", F.explode("bands").alias("bucket")).distinct()
+    entries = distinct.select("id", "n_shingles", F.explode("bands").alias("bucket")).distinct()
     shared = materialize(entries.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket"))
     entries = materialize(entries.join(shared, "bucket", "left_semi"))
     ids = materialize(entries.select("id").distinct())
     sketched = materialize(distinct.select("id", "n_shingles", "planes").distinct().join(ids, "id", "left_semi"))
     linker = _Linker(docs, ids, words, percent)
     labels = ids.select("id", F.col("id").alias("component"))
-    total, turn = entries.count(), 0
+    total, turn, before = entries.count(), 0, float("inf")
     while total:
         turn += 1
         placed = materialize(entries.join(labels, "id"))
         leader = F.min(F.struct(F.xxhash64("id", F.lit(turn)), F.col("id"), F.col("component"))).alias("leader")
         sizes = placed.groupBy("bucket", "component").agg(F.count("*").alias("n"), leader)
-        open_buckets = (sizes.groupBy("bucket").agg(F.min("leader").alias("leader"), F.sum("n").alias("n"),
-                                                    F.min("component").alias("low"), F.max("component").alias("high"))
-                        .where("low < high").select("bucket", "n", "leader.id", "leader.component")
-                        .toDF("bucket", "n", "leader", "leader_component"))
+        most = F.max(F.struct("n", "component"))
+        open_buckets = (sizes.groupBy("bucket").agg(F.min("leader").alias("leader"), most.alias("most"),
+                                                    F.sum("n").alias("n"))
+                        .where("most.n < n")
+                        .select("bucket", "n", F.col("leader.id").alias("leader"),
+                                F.col("leader.component").alias("leader_component"),
+                                F.col("most.component").alias("largest"), F.expr("n - most.n").alias("others")))
         open_buckets = materialize(open_buckets)
         # Buckets that hold one component are done.
         entries = entries.join(open_buckets, "bucket", "left_semi")
-        away = placed.join(open_buckets, "bucket").where("component <> leader_component")
-        left = away.agg(F.sum("n")).first()[0]
+        left = open_buckets.agg(F.sum(F.col("n").cast("double") * F.col("others"))).first()[0]
         if not left:
             break
-        if left <= PAIRS_LEFT * total:
-            links = linker.confirm(_remaining(placed, away, sketched, percent))
-            labels = _relabel(labels, materialize(links))
+        if left <= PAIRS_LEFT * total or left > before / 2:
+            tiles = _tiles(placed, open_buckets.drop("leader", "leader_component"))
+            labels = _relabel(labels, materialize(linker.confirm_tiles(tiles, labels, sketched)))
             break
+        before = left
+        away = placed.join(open_buckets, "bucket").where("component <> leader_component")
         pairs = away.select(F.col("id").alias("a"), F.col("leader").alias("b")).distinct()
         labels = _relabel(labels, materialize(linker.confirm(_closest(pairs, sketched, percent))))
     links = same.toDF("a", "b").unionByName(labels.select(F.col("id").alias("a"), F.col("component").alias("b")))
