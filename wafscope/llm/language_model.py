@@ -32,22 +32,31 @@ ADDED = 0.1
 WEIGHTS, LEVELS = np.array([0.02, 0.1, 0.2, 0.35, 0.5, 0.65, 0.8, 0.9, 0.95, 0.98, 0.995, 1.0]), 48
 _END, _PAIR = np.uint64(0x5851F42D4C957F2D), np.uint64(0x9E3779B97F4A7C15)
 _SUMMARY = -1
+_KEY = np.uint64((1 << 48) - 1)
 
 
-def _packed(values: np.ndarray) -> bytes:
-    """Unsigned 48-bit or shorter integers, compressed byte by byte of their width."""
-    planes = np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6].T).tobytes()
-    return len(values).to_bytes(8, "little") + pa.compress(planes, codec="zstd", asbytes=True)
+def _packed(values: np.ndarray) -> list[bytes]:
+    """Unsigned 48-bit or shorter integers; each byte of their width is compressed by itself."""
+    planes = values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6].T
+    return [pa.compress(plane.tobytes(), codec="zstd", asbytes=True) for plane in planes]
 
 
-def _unpacked(blob: bytes) -> np.ndarray:
-    n = int.from_bytes(blob[:8], "little")
-    planes = np.frombuffer(pa.decompress(blob[8:], n * 6, codec="zstd", asbytes=True), np.uint8).reshape(6, n)
+def _unpacked(planes: list[bytes], n: int) -> np.ndarray:
     wide = np.zeros((n, 8), np.uint8)
-    wide[:, :6] = planes.T
+    for i, plane in enumerate(planes):
+        wide[:, i] = np.frombuffer(pa.decompress(plane, n, codec="zstd", asbytes=True), np.uint8)
     return wide.view("<u8").ravel()
 
 
+def _packed_keys(keys: np.ndarray) -> list[bytes]:
+    """Nearly ascending 48-bit keys, as their differences."""
+    return _packed(np.diff(keys, prepend=np.uint64(0)) & _KEY)
+
+
+def _unpacked_keys(planes: list[bytes], n: int) -> np.ndarray:
+    return np.cumsum(_unpacked(planes, n), dtype=np.uint64) & _KEY
+
+
 class _Part:
     """The tokens of a part and its questions about the corpus."""
 
@@ -64,32 +73,36 @@ class _Part:
         # A text begins in the state that follows another one's end.
         self.before = np.concatenate([[len(self.words) - 1], np.arange(len(self.words) - 1)])
         before = self.words[self.before]
-        # The last bit tells words from pairs.  The first digit is the bucket, 47 more bits the key.
+        # The last bit tells words from pairs.  A key's bucket is its range; its place there takes 47 more bits.
         keys = np.concatenate([mix(self.words) | np.uint64(1), mix(before * _PAIR + self.words) & ~np.uint64(1)])
         self.keys, self.place = np.unique(keys, return_inverse=True)
-        edges = np.array([i * (1 << 64) // buckets for i in range(1, buckets)], np.uint64)
-        self.cuts = np.concatenate([[0], np.searchsorted(self.keys, edges), [len(self.keys)]])
+        self.edges = np.array([i * (1 << 64) // buckets for i in range(buckets)], np.uint64)
+        self.cuts = np.append(np.searchsorted(self.keys, self.edges), len(self.keys))
+        self.spare_bits = np.uint64(max(0, 17 - buckets.bit_length()))
 
-    def questions(self) -> Iterator[tuple[int, bytes, bytes]]:
-        """For each bucket, keys and how often the learned texts here hold them."""
+    def questions(self) -> Iterator[tuple[int, int, list[bytes], list[bytes]]]:
+        """For each bucket, how many keys, the keys, and how often the learned texts here hold them."""
         counts = np.bincount(self.place[np.concatenate([self.learned] * 2)], minlength=len(self.keys))
         for bucket, (a, b) in enumerate(zip(self.cuts[:-1], self.cuts[1:])):
-            yield bucket, _packed(self.keys[a:b] & np.uint64((1 << 48) - 1)), _packed(counts[a:b])
+            place = (self.keys[a:b] - self.edges[bucket]) >> self.spare_bits
+            keys = place & ~np.uint64(1) | self.keys[a:b] & np.uint64(1)
+            yield bucket, int(b - a), _packed_keys(keys), _packed(counts[a:b])
 
     def counts(self, answers: list[dict]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """How often the corpus holds each token, the pair it ends, and the state it leaves."""
         totals = np.zeros(len(self.keys))
         for answer in answers:
             a, b = self.cuts[answer["bucket"]:answer["bucket"] + 2]
-            totals[a:b] = _unpacked(answer["totals"])
+            totals[a:b] = _unpacked(answer["totals"], b - a)
         word, pair = np.split(totals[self.place], 2)
         return word, pair, word[self.before]
 
 
 def _totals(table: pa.Table) -> pa.Table:
     """Corpus counts of this bucket's keys, for each part in the order it asked; then its learned words and tokens."""
-    keys = [_unpacked(k) for k in table["keys"].to_pylist()]
-    counts = np.concatenate([_unpacked(c) for c in table["counts"].to_pylist()])
+    sizes = table["size"].to_pylist()
+    keys = [_unpacked_keys(k, n) for k, n in zip(table["keys"].to_pylist(), sizes)]
+    counts = np.concatenate([_unpacked(c, n) for c, n in zip(table["counts"].to_pylist(), sizes)])
     distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
     total = np.bincount(place, counts, len(distinct)).astype(np.uint64)
     answers = [_packed(part) for part in np.split(total[place], np.cumsum([len(k) for k in keys])[:-1])]
@@ -99,7 +112,7 @@ def _totals(table: pa.Table) -> pa.Table:
                      "bucket": pa.array([bucket] * (len(keys) + 1), pa.int32()),
                      "words": pa.array([0] * len(keys) + [int((words > 0).sum())], pa.int64()),
                      "tokens": pa.array([0] * len(keys) + [int(words.sum())], pa.int64()),
-                     "totals": pa.array([*answers, b""], pa.binary())})
+                     "totals": pa.array([*answers, []], pa.list_(pa.binary()))})
 
 
 def _level(visits: np.ndarray) -> np.ndarray:
@@ -125,12 +138,14 @@ def score(docs: DataFrame, learn: Column, id_column: str = "doc_id", text_column
         from pyspark import TaskContext
 
         part = TaskContext.get().partitionId() << 32
+        # Parts are written once and shuffled twice, so they are worth a closer packing.
+        codec = pa.Codec("zstd", compression_level=9)
         for batch in text_slices(batches, "text", PART_BYTES):
             texts = [text or b"" for text in batch["text"].cast(pa.binary()).to_pylist()]
             sizes = [len(text) for text in texts]
             one = [pa.array([part]), pa.array([sum(sizes)]), pa.array([batch["id"].to_pylist()], pa.list_(kind)),
                    pa.array([batch["learned"].to_pylist()]), pa.array([sizes]),
-                   pa.array([pa.compress(b"".join(texts), codec="zstd", asbytes=True)])]
+                   pa.array([codec.compress(b"".join(texts), asbytes=True)])]
             yield pa.RecordBatch.from_arrays(one, ["part", "bytes", "ids", "learned", "sizes", "text"])
             part += 1
 
@@ -145,11 +160,11 @@ def score(docs: DataFrame, learn: Column, id_column: str = "doc_id", text_column
         for row in (row for batch in batches for row in batch.to_pylist()):
             asked = [list(x) for x in zip(*_Part(row, buckets).questions())]
             yield pa.RecordBatch.from_arrays([pa.array([row["part"]] * len(asked[0])), pa.array(asked[0], pa.int32()),
-                                              *map(pa.array, asked[1:])], ["part", "bucket", "keys", "counts"])
+                                              *map(pa.array, asked[1:])], ["part", "bucket", "size", "keys", "counts"])
 
-    asked = parts.mapInArrow(ask, "part long, bucket int, keys binary, counts binary")
+    asked = parts.mapInArrow(ask, "part long, bucket int, size long, keys array<binary>, counts array<binary>")
     totals = materialize(asked.groupBy("bucket").applyInArrow(
-        _totals, "part long, bucket int, words long, tokens long, totals binary"))
+        _totals, "part long, bucket int, words long, tokens long, totals array<binary>"))
     vocabulary, size = (n or 0 for n in totals.agg(F.sum("words"), F.sum("tokens")).first())
     answers = totals.where(F.col("part") != _SUMMARY).groupBy("part").agg(
         F.collect_list(F.struct("bucket", "totals")).alias("totals"))
