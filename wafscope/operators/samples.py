@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from wafscope.operators.common import LEGITIMATE, MALICIOUS, distinct_projection
+from wafscope.operators.common import LEGITIMATE, MALICIOUS, distinct_projection, materialize
 
 DEFAULT_K = 7
 DEFAULT_HEADER_LIMIT = 800
@@ -51,20 +51,20 @@ def choose_examples(candidates: DataFrame, k: int = DEFAULT_K, group: tuple[str,
     ``test_id`` and the ``tie_break`` columns.
     """
     g = list(group)
-    keyed = candidates.select(*g, "url", "test_name", "test_id",
+    keyed = candidates.where(F.col("url").isNotNull()).select(*g, "url", "test_name", "test_id",
                               _order_key(tie_break).alias("key"),
                               F.col("test_id").alias("_test_id"))
     # First row of every test and of every URL, from one scan: a grouping-sets
     # aggregate whose minima are combined map-side, so neither a hot test nor
     # a URL shared by many tests (such as "/") meets row by row in one task.
-    # grouping_id() is 1 for the (group, test) level and 2 for (group, url).
     best = (keyed.groupingSets([[*g, "test_name"], [*g, "url"]], *g, "test_name", "url")
-            .agg(F.min(F.struct("key", "_test_id")).alias("best"), F.grouping_id().alias("_level")))
-    per_test = best.where(F.col("_level") == F.lit(1)).select(
-        *g, "test_name", F.col("best.key").alias("key"), F.col("best.key.url").alias("url"),
-        F.col("best._test_id").alias("test_id"))
-    per_url = best.where(F.col("_level") == F.lit(2)).select(*g, "url", F.col("best.key").alias("key"))
-    chosen = per_test.join(per_url, [*g, "url", "key"], "inner")
+            .agg(F.min(F.struct("key", "_test_id")).alias("best"))
+            .select(*g, "best.*"))
+    # A key names its test and its URL, so it wins at most once at each level:
+    # two wins are a win at both.
+    chosen = (best.groupBy(*g, "key").agg(F.count(F.lit(1)).alias("wins"), F.min("_test_id").alias("test_id"))
+              .where(F.col("wins") == F.lit(2))
+              .select(*g, F.col("key.test_name").alias("test_name"), F.col("key.url").alias("url"), "test_id"))
     order = Window.partitionBy(*g).orderBy(F.col("test_name"))
     ranked = chosen.withColumn("position", F.row_number().over(order).cast("int"))
     return ranked.where(F.col("position") <= F.lit(k)).select(*g, "position", "test_name", "url", "test_id")
@@ -157,8 +157,9 @@ def sample_details(results: DataFrame, k: int = DEFAULT_K, limit: int = DEFAULT_
     """
     samples = all_samples(results, k, limit)
     kinds = F.create_map(*[x for outcome, (cls, _) in SAMPLE_KINDS.items() for x in (F.lit(outcome), F.lit(cls))])
-    keys = samples.select("outcome", "position", "waf_name", "test_name", "test_id",
-                          kinds[F.col("outcome")].alias("dataset_type"))
+    # Two joins read these few rows; written once, they cost one scan of the results.
+    keys = materialize(samples.select("outcome", "position", "waf_name", "test_name", "test_id",
+                                      kinds[F.col("outcome")].alias("dataset_type")))
     join_keys = ["waf_name", "test_name", "test_id", "dataset_type"]
     cols = ["waf_name", "dataset_type", "test_name", "test_id", "method", "url", "headers", "data",
             "response_status_code", "is_blocked", "category", "recorded_at"]
