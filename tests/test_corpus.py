@@ -46,6 +46,18 @@ def test_ingest_quarantines_bad_files(spark):
                    "Legitimate/badheaders.json": corpus.REASON_BAD_ELEMENT}
 
 
+def test_the_last_of_repeated_keys_is_checked_and_kept(spark, scratch):
+    request = '{"method": "GET", "url": "/a", "url": %s}'
+    small = spark.createDataFrame([("Legitimate/last.json", f"[{request % '"/b"'}]"),
+                                   ("Legitimate/number.json", f"[{request % '"/b"'}, {request % 5}]"),
+                                   ("Legitimate/none.json", "[]")], FILES)
+    corpus.write_parsed(corpus.classify_files(small), scratch + "/parsed")
+    assert [(r.source_file, r.url) for r in corpus.read_parsed(spark, scratch + "/parsed").collect()] == [
+        ("Legitimate/last.json", "/b")]
+    bad = corpus.read_quarantine(spark, scratch + "/parsed").select("path", "reason", F.length("content") > 0).collect()
+    assert list(map(tuple, bad)) == [("Legitimate/number.json", corpus.REASON_BAD_ELEMENT, True)]
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_export_round_trip(spark, scratch, folder):
     reqs = spark.read.parquet(f"{data_dir(folder)}/corpus_requests.parquet")

@@ -16,7 +16,7 @@ from wafscope.functions.text import encode_payload, with_headers_json
 from wafscope.operators import comparison, corpus_labels, metrics, samples, sampling, targets, verdicts
 from wafscope.operators.common import LEGITIMATE, MALICIOUS, materialize
 from wafscope.plans import entry, report, runs
-from wafscope.schemas import REQUESTS, TABLE_SCHEMAS
+from wafscope.schemas import TABLE_SCHEMAS
 from wafscope.session import work_dir
 from wafscope.sources import config_docs, corpus, payloads
 from wafscope.streaming import live
@@ -256,12 +256,10 @@ def fast_sample_exact(spark: SparkSession, root: str) -> DataFrame:
 
 
 def corpus_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """Parse the raw corpus files; bad files go to a quarantine table beside the requests."""
+    """Parse the raw corpus files; bad files go to a quarantined partition beside the requests."""
     out = work_folder(spark, root, "corpus_ingest")
-    classified = materialize(corpus.classify_files(read_table(spark, root, "corpus_files")))
-    corpus.quarantine_from_files(classified).write.mode("overwrite").parquet(out + "/quarantine")
-    corpus.requests_from_files(classified).write.mode("overwrite").parquet(out + "/requests")
-    return spark.read.schema(REQUESTS).parquet(out + "/requests")
+    corpus.write_parsed(corpus.classify_files(read_table(spark, root, "corpus_files")), out)
+    return corpus.read_parsed(spark, out)
 
 
 def corpus_export(spark: SparkSession, root: str) -> DataFrame:

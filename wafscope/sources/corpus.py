@@ -5,9 +5,8 @@ Its label comes from its path: the test name is the file stem and the class
 is the folder that holds the file (``Malicious`` or ``Legitimate``; nested
 folders carry their own name and are scored in neither class).
 
-Parsing uses two Spark JSON readers on each file: ``try_parse_json`` (the
-VARIANT type) checks the JSON types strictly, and ``from_json`` extracts
-typed rows with header entries in file order.  A file that fails the checks
+Each file is parsed twice: as VARIANT elements, which keep the JSON types for
+strict checks, and as typed rows with header entries in file order.  A file that fails the checks
 goes whole to a quarantine table with its path and a reason, and the rest of
 the corpus is still ingested.
 """
@@ -22,7 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
 from wafscope.functions.paths import dataset_type, test_name
-from wafscope.schemas import HEADERS
+from wafscope.schemas import HEADERS, REQUESTS
 
 from wafscope.session import ship_with_tasks
 
@@ -58,35 +57,28 @@ def _is_request(e: Column) -> Column:
             & headers_ok)
 
 
-def _typed_ok(parsed: Column) -> Column:
-    return F.forall(parsed, lambda r: r.isNotNull() & r["method"].isNotNull() & r["url"].isNotNull())
-
-
 def classify_files(files: DataFrame, path: str = "path", content: str = "content") -> DataFrame:
     """``files`` plus ``parsed`` (typed request array) and ``reason`` (NULL when good).
 
     Only paths ending in ``.json`` are kept, at any depth, including names
-    that start with ``_``.  Each file is parsed once as VARIANT and once as
-    typed rows, each in a projection of its own so that no parse is repeated
-    for the several checks that read it.
+    that start with ``_``.  Each file is parsed once as an array of VARIANT
+    elements, so that Spark's size limit for a VARIANT holds for one request
+    and not for a file, and once as typed rows; each parse has a projection of
+    its own, so none is repeated for the several checks that read it.
+
+    Of a key that an object repeats, the last value counts.  Spark decides
+    that by a session setting, which this function turns on.
     """
+    files.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     json_files = files.where(F.col(path).endswith(".json"))
     parsed = json_files.select(F.col(path).alias("path"), F.col(content).alias("content"),
-                               F.try_parse_json(F.col(content)).alias("_variant"),
+                               F.from_json(F.col(content), "array<variant>").alias("_elements"),
                                F.from_json(F.col(content), REQUEST_ARRAY).alias("parsed"))
-    variant = F.col("_variant")
-    typed = F.col("parsed")
-    # JSON with repeated keys has no VARIANT form; the typed reader and the
-    # opening bracket then decide.
-    is_array = F.when(variant.isNotNull(), F.startswith(F.schema_of_variant(variant), F.lit("ARRAY"))).otherwise(
-        typed.isNotNull() & F.col("content").rlike(r"^\s*\["))
-    elements = F.try_variant_get(variant, "$", "array<variant>")
-    reason = (F.when(variant.isNull() & typed.isNull(), F.lit(REASON_INVALID_JSON))
-              .when(~is_array, F.lit(REASON_NOT_ARRAY))
-              .when(variant.isNull() & ~F.coalesce(_typed_ok(typed), F.lit(False)), F.lit(REASON_BAD_ELEMENT))
-              .when(variant.isNotNull() & ~F.coalesce(F.forall(elements, _is_request), F.lit(False)),
-                    F.lit(REASON_BAD_ELEMENT)))
-    return parsed.withColumn("reason", reason).drop("_variant")
+    elements = F.col("_elements")
+    reason = (F.when(elements.isNull() & F.try_parse_json("content").isNull(), F.lit(REASON_INVALID_JSON))
+              .when(elements.isNull(), F.lit(REASON_NOT_ARRAY))
+              .when(~F.coalesce(F.forall(elements, _is_request), F.lit(False)), F.lit(REASON_BAD_ELEMENT)))
+    return parsed.withColumn("reason", reason).drop("_elements")
 
 
 def requests_from_files(classified: DataFrame) -> DataFrame:
@@ -99,6 +91,37 @@ def requests_from_files(classified: DataFrame) -> DataFrame:
                     "r.method", "r.url", "r.headers", "r.data"))
 
 
+def write_parsed(classified: DataFrame, out: str) -> None:
+    """Write the requests of good files and the text of bad ones in one pass over the files.
+
+    The table is partitioned by ``quarantined``; see :func:`read_parsed` and
+    :func:`read_quarantine`.
+    """
+    bad = F.col("reason").isNotNull()
+    # The text of a good file is dropped first, or every request would carry it.
+    split = classified.select(bad.alias("quarantined"), F.col("path").alias("source_file"), "reason",
+                              F.when(bad, F.col("content")).alias("content"),
+                              F.when(~bad, F.col("parsed")).alias("parsed"))
+    rows = split.select("quarantined", "source_file", "reason", "content", F.posexplode_outer("parsed").alias("pos", "r"))
+    (rows.where(F.col("quarantined") | F.col("pos").isNotNull())
+     .select("quarantined", "source_file", F.col("pos").cast("bigint").alias("source_pos"),
+             test_name(F.col("source_file")).alias("test_name"), dataset_type(F.col("source_file")).alias("dataset_type"),
+             "r.method", "r.url", "r.headers", "r.data", "reason", "content")
+     .write.mode("overwrite").partitionBy("quarantined").parquet(out))
+
+
+def read_parsed(spark: SparkSession, out: str) -> DataFrame:
+    """The requests that :func:`write_parsed` wrote."""
+    stored = T.StructType([*REQUESTS.fields, T.StructField("quarantined", T.BooleanType())])
+    return spark.read.schema(stored).parquet(out).where(~F.col("quarantined")).drop("quarantined")
+
+
+def read_quarantine(spark: SparkSession, out: str) -> DataFrame:
+    """``(path, reason, content)`` of the bad files that :func:`write_parsed` wrote."""
+    return (spark.read.schema("source_file string, reason string, content string, quarantined boolean").parquet(out)
+            .where("quarantined").select(F.col("source_file").alias("path"), "reason", "content"))
+
+
 def quarantine_from_files(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("reason").isNotNull()).select("path", "reason", "content")
 
