@@ -97,7 +97,8 @@ def join_per_group(rows: DataFrame, per_group: DataFrame, keys: list[str], how:
     the per-group side grows only by ``salts`` times the number of groups.
     Works for inner, left, left_semi and left_anti joins.
     """
-    others = [F.col(c) for c in rows.columns if c not in keys]
+    # Spark does not hash maps.
+    others = [F.col(c) for c, kind in rows.dtypes if c not in keys and "map<" not in kind]
     salt = F.pmod(F.xxhash64(F.lit("salt"), *others), F.lit(salts)) if others else F.lit(0)
     salted_rows = rows.withColumn("_salt", salt)
     salted_groups = per_group.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"),

@@ -19,7 +19,7 @@ Order of work, chosen for scale:
 from __future__ import annotations
 
 import datetime
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
@@ -246,7 +246,12 @@ def resume_run(spark: SparkSession, inputs: RunInputs, store: str, opts: RunOpti
     check_targets(inputs, opts)
     existing = read_results(spark, store)
     done = materialize(finished_batches(existing, inputs.requests))
-    todo = join_per_group(result_rows(inputs, opts), done, BATCH, "left_anti")
+    # Files finished for every target are left out before anything is rendered.
+    targets = inputs.targets()
+    complete = (done.join(targets, "waf_name", "left_semi").groupBy("source_file").agg(F.count(F.lit(1)).alias("n"))
+                .where(F.col("n") == F.lit(targets.count())).select("source_file"))
+    open_requests = join_per_group(inputs.requests, complete, ["source_file"], "left_anti")
+    todo = join_per_group(result_rows(replace(inputs, requests=open_requests), opts), done, BATCH, "left_anti")
     touched = todo.select(*PARTITION_COLUMNS).distinct()
     # Copy the kept rows out before their partitions are overwritten.
     kept = materialize(join_per_group(join_per_group(existing, done, BATCH, "left_semi"), touched,

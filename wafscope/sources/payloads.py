@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from wafscope.functions.text import encode_payload
-from wafscope.operators.common import numbered_in_buckets
+from wafscope.operators.common import join_per_group, numbered_in_buckets
 
 # User agent sent with generated attack requests.
 DEFAULT_AGENT = "Mozilla/5.0 (Windows NT 10.0; Win64; x64; rv:105.0) Gecko/20100101 Firefox/105.0"
@@ -23,11 +23,9 @@ BUCKET_LINES = 100_000
 
 def payload_requests(payloads: DataFrame, agent: str = DEFAULT_AGENT) -> DataFrame:
     """``(source_file, source_pos, method, url, headers, data)`` for every payload line."""
-    # One row per family (one payload file each): broadcast, since a shuffled
-    # join on a handful of family names would put each family in one task.
-    sizes = F.broadcast(payloads.groupBy("family").agg(F.count(F.lit(1)).alias("_lines")))
+    sizes = payloads.groupBy("family").agg(F.count(F.lit(1)).alias("_lines"))
     bucket = F.floor(F.col("line_no").cast("double") / F.lit(BUCKET_LINES)).cast("bigint")
-    ranked = numbered_in_buckets(payloads.join(sizes, "family"), ["family"], bucket, [F.col("line_no")])
+    ranked = numbered_in_buckets(join_per_group(payloads, sizes, ["family"]), ["family"], bucket, [F.col("line_no")])
     enc = encode_payload(F.col("payload"))
     rank = F.col("row_no") - 1
     get = F.struct(rank.alias("source_pos"), F.lit("GET").alias("method"),
