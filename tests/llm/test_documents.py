@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tests.conftest import spark  # noqa: F401
 from wafscope.llm import language_model, near_dedup, packing, piece_lattice, repeated_text, resharding, token_counts
 
 FOLDER = os.environ.get("TOKENIZER_DIR", "")
@@ -45,7 +46,7 @@ def test_near_duplicates_equal_all_pairs(documents):
         assert r.doc_id is None or (r.n_shingles, r.kept) == (len(sets[r.doc_id]), r.doc_id == want[r.doc_id])
 
 
-@pytest.mark.parametrize("bucket_bytes", [1 << 20, 700])
+@pytest.mark.parametrize("bucket_bytes", [1 << 20, 12_000, 700])
 def test_repeated_text_equals_a_search_for_every_string(documents, bucket_bytes, monkeypatch):
     monkeypatch.setattr(repeated_text, "BUCKET_BYTES", bucket_bytes)
     rows = [(r.doc_id, (r.text or "").encode()) for r in documents.where("doc_id IS NOT NULL").collect()]
@@ -65,6 +66,18 @@ def test_repeated_text_equals_a_search_for_every_string(documents, bucket_bytes,
     assert sum(r.n_removed for r in found) > 500 and found[0].bucket == "clash"
 
 
+def test_a_frequent_line_amid_differing_text_fills_no_bucket(spark, monkeypatch):  # noqa: F811
+    monkeypatch.setattr(repeated_text, "BUCKET_BYTES", 20_000)
+    asked, exchange = [], repeated_text._exchange
+    monkeypatch.setattr(repeated_text, "_exchange", lambda df, *rest: asked.append(df) or exchange(df, *rest))
+    noise = F.sha2(F.col("id").cast("string"), 256)
+    docs = spark.range(2000).select(F.col("id").alias("doc_id"),
+                                    F.concat(noise, F.lit(" all rights are reserved here "), F.reverse(noise)).alias("text"))
+    assert repeated_text.remove_repeats(docs, 50).agg(F.sum("n_removed")).first()[0] == 0
+    sizes = [r[0] for r in asked[1].groupBy("bucket").agg(F.sum(F.octet_length("asked"))).collect()]
+    assert max(sizes) < sum(sizes) / 4
+
+
 def test_language_model_base_scores_and_held_out_gain(documents):
     held = F.coalesce(F.col("doc_id") % 5 == 0, F.lit(False))
     rows = documents.collect()

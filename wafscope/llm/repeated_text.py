@@ -9,7 +9,10 @@ are sorted by the whole passage, and groups of equal ones are the repeats.
 
 Texts travel in blocks of many documents.  Each pass sends a block's keys or
 passages to buckets by their leading digit, once however often a block holds
-them, and the answers come back as bits in the same order.
+them, and the answers come back as bits in the same order.  A short string amid
+ever differing text makes a new passage at each place, all under one key.  Such
+a key's passages are not sent; the fingerprint of every whole string in them is,
+to a bucket of its own, so that no bucket grows with a frequent line.
 """
 
 from __future__ import annotations
@@ -29,6 +32,8 @@ from wafscope.operators.common import materialize
 SHORT = 20
 #: Bytes of text in a block, and for each bucket.
 BLOCK_BYTES, BUCKET_BYTES = 3 << 20, 4 << 20
+#: Part of a bucket that the passages under one key may fill before they are spread.
+KEY_PART = 16
 _VALUES = mix(np.arange(1, 257, dtype=np.uint64))
 _NO_ID = np.iinfo(np.int64).max
 
@@ -78,7 +83,8 @@ class _Block:
     """A block's documents in id order, and the runs of suffixes that share a key."""
 
     def __init__(self, blob: bytes, length: int, buckets: int):
-        self.rows = pa.ipc.open_stream(_unpack(blob)).read_all()
+        self.rows, self.length = pa.ipc.open_stream(_unpack(blob)).read_all(), length
+        self.edges = np.array([i * (1 << 64) // buckets for i in range(1, buckets)], np.uint64)
         texts = [text or b"" for text in self.rows["_text"].to_pylist()]
         self.ids = self.rows["_id"].to_numpy()
         self.sizes = np.array([len(text) for text in texts], np.int64)
@@ -96,31 +102,45 @@ class _Block:
         self.run, self.count = places[new], np.diff(np.append(new, len(places)))  # first suffix and number of each run
         self.doc = np.searchsorted(self.starts, self.run, side="right") - 1
         self.keys, self.key = np.unique(least[new], return_inverse=True)
-        edges = [i * (1 << 64) // buckets for i in range(1, buckets)]
-        self.cuts = np.concatenate([[0], np.searchsorted(self.keys, np.array(edges, np.uint64)), [len(self.keys)]])
+        self.cuts = self._cut(self.keys)
+
+    def _cut(self, values: np.ndarray) -> np.ndarray:
+        """Where each bucket begins in sorted values, and their end."""
+        return np.concatenate([[0], np.searchsorted(values, self.edges), [len(values)]])
 
     def asked(self) -> Iterator[tuple[int, bytes]]:
-        """For each bucket, five bytes of every key, and a bit for keys that several documents here hold."""
+        """For each bucket, six bytes for every key: five of its own and one about its passages here.
+
+        That one has a bit for keys that several documents hold, and the power of
+        two that the passages' size reaches, in units of two lengths.
+        """
         low = np.full(len(self.keys), _NO_ID)
         high = np.full(len(self.keys), np.iinfo(np.int64).min)
         np.minimum.at(low, self.key, self.ids[self.doc])
         np.maximum.at(high, self.key, self.ids[self.doc])
-        short = np.ascontiguousarray(self.keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :5])
+        size = np.bincount(self.key, self.count + self.length - 1, len(self.keys)) / (2 * self.length)
+        short = self.keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6].copy()
+        short[:, 5] = np.ceil(np.log2(np.maximum(size, 1))).astype(np.uint8) | (low < high).astype(np.uint8) << 7
         for bucket, (a, b) in enumerate(zip(self.cuts[:-1], self.cuts[1:])):
             if b > a:
-                yield bucket, short[a:b].tobytes() + np.packbits(low[a:b] < high[a:b]).tobytes()
+                yield bucket, short[a:b].tobytes()
 
     def passages(self, shared: dict[int, bytes]) -> None:
-        """Find the distinct passages under shared keys: their starts, lengths, documents and buckets."""
-        repeated = np.zeros(len(self.keys), bool)
-        for bucket, bits in shared.items():
+        """Find the runs under shared keys, and the places of all suffixes under those that are spread."""
+        repeated, spread = np.zeros((2, len(self.keys)), bool)
+        for bucket, answer in shared.items():
             a, b = self.cuts[bucket:bucket + 2]
-            repeated[a:b] = np.unpackbits(np.frombuffer(bits, np.uint8), count=b - a)
-        self.live = np.flatnonzero(repeated[self.key]) if len(self.key) else self.key
-
-    def distinct(self, length: int) -> None:
+            bits = (b - a + 7) // 8
+            repeated[a:b] = np.unpackbits(np.frombuffer(answer[:bits], np.uint8), count=b - a)
+            spread[a + np.frombuffer(answer[bits:], "<u4").astype(np.int64)] = True
+        self.live = np.flatnonzero((repeated & ~spread)[self.key])
+        runs = np.flatnonzero(spread[self.key])
+        self.places = _ranges(self.run[runs], self.count[runs])
+
+    def distinct(self) -> None:
+        """Find the distinct passages and, under spread keys, strings; each one's first place and bucket."""
         starts, counts = self.run[self.live], self.count[self.live]
-        hashes = self.hashes.ranges(starts, starts + counts + length - 1) if len(starts) else np.zeros(0, np.uint64)
+        hashes = self._hashes(starts, starts + counts + self.length - 1)
         _, self.first, self.same = np.unique(hashes, return_index=True, return_inverse=True)
         # Buckets in turn; documents are in id order, so a first place has the smallest id.
         bucket = np.searchsorted(self.cuts, self.key[self.live][self.first], side="right") - 1
@@ -128,6 +148,27 @@ class _Block:
         place = np.empty_like(order)
         place[order] = np.arange(len(order))
         self.first, self.same, self.bucket = self.first[order], place[self.same], bucket[order]
+        hashes = self._hashes(self.places, self.places + self.length)
+        self.strings, self.string_first, self.string_same = np.unique(hashes, return_index=True, return_inverse=True)
+        self.string_cuts = self._cut(self.strings)
+
+    def _hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return self.hashes.ranges(starts, ends) if len(starts) else np.zeros(0, np.uint64)
+
+    def owners(self, places: np.ndarray) -> np.ndarray:
+        """Ids of the documents that hold these places."""
+        return self.ids[np.searchsorted(self.starts, places, side="right") - 1]
+
+    def asked_passages(self) -> Iterator[tuple[int, bytes]]:
+        """For each bucket, its passages and its strings' fingerprints, with the smallest id here that holds each."""
+        runs, string_ids = self.live[self.first], self.owners(self.places[self.string_first])
+        for bucket in np.union1d(self.bucket, np.flatnonzero(np.diff(self.string_cuts))):
+            part = runs[slice(*np.searchsorted(self.bucket, [bucket, bucket + 1]))]
+            strings = slice(*self.string_cuts[bucket:bucket + 2])
+            text = self.data[_ranges(self.run[part], self.count[part] + self.length - 1)]
+            numbers = [[len(part), strings.stop - strings.start], self.ids[self.doc[part]], self.count[part],
+                       string_ids[strings], self.strings[strings].view(np.int64)]
+            yield int(bucket), _pack(np.concatenate(numbers).astype(np.int64).tobytes() + text.tobytes())
 
 
 def _blocks(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
@@ -153,21 +194,22 @@ def _blocks(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     return docs.mapInArrow(build, "block long, bytes long, rows binary")
 
 
-def _answer_keys(table: pa.Table) -> pa.Table:
-    """Bits of the keys in this bucket that more than one document holds, for each block."""
-    keys, flags = [], []
-    for blob in table["asked"].to_pylist():
-        raw = np.frombuffer(blob, np.uint8)
-        n = len(raw) * 8 // 41  # 40 bits for each key and one more
-        wide = np.zeros((n, 8), np.uint8)
-        wide[:, :5] = raw[:n * 5].reshape(n, 5)
-        keys.append(wide.view("<u8").ravel())
-        flags.append(np.unpackbits(raw[n * 5:], count=n))
-    _, key, counts = np.unique(np.concatenate(keys), return_inverse=True, return_counts=True)
+def _answer_keys(most: float, table: pa.Table) -> pa.Table:
+    """For each block, bits of the keys in this bucket that more than one document holds, and a list of those to spread.
+
+    These are the shared keys whose passages take more than ``most`` units in all blocks.
+    """
+    asked = [np.frombuffer(blob, np.uint8).reshape(-1, 6) for blob in table["asked"].to_pylist()]
+    ends = np.cumsum([len(part) for part in asked])[:-1]
+    asked = np.concatenate(asked)
+    wide = np.zeros((len(asked), 8), np.uint8)
+    wide[:, :5] = asked[:, :5]
+    _, key, counts = np.unique(wide.view("<u8").ravel(), return_inverse=True, return_counts=True)
     shared = counts > 1
-    np.logical_or.at(shared, key, np.concatenate(flags).astype(bool))
-    ends = np.cumsum([len(k) for k in keys])
-    bits = [np.packbits(part).tobytes() for part in np.split(shared[key], ends[:-1])]
+    np.logical_or.at(shared, key, asked[:, 5] >> 7 > 0)
+    spread = shared & (np.bincount(key, np.exp2(asked[:, 5] & 127), len(counts)) > most)
+    bits = [np.packbits(shared[part]).tobytes() + np.flatnonzero(spread[part]).astype("<u4").tobytes()
+            for part in np.split(key, ends)]
     return pa.table([table["block"], table["bucket"], pa.array(bits, pa.binary())], ["block", "bucket", "answer"])
 
 
@@ -176,14 +218,16 @@ def _answer_passages(length: int, table: pa.Table) -> pa.Table:
     hashes, ids, counts = [], [], []
     for blob in table["asked"].to_pylist():
         raw = _unpack(blob)
-        n = int.from_bytes(raw[:8], "little")
-        docs = np.frombuffer(raw, np.int64, n, 8)
-        suffixes = np.frombuffer(raw, np.int64, n, 8 + 8 * n)
-        sizes = suffixes + length - 1
-        places = _ranges(np.cumsum(sizes) - sizes, suffixes)
-        hashes.append(_Hashes(np.frombuffer(raw, np.uint8, offset=8 + 16 * n)).every(length)[places])
-        ids.append(np.repeat(docs, suffixes))
-        counts.append(len(places))
+        n, m = np.frombuffer(raw, np.int64, 2)
+        docs, suffixes, string_ids, strings = np.split(np.frombuffer(raw, np.int64, 2 * (n + m), 16), [n, 2 * n, 2 * n + m])
+        if n:
+            sizes = suffixes + length - 1
+            places = _ranges(np.cumsum(sizes) - sizes, suffixes)
+            hashes.append(_Hashes(np.frombuffer(raw, np.uint8, offset=16 * (1 + n + m))).every(length)[places])
+            ids.append(np.repeat(docs, suffixes))
+        hashes.append(strings.view(np.uint64))
+        ids.append(string_ids)
+        counts.append(suffixes.sum() + m)
     hashes, ids = np.concatenate(hashes), np.concatenate(ids)
     order = np.argsort(hashes)
     hashes, ids = hashes[order], ids[order]
@@ -205,22 +249,27 @@ def _answers(row: dict, name: str) -> dict[int, bytes]:
     return {x["bucket"]: x["answer"] for x in row[name] or []}
 
 
-def _removed(block: _Block, length: int, answers: dict[int, bytes]) -> np.ndarray:
+def _removed(block: _Block, answers: dict[int, bytes]) -> np.ndarray:
     """Whether each byte of the block belongs to a repeated passage."""
     counts = block.count[block.live]
     sent = counts[block.first]
     offsets = np.cumsum(sent) - sent
-    flags = np.zeros(sent.sum(), bool)
+    flags, string_flags = np.zeros(sent.sum(), bool), np.zeros(len(block.strings), bool)
     for bucket, bits in answers.items():
         a, b = np.searchsorted(block.bucket, [bucket, bucket + 1])
-        part = slice(offsets[a], offsets[a] + sent[a:b].sum())
-        flags[part] = np.unpackbits(np.frombuffer(_unpack(bits), np.uint8), count=part.stop - part.start)
+        n, strings = sent[a:b].sum(), slice(*block.string_cuts[bucket:bucket + 2])
+        found = np.unpackbits(np.frombuffer(_unpack(bits), np.uint8), count=n + strings.stop - strings.start)
+        if n:
+            flags[offsets[a]:offsets[a] + n] = found[:n]
+        string_flags[strings] = found[n:]
     # Copies within the block repeat their first place if that has a smaller id, or share its answer.
     docs = block.ids[block.doc[block.live]]
     copy = np.repeat(docs > docs[block.first][block.same], counts)
     hit = flags[_ranges(offsets[block.same], counts)] | copy
-    places = _ranges(block.run[block.live], counts)[hit]
-    edges = np.bincount(places, minlength=len(block.data) + 1) - np.bincount(places + length,
+    docs = block.owners(block.places)
+    string_hit = string_flags[block.string_same] | (docs > docs[block.string_first][block.string_same])
+    places = np.concatenate([_ranges(block.run[block.live], counts)[hit], block.places[string_hit]])
+    edges = np.bincount(places, minlength=len(block.data) + 1) - np.bincount(places + block.length,
                                                                              minlength=len(block.data) + 1)
     return np.cumsum(edges)[:len(block.data)] > 0
 
@@ -254,22 +303,15 @@ def remove_repeats(docs: DataFrame, length: int = 50, whole_characters: bool = F
         for row in (row for batch in batches for row in batch.to_pylist()):
             block = _Block(row["rows"], length, buckets)
             block.passages(_answers(row, "keys"))
-            block.distinct(length)
-            runs = block.live[block.first]
-            asked = []
-            for bucket in np.unique(block.bucket):
-                part = runs[slice(*np.searchsorted(block.bucket, [bucket, bucket + 1]))]
-                text = block.data[_ranges(block.run[part], block.count[part] + length - 1)]
-                head = len(part).to_bytes(8, "little") + block.ids[block.doc[part]].tobytes() + block.count[part].tobytes()
-                asked.append((int(bucket), _pack(head + text.tobytes())))
-            yield _questions(row["block"], asked)
+            block.distinct()
+            yield _questions(row["block"], list(block.asked_passages()))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (row for batch in batches for row in batch.to_pylist()):
             block = _Block(row["rows"], length, buckets)
             block.passages(_answers(row, "keys"))
-            block.distinct(length)
-            gone = _removed(block, length, _answers(row, "passages"))
+            block.distinct()
+            gone = _removed(block, _answers(row, "passages"))
             if whole_characters and len(gone):
                 begins = np.flatnonzero((block.data & 0xC0) != 0x80)
                 gone = np.repeat(np.logical_and.reduceat(gone, begins), np.diff(np.append(begins, len(gone))))
@@ -286,11 +328,16 @@ def remove_repeats(docs: DataFrame, length: int = 50, whole_characters: bool = F
             numbers = [block.sizes, total[ends] - total[block.starts], spans[ends] - spans[block.starts]]
             yield pa.RecordBatch.from_arrays([*columns, *(pa.array(n) for n in numbers)], out.names)
 
+    most = BUCKET_BYTES / KEY_PART / (2 * length)
+
+    def answer_keys(table: pa.Table) -> pa.Table:
+        return _answer_keys(most, table)
+
     def answer_passages(table: pa.Table) -> pa.Table:
         return _answer_passages(length, table)
 
     questions = "block long, bucket int, asked binary"
-    keys = materialize(_exchange(blocks.select("block", "rows").mapInArrow(ask_keys, questions), _answer_keys, "keys"))
+    keys = materialize(_exchange(blocks.select("block", "rows").mapInArrow(ask_keys, questions), answer_keys, "keys"))
     with_keys = blocks.select("block", "rows").join(keys, "block", "left")
     passages = _exchange(with_keys.mapInArrow(ask_passages, questions), answer_passages, "passages")
     out = StructType([StructField(f.name, BinaryType()) if f.name == text_column else f for f in docs.schema]
