@@ -27,11 +27,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages of 100 bytes or more that a document with a smaller id also holds.
+    """Cut passages of over 50 words that a document with a smaller id also holds.
 
-    Fifty words are never shorter than that.  All documents stay.
+    Shorter ones, such as a shared sentence or licence line, and all documents stay.
     """
-    cut = repeated_text.remove_repeats(docs, length=100, whole_characters=True)
+    cut = repeated_text.remove_repeats(docs, length=51, words=True)
     text = F.col("text").cast("string")
     return (cut.withColumn("text", text).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
             .select(*docs.columns))

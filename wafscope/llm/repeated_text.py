@@ -13,6 +13,9 @@ them, and the answers come back as bits in the same order.  A short string amid
 ever differing text makes a new passage at each place, all under one key.  Such
 a key's passages are not sent; the fingerprint of every whole string in them is,
 to a bucket of its own, so that no bucket grows with a frequent line.
+
+Passages may also be measured in words.  A text is then a sequence of its words'
+fingerprints in place of bytes, and all strings under shared keys are spread.
 """
 
 from __future__ import annotations
@@ -25,10 +28,10 @@ from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from wafscope.llm.batches import text_slices
-from wafscope.llm.words import _BASE, _INVERSE, _powers, mix
+from wafscope.llm.words import _BASE, _INVERSE, _IS_SPACE, _powers, mix
 from wafscope.operators.common import materialize
 
-#: Bytes of the short strings whose fingerprints are the first digit.
+#: Bytes (or words) of the short strings whose fingerprints are the first digit.
 SHORT = 20
 #: Bytes of text in a block, and for each bucket.
 BLOCK_BYTES, BUCKET_BYTES = 3 << 20, 4 << 20
@@ -47,17 +50,17 @@ def _unpack(blob: bytes) -> bytes:
 
 
 class _Hashes:
-    """Hashes of any byte ranges of a text, from running sums."""
+    """Hashes of any ranges of a sequence of random values, from running sums."""
 
-    def __init__(self, data: np.ndarray):
-        self.sums = _powers(_BASE, len(data))
-        self.sums[1:] = _VALUES[data] * self.sums[:-1]
+    def __init__(self, values: np.ndarray):
+        self.sums = _powers(_BASE, len(values))
+        self.sums[1:] = values * self.sums[:-1]
         self.sums[0] = 0
         np.cumsum(self.sums, dtype=np.uint64, out=self.sums)
-        self.scale = _powers(_INVERSE, len(data))
+        self.scale = _powers(_INVERSE, len(values))
 
     def every(self, size: int) -> np.ndarray:
-        """Of the ``size`` bytes from each position on."""
+        """Of the ``size`` values from each position on."""
         return mix((self.sums[size:] - self.sums[:-size]) * self.scale[:len(self.sums) - size])
 
     def ranges(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -79,23 +82,49 @@ def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
 
 
+def _words(text: np.ndarray, text_starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word begins and ends.
+
+    Spaces part words.  Chinese and Japanese are written without them, so that
+    each of their characters (U+3000 to U+9FFF) is a word.
+    """
+    space, wide = _IS_SPACE[text], (text >= 0xE3) & (text <= 0xE9)
+    new = wide.copy()
+    new[1:] |= space[:-1]
+    new[3:] |= wide[:-3]
+    new[text_starts[text_starts < len(text)]] = True
+    new &= ~space
+    begins, stops = np.flatnonzero(new), np.flatnonzero(new | space)
+    return begins, np.append(stops, len(text))[np.searchsorted(stops, begins, side="right")]
+
+
 class _Block:
-    """A block's documents in id order, and the runs of suffixes that share a key."""
+    """A block's documents in id order, and the runs of suffixes that share a key.
+
+    ``data`` has the texts' bytes or the fingerprints of their words; ``starts``,
+    ``sizes`` and all places count in it.
+    """
 
-    def __init__(self, blob: bytes, length: int, buckets: int):
+    def __init__(self, blob: bytes, length: int, buckets: int, words: bool):
         self.rows, self.length = pa.ipc.open_stream(_unpack(blob)).read_all(), length
         self.edges = np.array([i * (1 << 64) // buckets for i in range(1, buckets)], np.uint64)
         texts = [text or b"" for text in self.rows["_text"].to_pylist()]
         self.ids = self.rows["_id"].to_numpy()
-        self.sizes = np.array([len(text) for text in texts], np.int64)
-        self.data = np.frombuffer(b"".join(texts), np.uint8)
-        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.text_sizes = self.sizes = np.array([len(text) for text in texts], np.int64)
+        self.text = self.data = np.frombuffer(b"".join(texts), np.uint8)
+        self.text_starts = self.starts = np.cumsum(self.sizes) - self.sizes
+        self.words = words
+        if words:
+            self.begins, ends = _words(self.text, self.text_starts)
+            self.data = _Hashes(_VALUES[self.text]).ranges(self.begins, ends)
+            self.starts = np.searchsorted(self.begins, self.text_starts)
+            self.sizes = np.diff(np.append(self.starts, len(self.begins)))
         places = _ranges(self.starts, np.maximum(self.sizes - length + 1, 0))
         if not len(places):
             self.run = self.count = self.key = self.doc = self.keys = np.zeros(0, np.int64)
             self.cuts = np.zeros(buckets + 1, np.int64)
             return
-        self.hashes = _Hashes(self.data)
+        self.hashes = _Hashes(self.data if words else _VALUES[self.data])
         # Least values lie close to 0; spread again, they fill all buckets alike.
         least = mix(_least_ahead(self.hashes.every(SHORT), length - SHORT + 1)[places])
         new = np.flatnonzero(np.concatenate([[True], (least[1:] != least[:-1]) | (np.diff(places) != 1)]))
@@ -133,6 +162,8 @@ class _Block:
             bits = (b - a + 7) // 8
             repeated[a:b] = np.unpackbits(np.frombuffer(answer[:bits], np.uint8), count=b - a)
             spread[a + np.frombuffer(answer[bits:], "<u4").astype(np.int64)] = True
+        if self.words:
+            spread = repeated
         self.live = np.flatnonzero((repeated & ~spread)[self.key])
         runs = np.flatnonzero(spread[self.key])
         self.places = _ranges(self.run[runs], self.count[runs])
@@ -159,6 +190,16 @@ class _Block:
         """Ids of the documents that hold these places."""
         return self.ids[np.searchsorted(self.starts, places, side="right") - 1]
 
+    def in_bytes(self, gone: np.ndarray) -> np.ndarray:
+        """Flags of ``data`` as flags of the texts' bytes; a word's go on to the next word."""
+        if not self.words:
+            return gone
+        text_ends = np.repeat(self.text_starts + self.text_sizes, self.sizes)
+        stops = np.minimum(np.append(self.begins, len(self.text))[1:], text_ends)
+        edges = (np.bincount(self.begins[gone], minlength=len(self.text) + 1)
+                 - np.bincount(stops[gone], minlength=len(self.text) + 1))
+        return np.cumsum(edges)[:len(self.text)] > 0
+
     def asked_passages(self) -> Iterator[tuple[int, bytes]]:
         """For each bucket, its passages and its strings' fingerprints, with the smallest id here that holds each."""
         runs, string_ids = self.live[self.first], self.owners(self.places[self.string_first])
@@ -223,7 +264,7 @@ def _answer_passages(length: int, table: pa.Table) -> pa.Table:
         if n:
             sizes = suffixes + length - 1
             places = _ranges(np.cumsum(sizes) - sizes, suffixes)
-            hashes.append(_Hashes(np.frombuffer(raw, np.uint8, offset=16 * (1 + n + m))).every(length)[places])
+            hashes.append(_Hashes(_VALUES[np.frombuffer(raw, np.uint8, offset=16 * (1 + n + m))]).every(length)[places])
             ids.append(np.repeat(docs, suffixes))
         hashes.append(strings.view(np.uint64))
         ids.append(string_ids)
@@ -271,18 +312,18 @@ def _removed(block: _Block, answers: dict[int, bytes]) -> np.ndarray:
     places = np.concatenate([_ranges(block.run[block.live], counts)[hit], block.places[string_hit]])
     edges = np.bincount(places, minlength=len(block.data) + 1) - np.bincount(places + block.length,
                                                                              minlength=len(block.data) + 1)
-    return np.cumsum(edges)[:len(block.data)] > 0
+    return block.in_bytes(np.cumsum(edges)[:len(block.data)] > 0)
 
 
-def remove_repeats(docs: DataFrame, length: int = 50, whole_characters: bool = False, id_column: str = "doc_id",
+def remove_repeats(docs: DataFrame, length: int = 50, words: bool = False, id_column: str = "doc_id",
                    text_column: str = "text") -> DataFrame:
     """``docs`` without the bytes of any ``length``-byte string that also starts in a document with a smaller id.
 
     Texts are taken as UTF-8 and judged as they came in, so overlapping strings
     all count.  ``text_column`` becomes the bytes that are left (binary);
     ``n_bytes``, ``n_removed`` and ``n_spans`` (runs of removed bytes) are added
-    and replace columns of those names.  With ``whole_characters`` a character
-    that is removed in part stays.
+    and replace columns of those names.  With ``words``, ``length`` counts words
+    whatever space is between them, and each word goes with the space after it.
 
     Null texts count as empty.  Rows with a null id come after all others; rows
     with equal ids take nothing from each other.  All rows are returned.
@@ -296,36 +337,34 @@ def remove_repeats(docs: DataFrame, length: int = 50, whole_characters: bool = F
 
     def ask_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (row for batch in batches for row in batch.to_pylist()):
-            asked = list(_Block(row["rows"], length, buckets).asked())
+            asked = list(_Block(row["rows"], length, buckets, words).asked())
             yield _questions(row["block"], asked)
 
     def ask_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (row for batch in batches for row in batch.to_pylist()):
-            block = _Block(row["rows"], length, buckets)
+            block = _Block(row["rows"], length, buckets, words)
             block.passages(_answers(row, "keys"))
             block.distinct()
             yield _questions(row["block"], list(block.asked_passages()))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (row for batch in batches for row in batch.to_pylist()):
-            block = _Block(row["rows"], length, buckets)
+            block = _Block(row["rows"], length, buckets, words)
             block.passages(_answers(row, "keys"))
             block.distinct()
             gone = _removed(block, _answers(row, "passages"))
-            if whole_characters and len(gone):
-                begins = np.flatnonzero((block.data & 0xC0) != 0x80)
-                gone = np.repeat(np.logical_and.reduceat(gone, begins), np.diff(np.append(begins, len(gone))))
-            ends = block.starts + block.sizes
+            starts, sizes = block.text_starts, block.text_sizes
+            ends = starts + sizes
             total = np.concatenate([[0], np.cumsum(gone)])
             begins = gone & ~np.concatenate([[False], gone])[:-1]
-            begins[block.starts[block.sizes > 0]] = gone[block.starts[block.sizes > 0]]
+            begins[starts[sizes > 0]] = gone[starts[sizes > 0]]
             spans = np.concatenate([[0], np.cumsum(begins)])
-            kept = block.data[~gone].tobytes()
-            at = np.arange(len(block.data) + 1) - total
-            texts = [kept[at[a]:at[b]] for a, b in zip(block.starts, ends)]
+            kept = block.text[~gone].tobytes()
+            at = np.arange(len(block.text) + 1) - total
+            texts = [kept[at[a]:at[b]] for a, b in zip(starts, ends)]
             columns = [pa.array(texts, pa.binary()) if name == text_column else block.rows[f"c_{name}"].combine_chunks()
                        for name in names]
-            numbers = [block.sizes, total[ends] - total[block.starts], spans[ends] - spans[block.starts]]
+            numbers = [sizes, total[ends] - total[starts], spans[ends] - spans[starts]]
             yield pa.RecordBatch.from_arrays([*columns, *(pa.array(n) for n in numbers)], out.names)
 
     most = BUCKET_BYTES / KEY_PART / (2 * length)
