@@ -100,6 +100,18 @@ def test_shards_are_even_and_gapless(documents):
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
 
 
+def test_rewritten_shards_hold_every_row(spark, documents, scratch):  # noqa: F811
+    old = F.when(F.col("doc_id") < 70, F.col("doc_id") % 4).otherwise(5)
+    placed = resharding.reshard(documents, old, 2, old_shards=6).cache()
+    folder = f"{scratch}/shards"
+    assert resharding.rewrite_changed(documents, placed, folder, old) == [0, 1, 2, 3, 5]
+    written = spark.read.parquet(folder)
+    assert Counter(written.select(*documents.columns).collect()) == Counter(documents.collect())
+    places = [r[:] for r in written.select("shard", "slot", "doc_id").collect()]
+    assert Counter(places) == Counter(r[:] for r in placed.select("shard", "slot", "doc_id").collect())
+    assert {shard for shard, _, _ in places} == {0, 1}
+
+
 def test_transfers_move_the_fewest_bytes():
     flow = resharding.cheapest_transfers([10, 0, 2], [4, 4, 4])
     assert [sum(row) for row in flow] == [10, 0, 2] and [sum(col) for col in zip(*flow)] == [4, 4, 4]

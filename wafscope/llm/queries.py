@@ -8,11 +8,14 @@ texts, and returns one row per document, vector, piece or match.
 from __future__ import annotations
 
 import os
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from wafscope.llm import (embedding_dedup, language_model, near_dedup, packing,
                           piece_lattice, repeated_text, resharding, token_counts, top_k, toxicity)
+from wafscope.operators.common import materialize
+from wafscope.session import work_dir
 from wafscope.sources.tables import table_path
 
 
@@ -76,10 +79,18 @@ def even_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Documents that arrive sharded by source, placed in 8 shards of nearly equal bytes.
 
     One large source overfills its shard; the fewest bytes that even the sizes out move.
+    Shards that change are written to the shared folder, and their rows come from there.
     """
-    old = F.pmod(F.xxhash64("source"), F.lit(8))
-    placed = resharding.reshard(_table(spark, sf_dir, "documents"), old, shards=8)
-    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+    docs, old = _table(spark, sf_dir, "documents"), F.pmod(F.xxhash64("source"), F.lit(8)).cast("int")
+    placed = materialize(resharding.reshard(docs, old, shards=8))
+    folder = work_dir(spark, "shards", uuid4().hex)
+    changed = resharding.rewrite_changed(docs, placed, folder, old)
+    columns = ["doc_id", "size", "text_crc32", "old_shard", "shard", "slot"]
+    rows = placed.where(~F.col("shard").isin(changed)).select(*columns)
+    if changed:
+        written = spark.read.parquet(folder).select("*", *resharding.measured(F.col("text")), old.alias("old_shard"))
+        rows = rows.unionByName(written.select(*columns))
+    return rows.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"), "old_shard")
 
 

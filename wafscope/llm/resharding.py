@@ -6,6 +6,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from wafscope.functions.fingerprint import row_fingerprint
 from wafscope.operators.common import materialize
 
 #: Rows that are ordered together, about; bounds a window's partition.
@@ -59,13 +60,20 @@ def _position(offset: Column, within: Column) -> Column:
     return F.coalesce(offset, F.lit(0)) + within
 
 
+def measured(text: Column) -> list[Column]:
+    """``size``, the UTF-8 bytes of a text plus 1, and ``text_crc32``."""
+    return [(F.coalesce(F.octet_length(text), F.lit(0)) + 1).cast("long").alias("size"),
+            F.crc32(text.cast("binary")).alias("text_crc32")]
+
+
 def reshard(docs: DataFrame, old_shard: Column, shards: int, old_shards: int | None = None,
             id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Place every row in shards 0 to ``shards`` - 1 of nearly equal bytes.
 
     ``old_shard`` tells where a row is now (null counts as 0).  Returns the id,
     ``size`` (UTF-8 bytes of the text plus 1), ``text_crc32``, ``old_shard``,
-    ``shard`` and ``slot``, the row's gapless place in its shard.  Old shards
+    ``shard``, ``slot``, the row's gapless place in its shard, and ``row``, a
+    fingerprint by which ``rewrite_changed`` finds the row again.  Old shards
     keep their largest texts and give away blocks of smaller ones, so that sizes
     differ by about one small text.  Null texts count as empty but have a null
     checksum; null ids and repeated rows each get their own slot; an empty table
@@ -73,12 +81,11 @@ def reshard(docs: DataFrame, old_shard: Column, shards: int, old_shards: int | N
     running sums inside blocks of about ``BLOCK_ROWS`` rows plus block offsets.
     """
     old_shards = old_shards or shards
-    text = F.col(text_column)
     rows = docs.select(
         F.col(id_column).alias("id"),
-        (F.coalesce(F.octet_length(text), F.lit(0)) + 1).cast("long").alias("size"),
-        F.crc32(text.cast("binary")).alias("text_crc32"),
-        F.coalesce(old_shard.cast("int"), F.lit(0)).alias("old_shard"))
+        *measured(F.col(text_column)),
+        F.coalesce(old_shard.cast("int"), F.lit(0)).alias("old_shard"),
+        row_fingerprint(docs).alias("row"))
     totals = {r["old_shard"]: (r["n"], r["bytes"]) for r in
               rows.groupBy("old_shard").agg(F.count("*").alias("n"), F.sum("size").alias("bytes")).collect()}
     if set(totals) - set(range(old_shards)):
@@ -95,7 +102,7 @@ def reshard(docs: DataFrame, old_shard: Column, shards: int, old_shards: int | N
     before = Window.partitionBy("old_shard").orderBy("scale", "part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (rows.groupBy(*block).agg(F.sum("size").alias("bytes"))
                .select(*block, F.sum("bytes").over(before).alias("offset")))
-    inside = Window.partitionBy(*block).orderBy("id", "text_crc32", "size")
+    inside = Window.partitionBy(*block).orderBy("id", "text_crc32", "size", "row")
     middle = _position(F.col("offset"), F.sum("size").over(inside.rowsBetween(Window.unboundedPreceding, 0))
                        - F.col("size") / 2)
     placed = materialize(rows.join(offsets, block).withColumn("shard", _target(middle, flow)).drop("offset"))
@@ -103,10 +110,10 @@ def reshard(docs: DataFrame, old_shard: Column, shards: int, old_shards: int | N
     group = ["shard", *block]
     before = Window.partitionBy("shard").orderBy(*block).rowsBetween(Window.unboundedPreceding, -1)
     slots = placed.groupBy(*group).agg(F.count("*").alias("n")).select(*group, F.sum("n").over(before).alias("offset"))
-    within = F.row_number().over(Window.partitionBy(*group).orderBy("id", "text_crc32", "size")) - 1
+    within = F.row_number().over(Window.partitionBy(*group).orderBy("id", "text_crc32", "size", "row")) - 1
     return (placed.join(slots, group)
             .select(F.col("id").alias(id_column), "size", "text_crc32", "old_shard", "shard",
-                    _position(F.col("offset"), within).cast("long").alias("slot")))
+                    _position(F.col("offset"), within).cast("long").alias("slot"), "row"))
 
 
 def _target(middle: Column, flow: list[list[int]]) -> Column:
@@ -125,16 +132,24 @@ def _target(middle: Column, flow: list[list[int]]) -> Column:
     return reduce(lambda rest, case: F.when(F.col("old_shard") == case[0], case[1]).otherwise(rest), cases, F.lit(0))
 
 
-def rewrite_changed(docs: DataFrame, placed: DataFrame, folder: str, id_column: str = "doc_id") -> list[int]:
+def rewrite_changed(docs: DataFrame, placed: DataFrame, folder: str, old_shard: Column) -> list[int]:
     """Write the shards that gained or lost rows as ``folder/shard=N``; returns their numbers.
 
-    Ids must be unique.  Shards that keep exactly their rows are neither read nor
-    written; partitions of other shards in ``folder`` stay as they are.
+    ``placed`` comes from ``reshard`` with the same ``docs`` and ``old_shard``.
+    Rows are written with all columns and their ``slot``, which with ``shard``
+    replaces a column of that name.  ``folder`` must be new, so that nothing is
+    overwritten: a changed shard without files there has become empty.  Shards
+    that keep exactly their rows are not written.  Null ids and repeated rows are
+    written like all others.
     """
     moved = placed.where("shard <> old_shard").select(F.explode(F.array("shard", "old_shard")).alias("shard"))
     changed = sorted(r["shard"] for r in moved.distinct().collect())
-    target = placed.where(F.col("shard").isin(changed)).select(F.col(id_column).alias("_id"), "shard", "slot")
-    (docs.drop("shard", "slot").join(target, F.col(id_column) == F.col("_id")).drop("_id")
-     .repartition("shard", F.floor(F.col("slot") / BLOCK_ROWS)).sortWithinPartitions("shard", "slot")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("shard").parquet(folder))
+    if changed:
+        target = placed.where(F.col("shard").isin(changed)).select("row", "shard", "slot")
+        names = [name for name in docs.columns if name not in ("shard", "slot")]
+        # Equal rows are one text with several places.
+        texts = (docs.where(F.coalesce(old_shard.cast("int"), F.lit(0)).isin(changed))
+                 .select(row_fingerprint(docs).alias("row"), F.struct(*names).alias("columns")).dropDuplicates(["row"]))
+        (texts.join(target, "row").select("columns.*", "shard", "slot").sortWithinPartitions("shard", "slot")
+         .write.partitionBy("shard").parquet(folder))
     return changed
