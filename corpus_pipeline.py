@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from wafscope.functions.fingerprint import row_fingerprint
 from wafscope.llm import near_dedup, packing, repeated_text, toxicity
 from wafscope.llm.queries import tokenizer_file
 from wafscope.session import work_dir
@@ -21,9 +22,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of documents with a 5-word shingle similarity of 0.8 or more."""
-    dropped = near_dedup.near_duplicates(docs, words=5).where(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row, that of the smallest id, of each group of documents with a 5-word shingle similarity of 0.8 or more.
+
+    Rows are told apart by all their columns, not by id: of equal rows one stays,
+    texts that share an id are judged each by itself, and null ids come last.
+    """
+    rows = docs.withColumn("_row", row_fingerprint(docs)["h1"])
+    groups = near_dedup.near_duplicates(rows, words=5, id_column="_row").select("_row", "component_id").distinct()
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"].alias("_row")
+    kept = groups.join(rows.select("_row", "doc_id").distinct(), "_row").groupBy("component_id").agg(first)
+    return rows.join(kept, "_row", "left_semi").dropDuplicates(["_row"]).select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -26,3 +26,15 @@ def test_only_passages_of_over_50_words_are_cut(spark):  # noqa: F811
     want = texts | {4: "own é end", 6: "mine\n", 8: "own é", 9: ""}
     assert {i: r.text for i, r in found.items()} == want
     assert all(r.n_chars == len(r.text) for r in found.values())
+
+
+def test_near_duplicates_are_dropped_by_row(spark):  # noqa: F811
+    """Made-up rows: repeated ones, one id with two texts, and copies without an id."""
+    a, b, c, d = (" ".join(_words(name, 40)) for name in "abcd")
+    rows = [(1, a), (1, a), (2, a), (2, b), (None, b), (None, c), (None, c), (None, c + " more"), (4, d), (3, d),
+            (5, None), (6, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = [tuple(r) for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()]
+    without_id = [text for i, text in found if i is None]
+    assert len(without_id) == 1 and without_id[0] in (c, c + " more")
+    assert sorted(r[0] for r in found if r[0]) == [1, 2, 3, 5, 6] and {(1, a), (2, b), (3, d)} < set(found)
