@@ -1,14 +1,14 @@
-"""Cut out passages that already stand in another document, by sorting text suffixes to a limited depth.
+"""Cut out passages that already stand in another document, by grouping text suffixes to a limited depth.
 
-Suffixes are ordered by a most-significant-digit radix sort that looks no deeper
-than the length asked for.  A suffix's first digit is the smallest fingerprint
-of the short strings inside its first ``length`` bytes: equal passages have equal
-ones, and neighbouring suffixes mostly share theirs, so one key stands for a run
-of them.  Keys that only one document holds end there.  Suffixes under the others
-are sorted by the whole passage, and groups of equal ones are the repeats.
+Suffixes are grouped, not ordered, by fingerprints that look no deeper than the
+length asked for.  A suffix's key is the smallest fingerprint of the short
+strings inside its first ``length`` bytes: equal passages have equal ones, and
+neighbouring suffixes mostly share theirs, so one key stands for a run of them.
+Keys that only one document holds end there.  Suffixes under the others are
+grouped by a fingerprint of the whole passage, and these groups are the repeats.
 
 Texts travel in blocks of many documents.  Each pass sends a block's keys or
-passages to buckets by their leading digit, once however often a block holds
+passages to buckets by the leading bits of the key, once however often a block holds
 them, and the answers come back as bits in the same order.  A short string amid
 ever differing text makes a new passage at each place, all under one key.  Such
 a key's passages are not sent; the fingerprint of every whole string in them is,
@@ -31,7 +31,7 @@ from wafscope.llm.batches import text_slices
 from wafscope.llm.words import _BASE, _INVERSE, _IS_SPACE, _powers, mix
 from wafscope.operators.common import materialize
 
-#: Bytes (or words) of the short strings whose fingerprints are the first digit.
+#: Bytes (or words) of the short strings whose fingerprints are the keys.
 SHORT = 20
 #: Bytes of text in a block, and for each bucket.
 BLOCK_BYTES, BUCKET_BYTES = 3 << 20, 4 << 20
