@@ -12,8 +12,8 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from wafscope.llm import (embedding_dedup, language_model, near_dedup, packing,
-                          piece_lattice, repeated_text, resharding, token_counts, top_k, toxicity)
+from wafscope.llm import (centroids, embedding_dedup, language_model, near_dedup, packing, periodic_runs,
+                          piece_lattice, quality, repeated_text, resharding, token_counts, top_k, toxicity)
 from wafscope.operators.common import materialize
 from wafscope.session import work_dir
 from wafscope.sources.tables import table_path
@@ -105,3 +105,35 @@ def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     pieces = packing.pack(_table(spark, sf_dir, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"))
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
                          "sequence_id", "offset")
+
+
+def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Quality of every document; a fifth of the ids, by checksum, is never learned from."""
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 5 == 0
+    docs = _table(spark, sf_dir, "documents").select("doc_id", "text")
+    model = quality.fit(docs.where(~held_out), _table(spark, sf_dir, "labels"))
+    return (quality.score(docs, model)
+            .select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")))
+
+
+def periodic_passages(docs: DataFrame) -> DataFrame:
+    """How many stretches of each document repeat themselves, the longest one, and checksums of all and of what is left.
+
+    Of equally long stretches the first counts, then the one of the shortest period.
+    """
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"].alias("length"), (-r["start"]).alias("start"),
+                                                                 (-r["period"]).alias("period"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"].cast("string"), r["length"].cast("string"),
+                                                               r["period"].cast("string")), F.lit("\n")))
+    found = periodic_runs.collapse_runs(docs).withColumn("longest", longest)
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("longest.start")).alias("start"),
+        F.col("longest.length").alias("length"), (-F.col("longest.period")).alias("period"),
+        F.expr("1000 * longest.length div (-longest.period)").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("text", 256).alias("collapsed_sha256"))
+
+
+def vector_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The nearest of 16 centroids for every embedding of 64 numbers, after 3 rounds."""
+    found = centroids.cluster_vectors(_table(spark, sf_dir, "embeddings"), clusters=16, rounds=3)
+    return found.withColumn("centroid_sha256", F.sha2(F.array_join("centroid", ","), 256)).drop("centroid")
