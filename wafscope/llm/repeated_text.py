@@ -286,6 +286,13 @@ def _exchange(asked: DataFrame, answer: Callable[[pa.Table], pa.Table], name: st
     return answers.groupBy("block").agg(F.collect_list(F.struct("bucket", "answer")).alias(name))
 
 
+def _one_by_one(batches: Iterator[pa.RecordBatch], work: Callable[[dict], pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``work`` on each row, so that a task holds one block and its arrays at a time."""
+    for batch in batches:
+        for i in range(batch.num_rows):
+            yield work(batch.slice(i, 1).to_pylist()[0])
+
+
 def _answers(row: dict, name: str) -> dict[int, bytes]:
     return {x["bucket"]: x["answer"] for x in row[name] or []}
 
@@ -335,37 +342,34 @@ def remove_repeats(docs: DataFrame, length: int = 50, words: bool = False, id_co
     blocks = materialize(_blocks(docs, id_column, text_column))
     buckets = 1 + (blocks.agg(F.sum("bytes")).first()[0] or 0) // BUCKET_BYTES
 
-    def ask_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (row for batch in batches for row in batch.to_pylist()):
-            asked = list(_Block(row["rows"], length, buckets, words).asked())
-            yield _questions(row["block"], asked)
-
-    def ask_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (row for batch in batches for row in batch.to_pylist()):
-            block = _Block(row["rows"], length, buckets, words)
-            block.passages(_answers(row, "keys"))
-            block.distinct()
-            yield _questions(row["block"], list(block.asked_passages()))
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (row for batch in batches for row in batch.to_pylist()):
-            block = _Block(row["rows"], length, buckets, words)
-            block.passages(_answers(row, "keys"))
-            block.distinct()
-            gone = _removed(block, _answers(row, "passages"))
-            starts, sizes = block.text_starts, block.text_sizes
-            ends = starts + sizes
-            total = np.concatenate([[0], np.cumsum(gone)])
-            begins = gone & ~np.concatenate([[False], gone])[:-1]
-            begins[starts[sizes > 0]] = gone[starts[sizes > 0]]
-            spans = np.concatenate([[0], np.cumsum(begins)])
-            kept = block.text[~gone].tobytes()
-            at = np.arange(len(block.text) + 1) - total
-            texts = [kept[at[a]:at[b]] for a, b in zip(starts, ends)]
-            columns = [pa.array(texts, pa.binary()) if name == text_column else block.rows[f"c_{name}"].combine_chunks()
-                       for name in names]
-            numbers = [sizes, total[ends] - total[starts], spans[ends] - spans[starts]]
-            yield pa.RecordBatch.from_arrays([*columns, *(pa.array(n) for n in numbers)], out.names)
+    def ask_keys(row: dict) -> pa.RecordBatch:
+        return _questions(row["block"], list(_Block(row["rows"], length, buckets, words).asked()))
+
+    def found(row: dict) -> _Block:
+        block = _Block(row["rows"], length, buckets, words)
+        block.passages(_answers(row, "keys"))
+        block.distinct()
+        return block
+
+    def ask_passages(row: dict) -> pa.RecordBatch:
+        return _questions(row["block"], list(found(row).asked_passages()))
+
+    def cut(row: dict) -> pa.RecordBatch:
+        block = found(row)
+        gone = _removed(block, _answers(row, "passages"))
+        starts, sizes = block.text_starts, block.text_sizes
+        ends = starts + sizes
+        total = np.concatenate([[0], np.cumsum(gone)])
+        begins = gone & ~np.concatenate([[False], gone])[:-1]
+        begins[starts[sizes > 0]] = gone[starts[sizes > 0]]
+        spans = np.concatenate([[0], np.cumsum(begins)])
+        kept = block.text[~gone].tobytes()
+        at = np.arange(len(block.text) + 1) - total
+        texts = [kept[at[a]:at[b]] for a, b in zip(starts, ends)]
+        columns = [pa.array(texts, pa.binary()) if name == text_column else block.rows[f"c_{name}"].combine_chunks()
+                   for name in names]
+        numbers = [sizes, total[ends] - total[starts], spans[ends] - spans[starts]]
+        return pa.RecordBatch.from_arrays([*columns, *(pa.array(n) for n in numbers)], out.names)
 
     most = BUCKET_BYTES / KEY_PART / (2 * length)
 
@@ -376,12 +380,12 @@ def remove_repeats(docs: DataFrame, length: int = 50, words: bool = False, id_co
         return _answer_passages(length, table)
 
     questions = "block long, bucket int, asked binary"
-    keys = materialize(_exchange(blocks.select("block", "rows").mapInArrow(ask_keys, questions), answer_keys, "keys"))
+    keys = materialize(_exchange(blocks.select("block", "rows").mapInArrow(lambda rows: _one_by_one(rows, ask_keys), questions), answer_keys, "keys"))
     with_keys = blocks.select("block", "rows").join(keys, "block", "left")
-    passages = _exchange(with_keys.mapInArrow(ask_passages, questions), answer_passages, "passages")
+    passages = _exchange(with_keys.mapInArrow(lambda rows: _one_by_one(rows, ask_passages), questions), answer_passages, "passages")
     out = StructType([StructField(f.name, BinaryType()) if f.name == text_column else f for f in docs.schema]
                      + [StructField(name, LongType()) for name in ("n_bytes", "n_removed", "n_spans")])
-    return with_keys.join(passages, "block", "left").mapInArrow(cut, out)
+    return with_keys.join(passages, "block", "left").mapInArrow(lambda rows: _one_by_one(rows, cut), out)
 
 
 def _questions(block: int, asked: list[tuple[int, bytes]]) -> pa.RecordBatch:
