@@ -13,9 +13,10 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from wafscope.functions.text import encode_payload, with_headers_json
-from wafscope.operators import comparison, corpus_labels, metrics, samples, sampling, targets, verdicts
+from wafscope.operators import (comparison, corpus_labels, metrics, outages as outage, request_profiles, samples, sampling,
+                                targets, verdicts)
 from wafscope.operators.common import LEGITIMATE, MALICIOUS, materialize
-from wafscope.plans import entry, report, runs
+from wafscope.plans import entry, report, reruns, runs
 from wafscope.schemas import TABLE_SCHEMAS
 from wafscope.session import work_dir
 from wafscope.sources import config_docs, corpus, payloads
@@ -77,6 +78,16 @@ def outcome_labels(spark: SparkSession, root: str) -> DataFrame:
     return metrics.outcome_labels(_stored(spark, root))
 
 
+def request_difficulty(spark: SparkSession, root: str) -> DataFrame:
+    """Per request, which firewalls judged it wrongly."""
+    return request_profiles.request_difficulty(_stored(spark, root))
+
+
+def layered_defence(spark: SparkSession, root: str) -> DataFrame:
+    """The rates of every two firewalls one behind the other."""
+    return request_profiles.layered_defence(_stored(spark, root))
+
+
 # --- example requests ------------------------------------------------------------
 
 def true_positive_samples(spark: SparkSession, root: str) -> DataFrame:
@@ -298,6 +309,11 @@ def request_verdicts(spark: SparkSession, root: str) -> DataFrame:
     return verdicts.request_verdicts(_attempts(spark, root), _requests(spark, root), _targets(spark, root))
 
 
+def outages(spark: SparkSession, root: str, min_tries: int = outage.MIN_TRIES) -> DataFrame:
+    """When firewalls stopped answering, and how many requests fell into these times."""
+    return outage.outages(_attempts(spark, root), min_tries)
+
+
 # --- runs and reports ------------------------------------------------------------------
 
 def run_inputs(spark: SparkSession, root: str) -> runs.RunInputs:
@@ -328,6 +344,32 @@ def fast_run_scorecard(spark: SparkSession, root: str) -> DataFrame:
     return metrics.scorecard(results, assume_distinct=True)
 
 
+def _rerun(spark: SparkSession, root: str, name: str) -> tuple[DataFrame, DataFrame]:
+    """The stored results and those of a new run, which is kept apart from them."""
+    store = work_folder(spark, root, name, uuid4().hex)
+    return _stored(spark, root), runs.fresh_run(spark, run_inputs(spark, root), store, balance_files=False)
+
+
+def results_append(spark: SparkSession, root: str) -> DataFrame:
+    """The stored results with those of a new run added."""
+    inputs, opts = run_inputs(spark, root), runs.RunOptions()
+    runs.check_targets(inputs, opts)
+    store = work_folder(spark, root, "results_append", uuid4().hex)
+    reruns.append_run(_stored(spark, root), store)
+    reruns.append_run(runs.result_rows(inputs, opts), store)
+    return reruns.read_runs(spark, store)
+
+
+def rerun_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """Per firewall and test, whether a new run judges requests better than the stored one."""
+    return reruns.rerun_comparison(*_rerun(spark, root, "rerun_comparison"))
+
+
+def changed_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """The requests that a new run judges differently from the stored one."""
+    return reruns.changed_verdicts(*_rerun(spark, root, "changed_verdicts"))
+
+
 def reuse_report(spark: SparkSession, root: str) -> DataFrame:
     """Report records from the stored results and published scores, without new traffic."""
     return report.report_records(_stored(spark, root), published_scores_parse(spark, root),
