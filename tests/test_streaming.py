@@ -1,5 +1,6 @@
 import datetime
 import os
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -68,7 +69,7 @@ def test_compact_keeps_the_current_rows(spark, scratch):
     assert [r.batch_id for r in log.select("batch_id").distinct().collect()] == [live.COMPACTED]
 
 
-def test_replayed_batch_writes_the_same_snapshot(spark, scratch):
+def test_batch_that_runs_again_after_compaction_changes_nothing(spark, scratch):
     root = data_dir("sf0.001")
     src = os.path.join(scratch, "attempts")
     attempts = spark.read.parquet(f"{root}/response_attempts.parquet")
@@ -80,10 +81,16 @@ def test_replayed_batch_writes_the_same_snapshot(spark, scratch):
               .option("recursiveFileLookup", True).parquet(src))
     query = live.start(spark, stream, inputs, store, ckpt, runs.RunOptions(run_time=WHEN))
     query.awaitTermination()
-    last = query.lastProgress["batchId"]
-    from collections import Counter
-    before = Counter(tuple(r) for r in live.current_counts(spark, store).collect())
-    log = spark.read.parquet(live.log_path(store))
-    again = log.where(F.col("batch_id") == last).drop("batch_id").select(*runs.RESULT_COLUMNS)
-    live._write_counts(spark, store, again.checkpoint(eager=True), last)
-    assert Counter(tuple(r) for r in live.current_counts(spark, store).collect()) == before
+
+    def state():
+        return (Counter(map(tuple, live.current_results(spark, store).collect())),
+                live.live_scorecard(spark, store).collect())
+
+    before = state()
+    log = spark.read.schema(live.LOG_SCHEMA).parquet(live.log_path(store))
+    last = log.agg(F.max("batch_id")).first()[0]
+    again = log.where(F.col("batch_id") == last).drop("batch_id").checkpoint(eager=True)
+    assert last > 0 and again.count() > 0
+    live.compact(spark, store)
+    live.write_slice(again, store, last)
+    assert state() == before

@@ -6,107 +6,51 @@ attempt that got an answer, which is a running minimum: Structured
 Streaming keeps it as aggregation state per pair, so a late attempt with a
 lower number replaces the verdict and a repeated row changes nothing.
 
-Each micro-batch emits the pairs whose verdict changed (update mode).
-``foreachBatch`` renders them into full result rows (a stream-static join
-with the rendered corpus) and writes them as that batch's slice of a change
-log, replacing the slice if the batch is replayed after a restart.  The
-current table is the newest row per key across the log, so restarting from
-the checkpoint neither loses nor doubles rows.  :func:`compact` folds the log
-into one slice when it grows long.
-
-The scorecard is kept current the same way: each batch writes a snapshot of
-the metric count table, equal to the previous snapshot plus the counts of the
-changed pairs' new rows minus those of their previous rows.  Both are read
-as of the batches before it, so a replayed batch writes the same snapshot.
+Each micro-batch emits the pairs it touched (update mode) and writes their
+verdicts, a few narrow columns, as its slice of a log.  It reads neither the
+corpus nor earlier slices, so its cost follows the number of new attempts.  A
+batch that runs again after a restart replaces its own slice.
+
+Readers take the newest verdict per pair and join it with the corpus, which is
+rendered once per start.  The scorecard reads only the columns it counts.
+:func:`compact` folds the log into one slice when it grows long; a batch that
+runs again after that writes verdicts that the slice already holds, which
+changes no result.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from wafscope.operators import metrics, targets as TG, verdicts as V
+from wafscope.operators import metrics, verdicts as V
 from wafscope.operators.common import materialize, require_rows
 from wafscope.plans import runs
-from wafscope.schemas import RESULT_COLUMNS, RESULTS
 
-KEY = ["waf_name", "source_file", "source_pos"]
+KEY = V.KEY
+LOG_SCHEMA = ("waf_name string, source_file string, source_pos long, machine_name string, recorded_at timestamp_ntz, "
+              "response_status_code int, is_blocked boolean, batch_id long")
+#: The slice of compacted verdicts: older than any batch.
+COMPACTED = -1
 
 
 def log_path(store: str) -> str:
-    return store.rstrip("/") + "/results_log"
+    return store.rstrip("/") + "/verdict_log"
 
 
 def requests_path(store: str) -> str:
     return store.rstrip("/") + "/rendered_requests"
 
 
-def counts_path(store: str) -> str:
-    return store.rstrip("/") + "/count_snapshots"
-
-
-def _log_schema() -> T.StructType:
-    return T.StructType(RESULTS.fields + [T.StructField("batch_id", T.LongType())])
-
-
-def _count_rows(rows: DataFrame, sign: int) -> DataFrame:
-    counts = metrics.outcome_counts(rows, assume_distinct=True)
-    return counts.withColumn("rows", F.col("rows") * F.lit(sign))
-
-
-def _write_counts(spark: SparkSession, store: str, rows: DataFrame, batch_id: int) -> None:
-    """Snapshot ``batch_id`` of the count table: the previous snapshot plus this batch's change."""
-    log = spark.read.schema(_log_schema()).parquet(log_path(store))
-    earlier = log.where(F.col("batch_id") < F.lit(batch_id))
-    touched = rows.select(*KEY).distinct()
-    previous_rows = (earlier.join(touched, KEY, "left_semi")
-                     .groupBy(*KEY).agg(F.max_by(F.struct(*RESULT_COLUMNS), "batch_id").alias("r"))
-                     .select("r.*"))
-    change = _count_rows(rows, 1).unionByName(_count_rows(previous_rows, -1))
-    parts = [change]
-    snapshots = _snapshots(spark, store)
-    if snapshots is not None:
-        last = snapshots.where(F.col("batch_id") < F.lit(batch_id)).agg(F.max("batch_id")).first()[0]
-        if last is not None:
-            parts.append(snapshots.where(F.col("batch_id") == F.lit(last)).drop("batch_id"))
-    total = parts[0]
-    for part in parts[1:]:
-        total = total.unionByName(part)
-    snapshot = (total.groupBy(*metrics.COUNT_KEYS).agg(F.sum("rows").alias("rows"))
-                .where(F.col("rows") != 0).withColumn("batch_id", F.lit(batch_id).cast("long")))
-    (snapshot.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(counts_path(store)))
-
-
-def _snapshots(spark: SparkSession, store: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(counts_path(store))
-    except AnalysisException:
-        return None
-
-
 def verdict_updates(attempts: DataFrame, targets: DataFrame, opts: runs.RunOptions) -> DataFrame:
     """Streaming running verdict per configured (target, request) pair."""
     configured = attempts.join(V.configured_names(targets), "waf_name", "left_semi")
-    counted = ((F.col("attempt_no") >= 1) & (F.col("attempt_no") <= opts.max_attempts)
-               & F.col("status_code").isNotNull())
-    blocked = (F.col("status_code") != 0) & TG.is_blocked(F.col("status_code"), F.col("body"),
-                                                         opts.statuses, opts.marker)
-    per_attempt = configured.select(*KEY, F.when(counted, F.struct(
-        "attempt_no", "status_code", blocked.alias("is_blocked"))).alias("a"))
-    return per_attempt.groupBy(*KEY).agg(F.min("a").alias("w"))
-
-
-def _rows_for(updates: DataFrame, rendered: DataFrame, targets: DataFrame, opts: runs.RunOptions) -> DataFrame:
-    run_time = runs.run_time_column(opts)
-    joined = (updates.join(rendered, V.REQUEST_KEY, "inner")
-              .join(F.broadcast(targets.select("waf_name", "destination_url")), "waf_name", "inner"))
-    return joined.select(
-        "method", "url", "headers", "data", F.lit(opts.machine).alias("machine_name"), "destination_url",
-        "waf_name", run_time.cast("timestamp_ntz").alias("recorded_at"), "test_name", "dataset_type",
-        F.coalesce(F.col("w.status_code"), F.lit(0)).alias("response_status_code"),
-        F.coalesce(F.col("w.is_blocked"), F.lit(False)).alias("is_blocked"),
-        "test_id", "category", "source_file", "source_pos", "headers_len")
+    return V.classify_responses(configured, opts.max_attempts, opts.statuses, opts.marker)
+
+
+def write_slice(verdicts: DataFrame, store: str, batch_id: int) -> None:
+    """Write ``verdicts`` as the log's slice ``batch_id``, in place of an earlier one of that number."""
+    (verdicts.withColumn("batch_id", F.lit(batch_id).cast("long"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(log_path(store)))
 
 
 def start(spark: SparkSession, attempts_stream: DataFrame, inputs: runs.RunInputs, store: str,
@@ -118,57 +62,48 @@ def start(spark: SparkSession, attempts_stream: DataFrame, inputs: runs.RunInput
     catch-up run); otherwise the query runs on ``processing_time`` triggers.
     """
     opts = opts or runs.RunOptions()
-    targets = inputs.targets()
-    # Render the corpus once per start; every micro-batch joins its changed
-    # pairs against this table instead of re-rendering the corpus.
-    runs.rendered_requests(inputs.requests, inputs.category_map).write.mode("overwrite").parquet(
-        requests_path(store))
-    rendered = spark.read.parquet(requests_path(store))
-    updates = verdict_updates(attempts_stream, targets, opts)
+    runs.rendered_requests(inputs.requests, inputs.category_map).write.mode("overwrite").parquet(requests_path(store))
+    runs.save_targets(inputs.target_lists, inputs.list_id, store)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = _rows_for(batch, rendered, targets, opts).withColumn("batch_id", F.lit(batch_id).cast("long"))
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(log_path(store)))
-        written = spark.read.schema(_log_schema()).parquet(log_path(store)).where(
-            F.col("batch_id") == F.lit(batch_id)).drop("batch_id")
-        _write_counts(spark, store, written, batch_id)
-
-    writer = (updates.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-              .foreachBatch(write_batch))
+        write_slice(batch.select(*KEY, F.lit(opts.machine).alias("machine_name"),
+                                 runs.run_time_column(opts).cast("timestamp_ntz").alias("recorded_at"),
+                                 F.col("status_code").alias("response_status_code"), "is_blocked"), store, batch_id)
+
+    writer = (verdict_updates(attempts_stream, inputs.targets(), opts).writeStream.outputMode("update")
+              .option("checkpointLocation", checkpoint).foreachBatch(write_batch))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime=processing_time or "1 minute")
     return writer.start()
 
 
-def current_results(spark: SparkSession, store: str) -> DataFrame:
-    """The results table as of the last written batch: the newest row per key."""
-    log = spark.read.schema(_log_schema()).parquet(log_path(store))
-    newest = log.groupBy(*KEY).agg(F.max_by(F.struct(*RESULT_COLUMNS), "batch_id").alias("r"))
-    return newest.select("r.*")
+def current_verdicts(spark: SparkSession, store: str, *columns: str) -> DataFrame:
+    """The newest verdict of every pair, as of the last written batch, with the ``columns`` asked for."""
+    log = spark.read.schema(LOG_SCHEMA).parquet(log_path(store))
+    newest = log.groupBy(*KEY).agg(F.max_by(F.struct(*columns), "batch_id").alias("v"))
+    return newest.select(*KEY, "v.*")
 
 
-#: The slice of compacted rows: older than any batch, so that a batch that is
-#: run again after a lost commit never overwrites it.
-COMPACTED = -1
+def current_results(spark: SparkSession, store: str) -> DataFrame:
+    """The results table: a full row for every pair of a configured target and a corpus request with attempts."""
+    verdicts = current_verdicts(spark, store, "machine_name", "recorded_at", "response_status_code", "is_blocked")
+    urls = runs.read_saved_targets(spark, store).select("waf_name", "destination_url")
+    return (verdicts.join(spark.read.parquet(requests_path(store)), V.REQUEST_KEY)
+            .join(F.broadcast(urls), "waf_name").select(*runs.RESULT_COLUMNS))
 
 
 def compact(spark: SparkSession, store: str) -> None:
-    """Replace the log by one slice holding the current rows; run between triggers."""
-    current = materialize(current_results(spark, store))
+    """Replace the log by one slice holding the newest verdicts; run between triggers."""
+    columns = ["machine_name", "recorded_at", "response_status_code", "is_blocked"]
+    current = materialize(current_verdicts(spark, store, *columns))
     (current.withColumn("batch_id", F.lit(COMPACTED).cast("long"))
      .write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy("batch_id").parquet(log_path(store)))
 
 
-def current_counts(spark: SparkSession, store: str) -> DataFrame:
-    """The count table as of the newest snapshot."""
-    snapshots = spark.read.parquet(counts_path(store))
-    newest = snapshots.agg(F.max("batch_id").alias("batch_id"))
-    return snapshots.join(newest, "batch_id", "left_semi").drop("batch_id")
-
-
 def live_scorecard(spark: SparkSession, store: str) -> DataFrame:
-    """Scorecard from the newest count snapshot; fails when no target has a score."""
-    return require_rows(metrics.scorecard_from_counts(materialize(current_counts(spark, store))),
-                        "live scorecard")
+    """Scorecard of the newest verdicts; fails when no target has a score."""
+    requests = spark.read.parquet(requests_path(store)).select(*V.REQUEST_KEY, "dataset_type", "category")
+    scored = current_verdicts(spark, store, "response_status_code", "is_blocked").join(requests, V.REQUEST_KEY)
+    counts = metrics.outcome_counts(scored, assume_distinct=True)
+    return require_rows(materialize(metrics.scorecard_from_counts(counts)), "live scorecard")
