@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from tests.oracle import assert_same_rows
+from wafscope import schemas
 from wafscope.operators import corpus_labels, sampling
 from wafscope.plans import jobs
-from wafscope.sources import corpus, payloads
+from wafscope.sources import corpus, payloads, request_files
 
 FILES = "path string, content string"
 
@@ -62,8 +63,8 @@ def test_the_last_of_repeated_keys_is_checked_and_kept(spark, scratch):
 def test_export_round_trip(spark, scratch, folder):
     reqs = spark.read.parquet(f"{data_dir(folder)}/corpus_requests.parquet")
     files = corpus.export_files(reqs)
-    corpus.write_files(files, scratch + "/out")
-    back = corpus.requests_from_files(corpus.classify_files(corpus.read_written_files(spark, scratch + "/out")))
+    request_files.write_corpus(reqs, scratch + "/out")
+    back = corpus.requests_from_files(corpus.classify_files(corpus.read_corpus_folder(spark, scratch + "/out")))
     # Expected: distinct requests renumbered 0..n-1 per file in source_pos order.
     from pyspark.sql import Window
     w = Window.partitionBy("source_file").orderBy("source_pos")
@@ -184,7 +185,7 @@ def test_read_archives_yields_the_unpacked_rows(spark, scratch):
         with zipfile.ZipFile(os.path.join(scratch, f"corpus-{i}.zip"), "w") as zf:
             for r in part:
                 zf.writestr(r.path, r.content)
-    members = corpus.read_archives(spark, f"file://{scratch}/*.zip")
+    members = request_files.read_archives(spark, f"file://{scratch}/*.zip")
     assert members.count() == len(files)
     from_zip = corpus.requests_from_files(corpus.classify_files(members))
     table = spark.read.parquet(f"{data_dir('sf0.001')}/corpus_files.parquet")
@@ -201,6 +202,41 @@ def test_archives_may_hold_members_that_are_not_text(spark, scratch):
         zf.writestr("logo.png", b"\x89PNG\xff\xfe")
         zf.writestr("Malicious/old.json", '[{"method": "é"}]'.encode("latin-1"))
         zf.writestr("Malicious/good.json", '[{"method": "GET", "url": "/", "headers": null, "data": null}]')
-    files = corpus.classify_files(corpus.read_archives(spark, f"file://{scratch}/*.zip"))
+    files = corpus.classify_files(request_files.read_archives(spark, f"file://{scratch}/*.zip"))
     assert {r.path: r.reason is None for r in files.collect()} == {"Malicious/old.json": False,
                                                                    "Malicious/good.json": True}
+
+
+def test_members_of_one_archive_are_read_in_parts(spark, scratch, monkeypatch):
+    import zipfile
+    monkeypatch.setattr(request_files, "MEMBER_BYTES", 1000)
+    texts = {f"Legitimate/{i}.json": str(i) * (i * 40) for i in range(30)}
+    with zipfile.ZipFile(os.path.join(scratch, "one.zip"), "w", zipfile.ZIP_DEFLATED) as zf:
+        zf.mkdir("Legitimate")
+        for name, text in texts.items():
+            zf.writestr(name, text)
+    zipfile.ZipFile(os.path.join(scratch, "empty.zip"), "w").close()
+    found = request_files.read_archives(spark, f"file://{scratch}/*.zip").withColumn("part", F.spark_partition_id())
+    rows = found.collect()
+    assert {r.path: r.content for r in rows} == texts and len(rows) == 30 and len({r.part for r in rows}) > 1
+
+
+def test_a_failed_export_leaves_no_files(spark, scratch):
+    rows = [(name, 0, "GET", "/", None, None) for name in ("Legitimate/a.json", "../outside.json")]
+    requests = spark.createDataFrame(rows, schemas.CORPUS_REQUESTS)
+    with pytest.raises(Exception, match="not a path below"):
+        request_files.write_corpus(requests, f"{scratch}/out")
+    assert [names for _, _, names in os.walk(scratch) if names] == []
+
+
+@pytest.mark.parametrize("job", [jobs.corpus_export, jobs.payload_corpus])
+def test_written_files_carry_their_names(spark, scratch, job, monkeypatch):
+    monkeypatch.setattr(jobs, "work_folder", lambda *_: f"{scratch}/out")
+    want = {r.source_file: r.n for r in job(spark, data_dir("sf0.001")).groupBy("source_file").agg(
+        F.count("*").alias("rows"), F.max("n_requests" if job is jobs.corpus_export else "source_pos").alias("n")).collect()}
+    found = {os.path.relpath(os.path.join(folder, name), f"{scratch}/out")
+             for folder, _, names in os.walk(f"{scratch}/out") for name in names if not name.endswith(".crc")}
+    assert found == set(want)
+    read = corpus.requests_from_files(corpus.classify_files(corpus.read_corpus_folder(spark, f"{scratch}/out")))
+    sizes = {r.source_file: r.n for r in read.groupBy("source_file").agg(F.count("*").alias("n")).collect()}
+    assert sizes == {name: n + (job is jobs.payload_corpus) for name, n in want.items()}

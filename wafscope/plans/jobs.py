@@ -19,7 +19,7 @@ from wafscope.operators.common import LEGITIMATE, MALICIOUS, materialize
 from wafscope.plans import entry, report, reruns, runs
 from wafscope.schemas import TABLE_SCHEMAS
 from wafscope.session import work_dir
-from wafscope.sources import config_docs, corpus, payloads
+from wafscope.sources import config_docs, corpus, payloads, request_files
 from wafscope.streaming import live
 from wafscope.sources.tables import config_document, read_table
 
@@ -274,16 +274,15 @@ def corpus_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def corpus_export(spark: SparkSession, root: str) -> DataFrame:
-    """Write every corpus file back as one JSON array, named by its source file."""
-    files = materialize(corpus.export_files(_requests(spark, root)))
-    corpus.write_files(files, work_folder(spark, root, "corpus_export"))
-    return files
+    """Write every corpus file back under its own name, and return the files as rows."""
+    request_files.write_corpus(_requests(spark, root), work_folder(spark, root, "corpus_export", uuid4().hex))
+    return corpus.export_files(_requests(spark, root))
 
 
 def payload_corpus(spark: SparkSession, root: str) -> DataFrame:
     """Malicious test requests from the payload lists, also written as one file per family."""
     rows = materialize(payloads.payload_requests(read_table(spark, root, "payload_lists")))
-    corpus.write_files(corpus.export_files(rows), work_folder(spark, root, "payload_corpus"))
+    request_files.write_corpus(rows, work_folder(spark, root, "payload_corpus", uuid4().hex))
     return rows
 
 

@@ -85,11 +85,3 @@ def ship_with_tasks(module_name: str) -> None:
     from pyspark import cloudpickle
 
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
-
-
-def local_path(path: str) -> str:
-    """A ``file:`` URI as a plain path, for Python's own file functions."""
-    for prefix in ("file://", "file:"):
-        if path.startswith(prefix):
-            return path[len(prefix):]
-    return path

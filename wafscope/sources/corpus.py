@@ -1,4 +1,4 @@
-"""Request corpora: parse raw corpus files, write them back, read zipped corpora.
+"""Request corpora: parse raw corpus files, and render them again.
 
 A corpus file is a JSON array of ``{method, url, headers, data}`` objects.
 Its label comes from its path: the test name is the file stem and the class
@@ -13,20 +13,11 @@ the corpus is still ingested.
 
 from __future__ import annotations
 
-import io
-import zipfile
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
 from wafscope.functions.paths import dataset_type, test_name
 from wafscope.schemas import HEADERS, REQUESTS
 
-from wafscope.session import ship_with_tasks
-
-ship_with_tasks(__name__)
-
 REQUEST_ARRAY = T.ArrayType(T.StructType([
     T.StructField("method", T.StringType()), T.StructField("url", T.StringType()),
     T.StructField("headers", HEADERS), T.StructField("data", T.StringType())]))
@@ -176,59 +167,3 @@ def export_files(requests: DataFrame) -> DataFrame:
     return per_file.select("source_file", F.col("n_requests").cast("bigint"),
                            F.concat(F.lit("["), F.array_join(F.transform("items", lambda x: x["json"]), ", "),
                                     F.lit("]")).alias("content"))
-
-
-def write_files(files: DataFrame, out: str) -> None:
-    """Write each ``content`` as one text file in a folder named by its ``source_file``.
-
-    Spark names the files inside each folder itself; :func:`read_written_files`
-    reads the layout back as ``(path, content)``.
-    """
-    (files.select("source_file", "content").repartition("source_file")
-     .write.mode("overwrite").partitionBy("source_file").text(out))
-
-
-def read_written_files(spark: SparkSession, out: str) -> DataFrame:
-    """``(path, content)`` of files written by :func:`write_files`."""
-    return (spark.read.text(out, wholetext=True)
-            .select(F.col("source_file").alias("path"), F.col("value").alias("content")))
-
-
-# --- zipped corpora ----------------------------------------------------------------
-
-def _decoded(raw: bytes) -> str | None:
-    """The text of a member, or None (no valid JSON) when it is not UTF-8."""
-    try:
-        return raw.decode("utf-8")
-    except UnicodeDecodeError:
-        return None
-
-
-def _unzip(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        for archive, blob in zip(batch["path"], batch["content"]):
-            with zipfile.ZipFile(io.BytesIO(blob)) as zf:
-                rows = []
-                for info in zf.infolist():
-                    if info.is_dir():
-                        continue
-                    rows.append((archive, info.filename, _decoded(zf.read(info))))
-                    if len(rows) >= 256:
-                        yield pd.DataFrame(rows, columns=["archive", "path", "content"])
-                        rows = []
-                if rows:
-                    yield pd.DataFrame(rows, columns=["archive", "path", "content"])
-
-
-def read_archives(spark: SparkSession, pattern: str, min_partitions: int | None = None) -> DataFrame:
-    """``(archive, path, content)`` of every member of the zip files matching ``pattern``.
-
-    ``content`` is NULL for a member that is not UTF-8 text.
-
-    Archives are read as binary files and unpacked inside tasks, one archive
-    per task; the members are then spread over the cluster before parsing.
-    """
-    blobs = spark.read.format("binaryFile").load(pattern).select("path", "content")
-    members = blobs.mapInPandas(_unzip, "archive string, path string, content string")
-    parts = min_partitions or spark.sparkContext.defaultParallelism
-    return members.repartition(parts, "path")
