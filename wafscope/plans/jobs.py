@@ -13,8 +13,8 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from wafscope.functions.text import encode_payload, with_headers_json
-from wafscope.operators import (comparison, corpus_labels, metrics, outages as outage, request_profiles, samples, sampling,
-                                targets, verdicts)
+from wafscope.operators import (comparison, corpus_labels, metrics, outages as outage, payload_outcomes as outcomes, pending,
+                                request_profiles, response_pages as pages, samples, sampling, targets, verdicts)
 from wafscope.operators.common import LEGITIMATE, MALICIOUS, materialize
 from wafscope.plans import entry, report, reruns, runs
 from wafscope.schemas import TABLE_SCHEMAS
@@ -313,6 +313,26 @@ def outages(spark: SparkSession, root: str, min_tries: int = outage.MIN_TRIES) -
     return outage.outages(_attempts(spark, root), min_tries)
 
 
+def response_pages(spark: SparkSession, root: str) -> DataFrame:
+    """The distinct pages of each firewall, and how often they count as blocked or allowed."""
+    return pages.response_pages(_attempts(spark, root))
+
+
+def payload_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each firewall stopped each attack payload in the URL and in the form body."""
+    return outcomes.payload_outcomes(read_table(spark, root, "payload_lists"), _stored(spark, root))
+
+
+def attack_evasions(spark: SparkSession, root: str) -> DataFrame:
+    """Attacks that a firewall stops in one spelling and lets through in another."""
+    return outcomes.attack_evasions(_stored(spark, root))
+
+
+def pending_requests(spark: SparkSession, root: str) -> DataFrame:
+    """The requests that each configured firewall has not answered yet."""
+    return pending.pending_requests(_requests(spark, root), _targets(spark, root), _stored(spark, root))
+
+
 # --- runs and reports ------------------------------------------------------------------
 
 def run_inputs(spark: SparkSession, root: str) -> runs.RunInputs:
