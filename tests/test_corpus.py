@@ -59,6 +59,13 @@ def test_the_last_of_repeated_keys_is_checked_and_kept(spark, scratch):
     assert list(map(tuple, bad)) == [("Legitimate/number.json", corpus.REASON_BAD_ELEMENT, True)]
 
 
+def test_a_repeated_header_keeps_its_last_value(spark):
+    headers = '{"A": "1", "B": "2", "A": "3", "a": "4"}'
+    files = spark.createDataFrame([("Legitimate/x.json", f'[{{"method": "GET", "url": "/", "headers": {headers}}}]')], FILES)
+    found = corpus.requests_from_files(corpus.classify_files(files)).select(F.map_entries("headers").alias("h")).first().h
+    assert [tuple(entry) for entry in found] == [("A", "3"), ("B", "2"), ("a", "4")]
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_export_round_trip(spark, scratch, folder):
     reqs = spark.read.parquet(f"{data_dir(folder)}/corpus_requests.parquet")

@@ -238,3 +238,12 @@ def test_fast_run_law_on_odd_tables(spark, tmp_path):
         assert (r.n, r.ids, r.top) == (k, k, k), r
     same = fast.groupBy("source_file", "source_pos").agg(F.countDistinct("test_id").alias("t"), F.count("*").alias("c"))
     assert same.where((F.col("t") != 1) | (F.col("c") != n_targets)).count() == 0
+
+
+def test_later_reports_use_the_results_of_a_fresh_run(spark, scratch, monkeypatch):
+    monkeypatch.setattr(jobs, "work_folder", lambda *parts: f"{scratch}/{parts[-1]}")
+    root = data_dir("sf0.001")
+    exported = jobs.benchmark_entry(spark, root).count()
+    fresh = {r.waf_name for r in jobs.benchmark_entry(spark, root, fresh=True).collect()}
+    later = {r.waf_name for r in jobs.benchmark_entry(spark, root).collect()}
+    assert later == fresh and len(fresh) != exported

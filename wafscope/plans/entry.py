@@ -11,7 +11,7 @@ from wafscope.operators import targets as T
 from wafscope.plans import report, runs
 
 
-def _load(read: Callable[[], DataFrame]) -> DataFrame | None:
+def load(read: Callable[[], DataFrame]) -> DataFrame | None:
     """The table ``read`` returns, or None when it does not exist."""
     try:
         return read()
@@ -32,8 +32,8 @@ def benchmark(spark: SparkSession, inputs: runs.RunInputs, published: DataFrame
     replaces anything; any failure raises, leaving stored results untouched.
     Reusing stored results ignores the target, sampling and run options.
     """
-    stored = None if fresh else _load(stored_results)
-    saved = None if fresh else _load(saved_targets)
+    stored = None if fresh else load(stored_results)
+    saved = None if fresh else load(saved_targets)
     if stored is not None and saved is not None:
         targets = T.configured_targets(saved, inputs.list_id) if "list_id" in saved.columns else saved
         return report.report_records(stored, published, targets, report_time=report_time)

@@ -8,6 +8,7 @@ the session's shared working folder (see :func:`wafscope.session.work_dir`).
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -408,11 +409,20 @@ def report_header(spark: SparkSession, root: str) -> DataFrame:
 
 
 def benchmark_entry(spark: SparkSession, root: str, fresh: bool = False, fast: bool = False) -> DataFrame:
-    """Report on the stored results, or run afresh when asked or when nothing is stored."""
+    """Report on the newest results, or run afresh when asked or when nothing is stored.
+
+    A fresh run's results take the place of the exported ones in all later calls.
+    """
+    store = work_folder(spark, root, "benchmark")
+
+    def newest(own: Callable[[], DataFrame], table: str) -> DataFrame:
+        found = entry.load(own)
+        return read_table(spark, root, table) if found is None else found
+
     return entry.benchmark(spark, run_inputs(spark, root), published_scores_parse(spark, root),
-                           stored_results=lambda: _stored(spark, root),
-                           saved_targets=lambda: read_table(spark, root, "target_lists"),
-                           store=work_folder(spark, root, "benchmark"), fresh=fresh, fast=fast)
+                           stored_results=lambda: newest(lambda: runs.read_results(spark, store), "stored_results"),
+                           saved_targets=lambda: newest(lambda: runs.read_saved_targets(spark, store), "target_lists"),
+                           store=store, fresh=fresh, fast=fast)
 
 
 # --- streaming -------------------------------------------------------------------------

@@ -48,6 +48,15 @@ def _is_request(e: Column) -> Column:
             & headers_ok)
 
 
+def _last_of_repeated(headers: Column) -> Column:
+    """Each name once, at its first place and with its last value; ``from_json`` keeps every entry."""
+    names, values = F.map_keys(headers), F.map_values(headers)
+    distinct = F.array_distinct(names)
+    last = F.transform(distinct, lambda name: F.element_at(
+        values, (F.size(names) - F.array_position(F.reverse(names), name) + 1).cast("int")))
+    return F.when(F.size(distinct) == F.size(names), headers).otherwise(F.map_from_arrays(distinct, last))
+
+
 def classify_files(files: DataFrame, path: str = "path", content: str = "content") -> DataFrame:
     """``files`` plus ``parsed`` (typed request array) and ``reason`` (NULL when good).
 
@@ -69,7 +78,10 @@ def classify_files(files: DataFrame, path: str = "path", content: str = "content
     reason = (F.when(elements.isNull() & F.try_parse_json("content").isNull(), F.lit(REASON_INVALID_JSON))
               .when(elements.isNull(), F.lit(REASON_NOT_ARRAY))
               .when(~F.coalesce(F.forall(elements, _is_request), F.lit(False)), F.lit(REASON_BAD_ELEMENT)))
-    return parsed.withColumn("reason", reason).drop("_elements")
+    requests = F.transform("parsed", lambda r: F.struct(r["method"].alias("method"), r["url"].alias("url"),
+                                                        _last_of_repeated(r["headers"]).alias("headers"),
+                                                        r["data"].alias("data")))
+    return parsed.withColumn("reason", reason).withColumn("parsed", requests).drop("_elements")
 
 
 def requests_from_files(classified: DataFrame) -> DataFrame:
