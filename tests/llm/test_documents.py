@@ -30,7 +30,9 @@ def _components(links, ids):
     return least
 
 
-def test_near_duplicates_equal_all_pairs(documents):
+@pytest.mark.parametrize("pairs_left", [near_dedup.PAIRS_LEFT, 0])
+def test_near_duplicates_equal_all_pairs(documents, pairs_left, monkeypatch):
+    monkeypatch.setattr(near_dedup, "PAIRS_LEFT", pairs_left)  # 0: leaders are compared first
     rows = [r for r in documents.collect() if r.doc_id is not None]
     sets = {}
     for r in rows:

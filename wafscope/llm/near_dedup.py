@@ -24,10 +24,9 @@ SIZE = ROWS * BANDS
 #: 0.8 differ in 18 of 96 coordinates on average, with a deviation of 4.
 PLANES, MOST_DIFFERENT = 4, 38
 #: Shingles of the documents on each side of a tile, and documents on its first side.
-TILE_SHINGLES, TILE_DOCUMENTS = 1 << 20, 256
-#: Comparisons left per bucket entry at which the rest is compared in tiles: each
-#: entry then goes to four tiles on average.
-PAIRS_LEFT = 4 * TILE_DOCUMENTS
+TILE_SHINGLES, TILE_DOCUMENTS = 1 << 20, 1024
+#: Comparisons left per bucket entry at which the rest is compared in tiles.
+PAIRS_LEFT = 32
 
 
 def sketches(values: np.ndarray, owner: np.ndarray, count: int) -> np.ndarray:
@@ -113,12 +112,13 @@ def _tiles(placed: DataFrame, open_buckets: DataFrame) -> DataFrame:
     """Tiles that bring together every two documents of different components in a bucket.
 
     One of the two is always outside the bucket's largest component.  These
-    documents form the first side of tiles, by the largest of their buckets, and
-    meet all members of all their buckets on the second side.
+    documents form the first side of tiles and meet all members of all their
+    buckets on the second side.  Those that share a bucket with the same much-shared
+    document lie together, so that few tiles ask for one bucket.
     """
     away = placed.join(open_buckets, "bucket").where("component <> largest")
-    first = away.groupBy("id").agg(F.max(F.struct("n", "bucket")).alias("home"), F.max("n_shingles").alias("n_shingles"))
-    first = materialize(first.select("id", F.col("home.bucket").alias("home"), "n_shingles"))
+    first = away.groupBy("id").agg(F.max("centre").alias("home"), F.max("n_shingles").alias("n_shingles"))
+    first = materialize(first.select("id", F.col("home.id").alias("home"), "n_shingles"))
     parts = F.ceil(F.greatest(F.count("*") / TILE_DOCUMENTS, F.sum("n_shingles") / TILE_SHINGLES))
     crowded = materialize(first.groupBy("home").agg(parts.alias("parts")).where("parts > 1"))
     part = F.pmod(F.xxhash64("id"), F.coalesce("parts", F.lit(1).cast("long")))
@@ -232,7 +232,7 @@ def _relabel(labels: DataFrame, links: DataFrame) -> DataFrame:
     merged = connected_components(links.join(of[0], "a").join(of[1], "b").select("a_component", "b_component"))
     merged = merged.toDF("component", "merged")
     return materialize(labels.join(merged, "component", "left")
-                       .select("id", F.coalesce("merged", "component").alias("component")))
+                       .select("id", F.coalesce("merged", "component").alias("component"), "company"))
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_column: str = "doc_id",
@@ -243,8 +243,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_colum
     (the smallest id reachable by links) and ``kept`` (it is its own component's).
 
     Documents with equal sets count as one.  The rest fall in buckets by bands of
-    their sketches.  In each bucket one random leader is compared with the others,
-    every document with its closest leader, and components merge; members of one
+    their sketches.  In each bucket one leader is compared with the others, by turns
+    the one that shares most buckets and a random one, every document with its
+    closest leader, and components merge; members of one
     component need no further comparison.  When this no longer halves the
     comparisons left, or few are left, all documents of different components in a
     bucket are compared in tiles, so no link in a bucket is lost and large groups
@@ -265,23 +266,27 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_colum
     same = known.select("id", "set_a", "set_b").join(first, ["set_a", "set_b"]).where("id <> first").select("id", "first")
     distinct = known.join(first.select(F.col("first").alias("id"), "set_a", "set_b"), ["id", "set_a", "set_b"], "left_semi")
     entries = distinct.select("id", "n_shingles", F.explode("bands").alias("bucket")).distinct()
-    shared = materialize(entries.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket"))
-    entries = materialize(entries.join(shared, "bucket", "left_semi"))
-    ids = materialize(entries.select("id").distinct())
+    shared = materialize(entries.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"))
+    entries = materialize(entries.join(shared, "bucket"))
+    # A text that others were copied from shares the most bands with them.
+    ids = materialize(entries.groupBy("id").agg(F.sum("n").alias("company")))
+    entries = entries.drop("n")
     sketched = materialize(distinct.select("id", "n_shingles", "planes").distinct().join(ids, "id", "left_semi"))
     linker = _Linker(docs, ids, words, percent)
-    labels = ids.select("id", F.col("id").alias("component"))
+    labels = ids.select("id", F.col("id").alias("component"), "company")
     total, turn, before = entries.count(), 0, float("inf")
     while total:
         turn += 1
         placed = materialize(entries.join(labels, "id"))
-        leader = F.min(F.struct(F.xxhash64("id", F.lit(turn)), F.col("id"), F.col("component"))).alias("leader")
-        sizes = placed.groupBy("bucket", "component").agg(F.count("*").alias("n"), leader)
+        first_choice = -F.col("company") if turn % 2 else F.xxhash64("id", F.lit(turn))
+        leader = F.min(F.struct(first_choice.alias("rank"), F.col("id"), F.col("component"))).alias("leader")
+        centre = F.max(F.struct("company", "id")).alias("centre")
+        sizes = placed.groupBy("bucket", "component").agg(F.count("*").alias("n"), leader, centre)
         most = F.max(F.struct("n", "component"))
         open_buckets = (sizes.groupBy("bucket").agg(F.min("leader").alias("leader"), most.alias("most"),
-                                                    F.sum("n").alias("n"))
+                                                    F.sum("n").alias("n"), F.max("centre").alias("centre"))
                         .where("most.n < n")
-                        .select("bucket", "n", F.col("leader.id").alias("leader"),
+                        .select("bucket", "n", "centre", F.col("leader.id").alias("leader"),
                                 F.col("leader.component").alias("leader_component"),
                                 F.col("most.component").alias("largest"), F.expr("n - most.n").alias("others")))
         open_buckets = materialize(open_buckets)
