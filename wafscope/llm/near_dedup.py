@@ -26,7 +26,7 @@ PLANES, MOST_DIFFERENT = 4, 38
 #: Shingles of the documents on each side of a tile, and documents on its first side.
 TILE_SHINGLES, TILE_DOCUMENTS = 1 << 20, 1024
 #: Comparisons left per bucket entry at which the rest is compared in tiles.
-PAIRS_LEFT = 32
+PAIRS_LEFT = 1024
 
 
 def sketches(values: np.ndarray, owner: np.ndarray, count: int) -> np.ndarray:
