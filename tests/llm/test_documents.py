@@ -144,14 +144,58 @@ def test_token_counts_and_packed_ids_equal_the_tokenizers(documents):
         assert [at for at, _ in sorted(places)] == np.cumsum([0, *(n for _, n in sorted(places))])[:-1].tolist()
 
 
+def _all_ways(text, pieces, byte_ids, scores):
+    """Every way to write a text whose spaces are U+2581, as (score, ids)."""
+    if not text:
+        return [(0.0, ())]
+    heads = [(text[:n], (pieces[text[:n]],)) for n in range(1, len(text) + 1) if text[:n] in pieces]
+    if text[0] not in pieces:
+        heads.append((text[0], tuple(byte_ids[b] for b in text[0].encode())))
+    return [(sum(scores[i] for i in ids) + score, ids + more) for head, ids in heads
+            for score, more in _all_ways(text[len(head):], pieces, byte_ids, scores)]
+
+
 @needs_tokenizers
-def test_best_segmentations_come_in_order_and_give_the_text_back(documents):
-    model = os.path.join(FOLDER, "piece_bpe_32k.model")
-    found = piece_lattice.decode(piece_lattice.encode(documents, model), model).where("doc_id IS NOT NULL").collect()
-    texts = {r.doc_id: r.text or "" for r in documents.collect()}
+@pytest.mark.parametrize("block", [piece_lattice.BLOCK, 7])
+def test_best_segmentations_equal_all_ways(block, monkeypatch):
+    import pyarrow as pa
+    import sentencepiece
+
+    monkeypatch.setattr(piece_lattice, "BLOCK", block)  # 7: words go over several blocks
+    file = os.path.join(FOLDER, "piece_bpe_32k.model")
+    model = sentencepiece.SentencePieceProcessor(model_file=file)
+    ids = range(model.vocab_size())
+    pieces = {model.id_to_piece(i): i for i in ids if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i))}
+    byte_ids = {int(model.id_to_piece(i)[1:-1], 16): i for i in ids if model.is_byte(i)}
+    scores = -np.random.default_rng(5).uniform(1, 12, len(ids))
+    texts = ["the other", "", None, " ", "a  b ", "international", "\U0001f9ff\0x", "in\nan", "é à", "x", "the the the"]
+    found, sizes, best, after = piece_lattice.PieceLattice(file, scores, 4).encode(pa.array(texts))
+    ends = np.cumsum(sizes)
+    for text, end, size, score, ways in zip(texts, ends, sizes, best, after):
+        spaced = ("▁" + text.replace(" ", "▁")) if text else ""
+        want = sorted(_all_ways(spaced, pieces, byte_ids, scores), reverse=True)[:4]
+        assert tuple(found[end - size:end]) == want[0][1]
+        assert [score, *(s for s, _ in ways)] == pytest.approx([s for s, _ in want])
+
+
+@needs_tokenizers
+def test_piece_scores_and_segmentations_of_a_table(documents):
+    import sentencepiece
+
+    file = os.path.join(FOLDER, "piece_bpe_32k.model")
+    model = sentencepiece.SentencePieceProcessor(model_file=file)
+    texts = [r.text or "" for r in documents.collect()]
+    scores = piece_lattice.piece_scores(documents, file)
+    counts = np.bincount([i for ids in model.encode(texts) for i in ids], minlength=model.vocab_size()) + 0.1
+    assert np.exp(scores).sum() == pytest.approx(1)
+    assert np.allclose(scores, np.log(counts / counts.sum()), atol=0.01)
+    found = piece_lattice.decode(piece_lattice.encode(documents, file, scores), file).collect()
+    assert Counter((r.doc_id, r.text) for r in found) == Counter((r.doc_id, r.text or "") for r in documents.collect())
     for r in found:
-        scores = [r.score, *(way.score for way in r.next)]
-        assert r.text == texts[r.doc_id] and scores == sorted(scores, reverse=True)
+        ways = [r.score, *(way.score for way in r.next)]
+        assert r.score == pytest.approx(sum(scores[r.ids])) and ways == sorted(ways, reverse=True)
+    none = documents.limit(0)
+    assert piece_lattice.encode(none, file, piece_lattice.piece_scores(none, file)).count() == 0
 
 
 @pytest.mark.parametrize("run", [near_dedup.near_duplicates, repeated_text.remove_repeats,

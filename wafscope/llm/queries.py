@@ -47,10 +47,11 @@ def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def best_segmentations(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The three best ways to write every document in pieces, and a checksum of the text that the best one gives back."""
-    model = tokenizer_file("piece_bpe_32k.model")
-    found = piece_lattice.decode(piece_lattice.encode(_table(spark, sf_dir, "documents"), model, best=3), model)
-    return found.select("doc_id", F.size("ids").cast("long").alias("n_pieces"), "score", "next",
+    """The three most probable ways to write every document in pieces, and a checksum of the text that the best one gives back."""
+    docs, model = _table(spark, sf_dir, "documents"), tokenizer_file("piece_bpe_32k.model")
+    scores = piece_lattice.piece_scores(docs, model)
+    found = piece_lattice.decode(piece_lattice.encode(docs, model, scores, best=3), model)
+    return found.select("doc_id", F.size("ids").cast("long").alias("n_pieces"), "ids", "score", "next",
                         F.crc32(F.col("text").cast("binary")).alias("text_crc32"))
 
 
