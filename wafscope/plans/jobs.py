@@ -20,7 +20,7 @@ from wafscope.operators.common import LEGITIMATE, MALICIOUS, materialize
 from wafscope.plans import entry, report, reruns, runs
 from wafscope.schemas import TABLE_SCHEMAS
 from wafscope.session import work_dir
-from wafscope.sources import config_docs, corpus, payloads, request_files
+from wafscope.sources import config_docs, corpus, payloads, recordings, request_files
 from wafscope.streaming import live
 from wafscope.sources.tables import config_document, read_table
 
@@ -287,6 +287,13 @@ def payload_corpus(spark: SparkSession, root: str) -> DataFrame:
     return rows
 
 
+def recorded_corpus(spark: SparkSession, root: str) -> DataFrame:
+    """Legitimate test requests from recorded browsing sessions, also written as one file per site."""
+    rows = materialize(recordings.recorded_corpus(read_table(spark, root, "recorded_requests")))
+    request_files.write_corpus(rows, work_folder(spark, root, "recorded_corpus", uuid4().hex))
+    return rows
+
+
 # --- verdicts --------------------------------------------------------------------------
 
 def _attempts(spark: SparkSession, root: str) -> DataFrame:

@@ -100,6 +100,17 @@ REQUESTS = T.StructType([
     T.StructField("data", T.StringType()),
 ])
 
+RECORDED_REQUESTS = T.StructType([
+    T.StructField("recording_id", T.LongType()),
+    T.StructField("entry_no", T.LongType()),
+    T.StructField("site", T.StringType()),
+    T.StructField("method", T.StringType()),
+    T.StructField("url", T.StringType()),
+    T.StructField("headers", T.ArrayType(T.StructType([
+        T.StructField("name", T.StringType()), T.StructField("value", T.StringType())]))),
+    T.StructField("body", T.StringType()),
+])
+
 TABLE_SCHEMAS = {
     "target_lists": TARGET_LISTS,
     "config_documents": CONFIG_DOCUMENTS,
@@ -109,4 +120,5 @@ TABLE_SCHEMAS = {
     "payload_lists": PAYLOAD_LISTS,
     "response_attempts": RESPONSE_ATTEMPTS,
     "stored_results": STORED_RESULTS,
+    "recorded_requests": RECORDED_REQUESTS,
 }
