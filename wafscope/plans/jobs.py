@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from wafscope.functions.text import encode_payload, with_headers_json
 from wafscope.operators import (comparison, corpus_labels, metrics, outages as outage, payload_outcomes as outcomes, pending,
-                                request_profiles, response_pages as pages, samples, sampling, targets, verdicts)
+                                request_profiles, response_pages as pages, samples, sampling, stability, targets, verdicts)
 from wafscope.operators.common import LEGITIMATE, MALICIOUS, materialize
 from wafscope.plans import entry, report, reruns, runs
 from wafscope.schemas import TABLE_SCHEMAS
@@ -43,6 +43,11 @@ def scorecard(spark: SparkSession, root: str) -> DataFrame:
     return metrics.scorecard(_stored(spark, root))
 
 
+def score_stability(spark: SparkSession, root: str) -> DataFrame:
+    """Range of each target's balanced accuracy, and its chance of coming first, with other tests."""
+    return stability.score_stability(_stored(spark, root))
+
+
 def true_positive_rate(spark: SparkSession, root: str) -> DataFrame:
     return metrics.true_positive_rate(_stored(spark, root))
 
