@@ -41,6 +41,14 @@ def test_top_k_equals_sorting_all_scores(spark):
         assert found[query] == [(ids[k], scores[k]) for k in order]
 
 
+def test_a_repeated_query_gets_each_answer_once(spark):
+    rows = [(i, [float(9 - i), 1.0]) for i in (0, 0, 0, *range(1, 8))]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = top_k.top_k(table, F.col("id") == 0).orderBy("rank").collect()
+    assert [r.vec_id for r in found] == [1, 2, 3, 4, 5]
+    assert top_k.top_k(table.limit(0), F.col("id") == 0).count() == 0
+
+
 def test_network_finds_unseen_texts_with_marked_words():
     # Made-up insults with changing endings among random words.
     draw = np.random.default_rng(2)

@@ -121,12 +121,12 @@ def top_k(vectors: DataFrame, is_query, k: int = 5, levels: int = 256, id_column
     ``k`` of each bundle go on.  Rows with a null id, or a vector that is null or
     holds null or non-finite components, take no part; vectors of another length
     are not compared; equal scores go to the smaller id; a row repeated under its
-    own id is no candidate for itself.
+    own id is no candidate for itself and asks once, with its smallest vector.
     """
     rows = quantized(vectors, levels, id_column, vector_column)
     in_order = rows.repartitionByRange("id").sortWithinPartitions("id")
     stored = materialize(_bundled(in_order, BLOCK * BLOCKS, "bundle"))
-    asked = materialize(_bundled(rows.where(is_query), QUERIES, "asked"))
+    asked = materialize(_bundled(rows.where(is_query).groupBy("id").agg(F.min("v").alias("v")), QUERIES, "asked"))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
