@@ -2,11 +2,9 @@ import random
 
 import pytest
 
-from tests.conftest import spark  # noqa: F401
-
 
 @pytest.fixture(scope="session")
-def documents(spark):  # noqa: F811
+def documents(spark):
     """Made-up texts: near and exact copies, a shared passage, and odd rows."""
     draw = random.Random(3)
     words = ["alpha", "Beta", "gamma", "é", "x", "delta,", "of", "the"] + [f"w{i}" for i in range(300)]

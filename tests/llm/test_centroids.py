@@ -3,7 +3,6 @@ from collections import Counter
 
 import numpy as np
 
-from tests.conftest import spark  # noqa: F401
 from wafscope.llm import centroids
 
 
@@ -22,7 +21,7 @@ def test_nearest_equals_all_distances_with_ties():
     assert (number == distances.argmin(1)).all() and (distance == distances.min(1)).all()
 
 
-def test_clusters_equal_plain_rounds(spark):  # noqa: F811
+def test_clusters_equal_plain_rounds(spark):
     """Made-up vectors around a few centres, with repeated and unusable rows."""
     draw = np.random.default_rng(3)
     middle = draw.normal(size=(5, 64))

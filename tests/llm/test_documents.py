@@ -7,7 +7,6 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.conftest import spark  # noqa: F401
 from wafscope.llm import language_model, near_dedup, packing, piece_lattice, repeated_text, resharding, token_counts
 
 FOLDER = os.environ.get("TOKENIZER_DIR", "")
@@ -68,7 +67,7 @@ def test_repeated_text_equals_a_search_for_every_string(documents, bucket_bytes,
     assert sum(r.n_removed for r in found) > 500 and found[0].bucket == "clash"
 
 
-def test_a_frequent_line_amid_differing_text_fills_no_bucket(spark, monkeypatch):  # noqa: F811
+def test_a_frequent_line_amid_differing_text_fills_no_bucket(spark, monkeypatch):
     monkeypatch.setattr(repeated_text, "BUCKET_BYTES", 20_000)
     asked, exchange = [], repeated_text._exchange
     monkeypatch.setattr(repeated_text, "_exchange", lambda df, *rest: asked.append(df) or exchange(df, *rest))
@@ -102,7 +101,7 @@ def test_shards_are_even_and_gapless(documents):
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
 
 
-def test_rewritten_shards_hold_every_row(spark, documents, scratch):  # noqa: F811
+def test_rewritten_shards_hold_every_row(spark, documents, scratch):
     old = F.when(F.col("doc_id") < 70, F.col("doc_id") % 4).otherwise(5)
     placed = resharding.reshard(documents, old, 2, old_shards=6).cache()
     folder = f"{scratch}/shards"

@@ -4,7 +4,6 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from tests.conftest import spark  # noqa: F401
 from wafscope.llm import periodic_runs, queries
 
 
@@ -32,7 +31,7 @@ def _made_up_words(draw):
 
 
 @pytest.mark.parametrize("chunk", [64, 1 << 19])
-def test_runs_equal_a_search_for_every_period(spark, chunk, monkeypatch):  # noqa: F811
+def test_runs_equal_a_search_for_every_period(spark, chunk, monkeypatch):
     monkeypatch.setattr(periodic_runs, "CHUNK", chunk)
     draw = random.Random(4)
     texts = [_made_up_words(draw) for _ in range(250)]
@@ -56,7 +55,7 @@ def test_block_sums_are_exact_for_large_numbers():
         assert set(zip(starts.tolist(), distances.tolist())) == want
 
 
-def test_rows_with_odd_texts_stay(spark):  # noqa: F811
+def test_rows_with_odd_texts_stay(spark):
     rows = [(1, None, "x"), (None, "a " * 9, "x"), (3, " \t", "x"), (3, " \t", "x"), (4, "b\vb\fb\rb\nb\tb b c", "x")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, runs string")
     found = Counter((r.doc_id, r.n_words, tuple(map(tuple, r.runs)), bytes(r.text))

@@ -1,14 +1,13 @@
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tests.conftest import spark  # noqa: F401
 
 
 def _words(name, n):
     return [f"{name}{i}" for i in range(n)]
 
 
-def test_only_passages_of_over_50_words_are_cut(spark):  # noqa: F811
+def test_only_passages_of_over_50_words_are_cut(spark):
     """Made-up texts that share passages of different lengths with the first two."""
     a, b, han = _words("a", 60), _words("b", 60), "".join(chr(0x4E00 + i) for i in range(60))
     texts = {
@@ -28,7 +27,7 @@ def test_only_passages_of_over_50_words_are_cut(spark):  # noqa: F811
     assert all(r.n_chars == len(r.text) for r in found.values())
 
 
-def test_near_duplicates_are_dropped_by_row(spark):  # noqa: F811
+def test_near_duplicates_are_dropped_by_row(spark):
     """Made-up rows: repeated ones, one id with two texts, and copies without an id."""
     a, b, c, d = (" ".join(_words(name, 40)) for name in "abcd")
     rows = [(1, a), (1, a), (2, a), (2, b), (None, b), (None, c), (None, c), (None, c + " more"), (4, d), (3, d),

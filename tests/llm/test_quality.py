@@ -1,6 +1,5 @@
 import numpy as np
 
-from tests.conftest import spark  # noqa: F401
 from wafscope.llm import quality
 
 
@@ -16,7 +15,7 @@ def _rows(n, start):
     return rows
 
 
-def test_unseen_texts_get_their_class(spark):  # noqa: F811
+def test_unseen_texts_get_their_class(spark):
     seen, unseen = _rows(500, 0), _rows(200, 1000)
     docs = spark.createDataFrame([(i, text, "clash") for i, text, _ in [*seen, *seen[:9], (None, "x", 1), (7, None, 0)]],
                                  "doc_id long, text string, score string")
@@ -32,7 +31,7 @@ def test_unseen_texts_get_their_class(spark):  # noqa: F811
     assert scored.where("score IS NULL OR NOT score BETWEEN 0 AND 1").count() == 0
 
 
-def test_scores_without_labels_or_rows(spark):  # noqa: F811
+def test_scores_without_labels_or_rows(spark):
     docs = spark.createDataFrame([(1, "a b"), (2, None), (3, "")], "doc_id long, text string")
     model = quality.fit(docs, spark.createDataFrame([], "doc_id long, quality int"))
     assert len({r.score for r in quality.score(docs, model).collect()}) == 1

@@ -214,11 +214,13 @@ class _Block:
 
 def _blocks(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        import pyarrow.compute as pc
+
         from pyspark import TaskContext
 
         number = TaskContext.get().partitionId() << 32
         for batch in text_slices(batches, text_column, BLOCK_BYTES):
-            ids = pa.compute.fill_null(batch[id_column].cast(pa.int64()), _NO_ID)
+            ids = pc.fill_null(batch[id_column].cast(pa.int64()), _NO_ID)
             texts = batch[text_column].cast(pa.binary())
             rest = [name for name in batch.schema.names if name != text_column]
             table = pa.table([ids, texts, *(batch[name] for name in rest)], ["_id", "_text", *(f"c_{n}" for n in rest)])
@@ -231,7 +233,6 @@ def _blocks(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
                  pa.array([_pack(sink.getvalue().to_pybytes())])], ["block", "bytes", "rows"])
             number += 1
 
-    import pyarrow.compute  # noqa: F401
     return docs.mapInArrow(build, "block long, bytes long, rows binary")
 
 
