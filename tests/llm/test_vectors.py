@@ -28,6 +28,37 @@ def test_linked_vectors_equal_all_pairs(spark):
         assert found[i].component_id == found[j].component_id <= i
 
 
+def test_vectors_are_sent_once_for_each_block_of_their_label(spark, monkeypatch):
+    rows = spark.createDataFrame([(i, "a" if i < 400 else "b", 2, [1.0, float(i)]) for i in range(500)],
+                                 "id long, label string, dims long, v array<double>")
+    sizes = rows.groupBy("label", "dims").agg(F.count("*").alias("n"))
+    assert embedding_dedup.paired_blocks(rows, sizes).count() == 500
+    monkeypatch.setattr(embedding_dedup, "BLOCK_BYTES", 100 * 16)
+    sent = embedding_dedup.paired_blocks(rows, sizes)
+    assert {(r.label, r["count"]) for r in sent.groupBy("label").count().collect()} == {("a", 1600), ("b", 100)}
+
+
+def test_links_across_blocks_and_tiles_equal_all_pairs(spark, monkeypatch):
+    _, table = _vectors(spark)
+    whole = sorted(map(str, embedding_dedup.near_duplicate_vectors(table).collect()))
+    monkeypatch.setattr(embedding_dedup, "BLOCK_BYTES", 40 * 16 * 8)
+    assert sorted(map(str, embedding_dedup.near_duplicate_vectors(table).collect())) == whole
+    draw = np.random.default_rng(1)
+    units = draw.normal(size=(500, 6))
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    monkeypatch.setattr(embedding_dedup, "TILE", 32)
+    for second in (np.zeros(500, bool), np.arange(500) % 3 == 0):
+        linked = (units @ units.T >= 0.93) & ~np.eye(500, dtype=bool)
+        if second.any():
+            linked &= second[:, None] != second
+        counts, least = embedding_dedup.link_counts(units, np.arange(500), second, 0.93)
+        assert counts.tolist() == linked.sum(1).tolist()
+        reach = np.arange(500)
+        for _ in range(500):
+            reach = np.minimum(reach, np.where(linked, reach, 500).min(1))
+        assert least.tolist() == reach.tolist()
+
+
 def test_top_k_equals_sorting_all_scores(spark):
     rows, table = _vectors(spark)
     whole = np.floor(256 * np.array([v for _, v, _ in rows] + [[0.0] * 16, rows[0][1]])).astype(int)

@@ -1,4 +1,4 @@
-"""Near-duplicate embeddings by cosine, compared tile by tile in the order of their principal components."""
+"""Near-duplicate embeddings by cosine: every vector meets all others of its label, block by block."""
 
 from __future__ import annotations
 
@@ -11,127 +11,119 @@ from pyspark.sql import DataFrame, functions as F
 from wafscope.llm.components import connected_components
 from wafscope.operators.common import materialize
 
-#: Vectors in a tile at most, leading components that bound a tile, and the
-#: components after which a comparison may stop.
-TILE, BOUNDED, STEPS = 256, 8, (4, 12, 28)
+#: Bytes of a block's vectors as doubles, about.  A group holds two blocks at most.
+BLOCK_BYTES = 32 << 20
+#: Vectors in a tile at most, and directions that bound a tile.
+TILE, BOUNDED = 1024, 8
 _SLACK = 1e-9
 
 
-def _matrix(batch: pa.RecordBatch, dims: int) -> np.ndarray:
-    return batch["v"].flatten().to_numpy(zero_copy_only=False).reshape(-1, dims)
-
-
-def _by_length(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
-    for batch in batches:
-        dims = batch["dims"].to_numpy()
-        for d in np.unique(dims):
-            yield int(d), batch.filter(pa.array(dims == d))
-
-
 def _units(rows: np.ndarray) -> np.ndarray:
     rows = rows / np.abs(rows).max(1, keepdims=True)  # squares of very large or small numbers would not fit
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def principal_axes(vectors: DataFrame) -> dict[int, np.ndarray]:
-    """For each vector length, its axes by falling variance, from products summed over all vectors.
+def _leading(units: np.ndarray) -> np.ndarray:
+    """The vectors along the few orthogonal directions in which they differ most, about."""
+    axes = np.random.default_rng(0).normal(size=(units.shape[1], min(BOUNDED, units.shape[1])))
+    for _ in range(4):
+        axes = np.linalg.qr(units.T @ (units @ axes))[0]
+    return units @ axes
 
-    Only length * length sums per vector length reach the driver.
-    """
-    def gram(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[int, np.ndarray] = {}
-        for dims, batch in _by_length(batches):
-            units = _units(_matrix(batch, dims))
-            sums[dims] = sums.get(dims, 0) + units.T @ units
-        for dims, total in sums.items():
-            yield pa.RecordBatch.from_arrays([pa.array([dims]), pa.array([total.ravel().tolist()])], ["dims", "sums"])
-
-    parts = vectors.select("dims", "v").mapInArrow(gram, "dims long, sums array<double>")
-    totals = parts.select("dims", F.posexplode("sums")).groupBy("dims", "pos").agg(F.sum("col").alias("total"))
-    found: dict[int, np.ndarray] = {}
-    for row in totals.collect():
-        found.setdefault(row["dims"], np.zeros(row["dims"] ** 2))[row["pos"]] = row["total"]
-    return {dims: np.linalg.eigh(total.reshape(dims, dims))[1][:, ::-1] for dims, total in found.items()}
-
-
-def linked_pairs(a: np.ndarray, b: np.ndarray, axes: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of all rows of unit vectors ``a`` and ``b`` whose cosine is ``cosine`` or more.
-
-    Products add up over leading components first.  What the rest can add is at
-    most the product of the rests' norms; pairs that cannot reach the cosine any
-    more are given up, and the comparison stops when none is left.
-    """
-    p, q = a @ axes, b @ axes
-    total, done = np.zeros((len(a), len(b))), 0
-    for step in (s for s in STEPS if s < a.shape[1]):
-        total += p[:, done:step] @ q[:, done:step].T
-        done = step
-        rest = np.linalg.norm(p[:, done:], axis=1)[:, None] * np.linalg.norm(q[:, done:], axis=1)
-        i, j = np.nonzero(total + rest >= cosine - _SLACK)
-        if not len(i):
-            return i, j
-    if not done:
-        i, j = (x.ravel() for x in np.indices(total.shape))
-    exact = np.concatenate([np.einsum("ij,ij->i", a[i[s:s + 65536]], b[j[s:s + 65536]])
-                            for s in range(0, len(i), 65536)] or [np.zeros(0)])
-    return i[exact >= cosine], j[exact >= cosine]
-
-
-def _split(units: np.ndarray, projected: np.ndarray, rows: np.ndarray) -> Iterator[np.ndarray]:
-    """Halve the rows at the median of their widest leading component until they fit a tile."""
+
+def _split(leading: np.ndarray, rows: np.ndarray) -> Iterator[np.ndarray]:
+    """Halve the rows at the median of their widest direction until they fit a tile."""
     if len(rows) <= TILE:
         yield rows
         return
-    lead = projected[rows, :BOUNDED]
+    lead = leading[rows]
     order = rows[np.argsort(lead[:, np.ptp(lead, axis=0).argmax()], kind="stable")]
-    yield from _split(units, projected, order[:len(order) // 2])
-    yield from _split(units, projected, order[len(order) // 2:])
-
-
-def _tiles(vectors: DataFrame, axes: dict[int, np.ndarray]) -> DataFrame:
-    def lead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for dims, batch in _by_length(batches):
-            first = _units(_matrix(batch, dims)) @ axes[dims][:, 0]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(first)], [*batch.schema.names, "lead"])
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from pyspark import TaskContext
-
-        number = TaskContext.get().partitionId() << 32
-        groups: dict[tuple, list[pa.RecordBatch]] = {}
-        for dims, batch in _by_length(batches):
-            labels = batch["label"].to_numpy(zero_copy_only=False)
-            for label in np.unique(labels):
-                groups.setdefault((dims, label), []).append(batch.filter(pa.array(labels == label)))
-        for (dims, label), parts in groups.items():
-            units = _units(np.concatenate([_matrix(part, dims) for part in parts]))
-            ids = np.concatenate([part["id"].to_numpy() for part in parts])
-            projected = units @ axes[dims]
-            for rows in _split(units, projected, np.arange(len(ids))):
-                box = projected[rows, :BOUNDED]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([number]), pa.array([label]), pa.array([dims]), pa.array([box.min(0).tolist()]),
-                     pa.array([box.max(0).tolist()]), pa.array([ids[rows].tobytes()]), pa.array([units[rows].tobytes()])],
-                    ["tile", "label", "dims", "low", "high", "ids", "units"])
-                number += 1
-
-    kind = "id long, label string, dims long, v array<double>"
-    spread = vectors.mapInArrow(lead, f"{kind}, lead double").repartitionByRange("label", "dims", "lead", "id")
-    return spread.mapInArrow(cut, "tile long, label string, dims long, low array<double>, high array<double>, "
-                                  "ids binary, units binary")
-
-
-def _local_components(a: np.ndarray, b: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
-    """Smallest id reachable from each of the ids ``a`` then ``b`` over links (i, j)."""
-    least, j = np.concatenate([a, b]), j + len(a)
+    yield from _split(leading, order[:len(order) // 2])
+    yield from _split(leading, order[len(order) // 2:])
+
+
+def _linked(a: np.ndarray, b: np.ndarray, cosine: float) -> np.ndarray:
+    """Which rows of the unit vectors ``a`` and ``b`` have a cosine of ``cosine`` or more.
+
+    Single precision decides all pairs but those too near the limit for it.
+    """
+    error = (a.shape[1] + 8) * np.finfo(np.float32).eps
+    products = a.astype(np.float32) @ b.astype(np.float32).T
+    linked = products >= cosine - error
+    if linked.any():
+        i, j = np.nonzero(linked & (products <= cosine + error))
+        for s in range(0, len(i), 16384):
+            x, y = i[s:s + 16384], j[s:s + 16384]
+            linked[x, y] = np.einsum("ij,ij->i", a[x], b[y]) >= cosine
+    return linked
+
+
+def _merge(least: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """Smallest id of each row's component after links between the rows ``i`` and ``j``."""
+    names, at = np.unique(least, return_inverse=True)
+    i, j, low = at[i], at[j], np.arange(len(names))
     while True:
-        joint = np.minimum(least[i], least[j])
-        new = least.copy()
+        joint, new = np.minimum(low[i], low[j]), low.copy()
         np.minimum.at(new, i, joint)
         np.minimum.at(new, j, joint)
-        if (new == least).all():
-            return least
-        least = new
+        new = new[new]
+        if (new == low).all():
+            return names[low[at]]
+        low = new
+
+
+def link_counts(units: np.ndarray, ids: np.ndarray, second: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    """How many rows each row is linked with, and the smallest id it reaches over links.
+
+    All rows are compared with each other or, where some are marked as
+    ``second``, only these with the rest.  Tiles of neighbouring rows are left
+    out where they are too far from each other to hold a link.
+    """
+    leading = _leading(units)
+    tiles = [list(_split(leading, np.flatnonzero(second == side))) for side in (False, True)]
+    one_side = not second.any()
+    if one_side:
+        tiles[1] = tiles[0]
+    low, high = (np.array([f(leading[rows], axis=0) for rows in tiles[1]]) for f in (np.min, np.max))
+    counts, least, pending, waiting = np.zeros(len(ids), np.int64), ids, [], 0
+    for k, a in enumerate(tiles[0]):
+        gaps = np.maximum(0, np.maximum(low - leading[a].max(0), leading[a].min(0) - high))
+        # Unit vectors with this cosine are no further apart than this.
+        near = np.flatnonzero((gaps ** 2).sum(1) <= 2 - 2 * cosine + _SLACK)
+        for m in near[near >= k] if one_side else near:
+            b = tiles[1][m]
+            linked = _linked(units[a], units[b], cosine)
+            same = one_side and m == k
+            if same:
+                np.fill_diagonal(linked, False)
+            if not linked.any():
+                continue
+            counts[a] += linked.sum(1)
+            if not same:
+                counts[b] += linked.sum(0)
+            i, j = np.nonzero(linked & (least[a][:, None] != least[b]))
+            pending.append((a[i], b[j]))
+            waiting += len(i)
+            if waiting > 1 << 20:
+                least, pending, waiting = _merge(least, *map(np.concatenate, zip(*pending))), [], 0
+    return counts, _merge(least, *map(np.concatenate, zip(*pending))) if pending else least
+
+
+def paired_blocks(rows: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Deal the vectors of each label and length to blocks, and send each to every pair of blocks it is in.
+
+    ``sizes`` has the number of vectors ``n`` per ``label`` and ``dims``.  A
+    label that fits a block is sent once.
+    """
+    # Only labels of several blocks, so at most one row for each block of input.
+    blocks = (sizes.withColumn("blocks", F.ceil(F.col("n") * F.col("dims") * 8 / BLOCK_BYTES).cast("long"))
+              .where("blocks > 1").select("label", "dims", "blocks"))
+    dealt = (rows.join(F.broadcast(blocks), ["label", "dims"], "left")
+             .withColumn("blocks", F.coalesce("blocks", F.lit(1).cast("long")))
+             .withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks"))))
+    return (dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+            .select("label", "dims", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
+                    (F.col("block") > F.col("other")).alias("second"), "id", "v"))
 
 
 def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.93, id_column: str = "vec_id",
@@ -142,56 +134,36 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.93, id_column:
     directly), ``component_id`` (smallest id reachable) and ``kept`` (it is its
     own component's).
 
-    Tiles hold neighbours along the principal axes.  Two tiles are compared only
-    if their leading components come near enough, and a comparison gives link
-    counts and the smallest id around each vector, not pairs.
+    Vectors travel in large blocks, so that each is sent once for every block
+    of its label, and a comparison gives link counts and the smallest id around
+    each vector, not pairs.
 
     Vectors that are null, zero, or hold null or non-finite components, and those
     without a label, link with nothing; so do vectors of different lengths.  An
     id that comes with several vectors counts with the smallest one.  Rows with a
     null id are returned with a null component and kept.
     """
-    v = F.transform(F.col(vector_column), lambda x: x.cast("double"))
+    v = F.col(vector_column)
+    if dict(vectors.dtypes)[vector_column] != "array<float>":  # floats travel as they are, at half the size
+        v = F.transform(v, lambda x: x.cast("double"))
     usable = (F.forall(v, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
               & F.exists(v, lambda x: x != 0))
-    rows = (vectors.where(F.col(id_column).isNotNull() & F.col(label_column).isNotNull() & usable)
-            .select(F.col(id_column).cast("long").alias("id"),
-                    F.struct(F.col(label_column).cast("string").alias("label"), v.alias("v")).alias("row"))
-            .groupBy("id").agg(F.min("row").alias("row"))
-            .select("id", "row.label", F.size("row.v").cast("long").alias("dims"), "row.v"))
-    rows = materialize(rows)
-    axes = principal_axes(rows)
-    tiles = materialize(_tiles(rows, axes))
-
-    # A pair of unit vectors with this cosine is no further apart than this.
-    apart = 2 - 2 * cosine + _SLACK
-    head = tiles.select("tile", "label", "dims", "low", "high")
-    gaps = F.zip_with(F.arrays_zip("x.low", "x.high"), F.arrays_zip("y.low", "y.high"),
-                      lambda s, t: F.greatest(F.lit(0.0), s["low"] - t["high"], t["low"] - s["high"]))
-    near = F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap) <= apart
-    pairs = (head.alias("x").join(head.alias("y"), ["label", "dims"]).where((F.col("x.tile") <= F.col("y.tile")) & near)
-             .select("dims", F.col("x.tile").alias("a"), F.col("y.tile").alias("b")))
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for k in range(batch.num_rows):
-                row = {name: batch[name][k].as_py() for name in batch.schema.names}
-                ids = [np.frombuffer(row[f"ids_{c}"], np.int64) for c in "ab"]
-                units = [np.frombuffer(row[f"units_{c}"]).reshape(-1, row["dims"]) for c in "ab"]
-                i, j = linked_pairs(*units, axes[row["dims"]], cosine)
-                if row["a"] == row["b"]:
-                    i, j = i[i != j], j[i != j]
-                    counts = np.concatenate([np.bincount(i, minlength=len(ids[0])), np.zeros(len(ids[1]), np.int64)])
-                else:
-                    counts = np.concatenate([np.bincount(x, minlength=len(n)) for x, n in zip((i, j), ids)])
-                least, linked = _local_components(*ids, i, j), counts > 0
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(x[linked]) for x in (np.concatenate(ids), counts.astype(np.int64), least)],
-                    ["id", "n", "least"])
-
-    side = [tiles.select(F.col("tile").alias(c), F.col("ids").alias(f"ids_{c}"), F.col("units").alias(f"units_{c}"))
-            for c in "ab"]
-    found = materialize(pairs.join(side[0], "a").join(side[1], "b").mapInArrow(compare, "id long, n long, least long"))
+    given = (vectors.where(F.col(id_column).isNotNull() & F.col(label_column).isNotNull() & usable)
+             .select(F.col(id_column).cast("long").alias("id"), F.col(label_column).cast("string").alias("label"),
+                     F.size(v).cast("long").alias("dims"), v.alias("v")))
+    rows = (given.groupBy("id").agg(F.min(F.struct("label", "v", "dims")).alias("row"))
+            .select("id", "row.label", "row.dims", "row.v"))
+    sizes = given.groupBy("label", "dims").agg(F.count(F.lit(1)).alias("n"))
+
+    def compare(group: pa.Table) -> pa.Table:
+        ids, second = group["id"].to_numpy(), group["second"].to_numpy()
+        values = group["v"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
+        counts, least = link_counts(_units(values.astype(np.float64)), ids, second, cosine)
+        linked = counts > 0
+        return pa.table({"id": ids[linked], "n": counts[linked], "least": least[linked]})
+
+    found = materialize(paired_blocks(rows, sizes).groupBy("label", "dims", "low", "high")
+                        .applyInArrow(compare, "id long, n long, least long"))
     links = found.groupBy("id").agg(F.sum("n").alias("n_links"))
     components = connected_components(found.select("id", "least"))
     return (vectors.select(F.col(id_column).cast("long").alias("id")).join(links, "id", "left")
