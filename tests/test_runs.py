@@ -108,6 +108,7 @@ def test_resume_keeps_finished_batches(spark, fresh, tmp_path):
     part = (full.where((F.col("waf_name") == partial.waf_name) & (F.col("source_file") == partial.source_file))
             .where(F.col("source_pos") == 0).withColumn("recorded_at", old))
     runs.write_results(earlier.unionByName(part), store)
+    finished_files = {f for f in (tmp_path / "results").rglob("*.parquet") if partial.waf_name not in str(f).replace("%20", " ")}
     resumed = runs.resume_run(spark, inputs, store, runs.RunOptions(machine="m1", run_time=FIXED_TIME))
     keys = ["waf_name", "source_file", "source_pos"]
     assert resumed.count() == full.count() == resumed.select(*keys).distinct().count()
@@ -118,6 +119,7 @@ def test_resume_keeps_finished_batches(spark, fresh, tmp_path):
     assert rest.where(F.col("recorded_at") == old).count() == 0
     cols = [c for c in full.columns if c not in ("recorded_at", "machine_name")]
     assert resumed.select(*cols).exceptAll(full.select(*cols)).count() == 0
+    assert finished_files and all(f.exists() for f in finished_files)  # only the partition with the partial batch is rewritten
     again = runs.resume_run(spark, inputs, store, runs.RunOptions(machine="m2", run_time=FIXED_TIME))
     assert again.where(F.col("machine_name") == "m2").count() == 0
 
