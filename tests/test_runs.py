@@ -1,5 +1,8 @@
 import datetime
+import json
 import os
+import subprocess
+import sys
 
 import pytest
 from pyspark.sql import functions as F
@@ -209,6 +212,37 @@ def test_balanced_write_keeps_the_rows(spark, fresh, tmp_path):
     assert balanced.select(*cols).exceptAll(full.select(*cols)).count() == 0
 
 
+# A session of its own, in which every sort of more than 100 rows spills; the rows are made up for the test.
+WRITE_WHERE_SORTS_SPILL = """
+import sys
+from pyspark.sql import SparkSession
+from wafscope.plans import runs
+store, log = sys.argv[1:]
+spark = (SparkSession.builder.master("local[1]").config("spark.ui.enabled", "false")
+         .config("spark.shuffle.spill.numElementsForceSpillThreshold", "100")
+         .config("spark.eventLog.enabled", "true").config("spark.eventLog.dir", "file://" + log)
+         .config("spark.eventLog.rolling.enabled", "false").config("spark.eventLog.compress", "false").getOrCreate())
+rows = spark.range(0, 3000, 1, 1).selectExpr(
+    "id", "concat('Firewall ', id % 6) AS waf_name", "if(id % 5 < 2, 'Malicious', 'Legitimate') AS dataset_type")
+runs.write_results(rows, store, balance_files=False)
+assert rows.exceptAll(spark.read.parquet(runs.results_path(store)).select(rows.columns)).isEmpty()
+spark.stop()
+"""
+
+
+def test_writing_results_spills_nothing(tmp_path):
+    log = tmp_path / "log"
+    log.mkdir()
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    subprocess.run([sys.executable, "-c", WRITE_WHERE_SORTS_SPILL, str(tmp_path / "store"), str(log)], cwd=repo, check=True,
+                   timeout=300)
+    events = [json.loads(line) for path in log.iterdir() if not path.name.startswith(".") for line in path.open()]
+    tasks = [e["Task Metrics"] for e in events if e["Event"] == "SparkListenerTaskEnd"]
+    writing = [t for t in tasks if t["Output Metrics"]["Records Written"]]
+    assert sum(t["Output Metrics"]["Records Written"] for t in writing) == 3000
+    assert all(t["Memory Bytes Spilled"] == 0 for t in writing)
+
+
 def test_batch_status(spark, fresh):
     root, _, inputs, full = fresh
     status = runs.batch_status(full, inputs.requests, inputs.targets())
